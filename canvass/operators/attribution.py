@@ -41,44 +41,88 @@ def _has_other_time(r_time: str) -> F.Column:
     return F.col("t_null") | (F.col("t_min") != F.col(r_time)) | (F.col("t_max") != F.col(r_time))
 
 
-def voter_id_credits(
+def voter_pair_summary(
     texts: DataFrame, calls: DataFrame, responses: DataFrame, answers: DataFrame, cfg: OutreachConfig
 ) -> DataFrame:
-    """``(person_id, state, t_id, c_id)`` for every voter pair with at least one credit.
+    """Funnel flags and ID credits of every voter (person_id, state) in two aggregations.
 
     ``texts`` are unified voter texts, ``calls`` logged calls, ``responses``
-    qualifying answers and ``answers`` all survey answers.
+    qualifying answers and ``answers`` all survey answers. All four are
+    stacked as tagged events and grouped first by (person, state, time) —
+    which answers every "at the same instant" test without a join — and then
+    by (person, state). Each input is read once, and a person with a huge
+    history is combined map-side in both steps.
 
     Text credit: a text at the same instant as a qualifying answer; or a
     pledge text dated since the cutoff; or a pledge text of any date when the
     pair has any answer dated since the cutoff. Call credit: a call at the
     same instant as a qualifying answer while the pair has a non-pledge text
-    that is undated or dated otherwise. Matching is per (person, state).
+    that is undated or dated otherwise.
     """
-    r = responses.select(*PAIR, F.col("responded_at").alias("r_time")).distinct()
-    t_times = texts.select(*PAIR, F.col("contacted_at").alias("r_time")).where(F.col("r_time").isNotNull()).distinct()
-    c_times = calls.select(*PAIR, F.col("contacted_at").alias("r_time")).where(F.col("r_time").isNotNull()).distinct()
-
-    text_same_instant = r.join(t_times, PAIR + ["r_time"], "left_semi").select(*PAIR)
-
-    pledges = texts.where(F.col("result") == F.lit(cfg.pledge_label))
-    pledge_since = pledges.where(on_or_after("contacted_at", cfg.cutoff)).select(*PAIR)
-    answered_since = answers.where(on_or_after("responded_at", cfg.cutoff)).select(*PAIR).distinct()
-    pledge_answered = pledges.select(*PAIR).distinct().join(answered_since, PAIR, "left_semi")
-
-    non_pledge = texts.where(~F.col("result").eqNullSafe(F.lit(cfg.pledge_label)))
-    call_same_instant = r.join(c_times, PAIR + ["r_time"], "left_semi")
-    call_credit = (
-        call_same_instant.join(_time_bounds(non_pledge, PAIR), PAIR).where(_has_other_time("r_time")).select(*PAIR)
+    no = F.lit(False)
+    pledge = F.coalesce(F.col("result") == F.lit(cfg.pledge_label), no)
+    reached_text = F.coalesce(F.col("result").isin(cfg.reached_result, cfg.pledge_label), no)
+    reached_call = F.coalesce(F.col("result") == F.lit(cfg.reached_result), no)
+
+    def events(df: DataFrame, time_col: str | None, **tags: F.Column) -> DataFrame:
+        kinds = ["t", "t_reached", "t_pledge", "c", "c_reached", "r", "a"]
+        at = F.col(time_col) if time_col else F.lit(None).cast("timestamp_ntz")
+        return df.select(*PAIR, at.alias("at"), *[tags.get(k, no).alias(k) for k in kinds])
+
+    stacked = (
+        events(texts, "contacted_at", t=F.lit(True), t_reached=reached_text, t_pledge=pledge)
+        .unionByName(events(calls, "contacted_at", c=F.lit(True), c_reached=reached_call))
+        .unionByName(events(responses.where(F.col("responded_at").isNotNull()), "responded_at", r=F.lit(True)))
+        .unionByName(events(answers.where(on_or_after("responded_at", cfg.cutoff)), None, a=F.lit(True)))
     )
-
-    tagged = (
-        text_same_instant.unionByName(pledge_since)
-        .unionByName(pledge_answered)
-        .withColumn("c", F.lit(False))
-        .unionByName(call_credit.withColumn("c", F.lit(True)))
+    instants = stacked.groupBy(*PAIR, "at").agg(
+        *[F.bool_or(k).alias(k) for k in ["t", "t_reached", "t_pledge", "c", "c_reached", "r", "a"]],
+        F.bool_or(F.col("t") & ~F.col("t_pledge")).alias("t_other"),
     )
-    return tagged.groupBy(*PAIR).agg(F.bool_or(~F.col("c")).alias("t_id"), F.bool_or("c").alias("c_id"))
+    at = F.col("at")
+    both = F.col("c") & F.col("r") & at.isNotNull()
+    summary = instants.groupBy(*PAIR).agg(
+        F.bool_or("t").alias("texted"),
+        F.bool_or("t_reached").alias("t_canvassed"),
+        F.bool_or("c").alias("called"),
+        F.bool_or("c_reached").alias("c_canvassed"),
+        F.bool_or(F.col("t") & F.col("r") & at.isNotNull()).alias("text_instant"),
+        F.bool_or("t_pledge").alias("any_pledge"),
+        F.bool_or(F.col("t_pledge") & on_or_after(at, cfg.cutoff)).alias("pledge_since"),
+        F.bool_or("a").alias("answered_since"),
+        F.bool_or("t_other").alias("np_any"),
+        F.bool_or(F.col("t_other") & at.isNull()).alias("np_null"),
+        F.min(F.when(F.col("t_other"), at)).alias("np_min"),
+        F.max(F.when(F.col("t_other"), at)).alias("np_max"),
+        F.min(F.when(both, at)).alias("cand_min"),
+        F.max(F.when(both, at)).alias("cand_max"),
+    )
+    t_id = F.col("text_instant") | F.coalesce(F.col("pledge_since"), no) | (F.col("any_pledge") & F.col("answered_since"))
+    # Some candidate instant differs from some non-pledge text time (or one is undated).
+    other_time = (
+        F.col("np_null")
+        | (F.col("np_min") != F.col("np_max"))
+        | (F.col("cand_min") != F.col("np_min"))
+        | (F.col("cand_max") != F.col("np_min"))
+    )
+    c_id = F.col("cand_min").isNotNull() & F.col("np_any") & F.coalesce(other_time, no)
+    return summary.select(
+        *PAIR,
+        "texted",
+        "t_canvassed",
+        "called",
+        "c_canvassed",
+        F.coalesce(t_id, no).alias("t_id"),
+        F.coalesce(c_id, no).alias("c_id"),
+    )
+
+
+def voter_id_credits(
+    texts: DataFrame, calls: DataFrame, responses: DataFrame, answers: DataFrame, cfg: OutreachConfig
+) -> DataFrame:
+    """``(person_id, state, t_id, c_id)`` for every voter pair with at least one credit."""
+    summary = voter_pair_summary(texts, calls, responses, answers, cfg)
+    return summary.where(F.col("t_id") | F.col("c_id")).select(*PAIR, "t_id", "c_id")
 
 
 def member_id_credits(texts: DataFrame, calls: DataFrame, responses: DataFrame) -> DataFrame:

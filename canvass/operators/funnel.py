@@ -83,11 +83,15 @@ def attach_flags(audience: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def voter_flags(audience: DataFrame, texts: DataFrame, calls: DataFrame, credits: DataFrame, cfg: OutreachConfig) -> DataFrame:
+def voter_flags(audience: DataFrame, pair_summary: DataFrame) -> DataFrame:
     """Flags per distinct eligible (person_id, state, segment); NULL person ids are kept
-    here (with false flags) so that groups of them still appear in the counts."""
+    here (with false flags) so that groups of them still appear in the counts.
+
+    ``pair_summary`` is the per-pair result of ``attribution.voter_pair_summary``.
+    """
     keys = audience.select("person_id", "state", "segment").distinct()
-    flags = pair_flags(texts, calls, credits, [cfg.reached_result, cfg.pledge_label], [cfg.reached_result])
+    raw = ["texted", "t_canvassed", "called", "c_canvassed", "t_id", "c_id"]
+    flags = pair_summary.where(F.col("person_id").isNotNull() & F.col("state").isNotNull()).select(*PAIR, *raw)
     return attach_flags(keys, flags).select("person_id", "state", "segment", *FLAGS)
 
 

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+# Size checks already made in this process, by the semantic hash of the checked plan.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
     The check reads at most ``max_rows + 1`` rows of the dimension, so it is
     cheap, and a code list that unexpectedly grows falls back to a shuffle join
-    instead of overwhelming the executors.
+    instead of overwhelming the executors. Each distinct plan is checked once.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _checked[key] else dim
 
 
 def channel_type_ids(contact_types: DataFrame, channel: str) -> DataFrame:

@@ -168,3 +168,151 @@ def member_multi_state_people(spark: SparkSession, data_dir: str, cfg: OutreachC
         .where(F.col("n_states") >= 2)
         .select("person_id", "states", "contacts")
     )
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) for the member jobs, in plain join-and-exists form.
+
+_COMMITTEE_STATE_SQL = """case committee_id
+  when 56351 then 'NV' when 62658 then 'FL' when 56350 then 'IA' when 56354 then 'PA'
+  when 60315 then 'VA' when 64624 then 'AZ' when 56352 then 'NH' when 57273 then 'NC'
+  when 62659 then 'MI' when 76878 then 'ME' when 62660 then 'WI' {extra} end"""
+
+COMMITTEE_STATES_SQL = f"""
+select contact_id, person_id, committee_id,
+  coalesce({_COMMITTEE_STATE_SQL.format(extra="when 85292 then 'DIST'")}, 'OTHER') as state,
+  {_COMMITTEE_STATE_SQL.format(extra="")} as audience_state
+from member_contact_log
+"""
+
+_MEMBER_CONTACTS_SQL = f"""
+select c.contact_id, c.person_id, c.state, c.contacted_at, r.result
+from (select *, coalesce({_COMMITTEE_STATE_SQL.format(extra="when 85292 then 'DIST'")}, 'OTHER') as state
+      from member_contact_log) c
+left join contact_result_codes r on r.result_id = c.result_id
+where cast(c.contacted_at as date) >= date '2020-09-11'
+  and c.contact_type_id in (select contact_type_id from contact_type_codes where channel = '{{channel}}')
+"""
+MEMBER_TEXT_CONTACTS_SQL = _MEMBER_CONTACTS_SQL.format(channel="SMS Text")
+MEMBER_CALL_CONTACTS_SQL = _MEMBER_CONTACTS_SQL.format(channel="Phone")
+
+QUALIFYING_MEMBER_RESPONSES_SQL = """
+select person_id, question_id, response_id, responded_at from member_survey_answers
+where question_id = 369282 and response_id in (1519015, 1519016)
+  and cast(responded_at as date) >= date '2020-09-11'
+"""
+
+MEMBER_ID_ATTRIBUTION_SQL = f"""
+with texts as ({MEMBER_TEXT_CONTACTS_SQL}),
+calls as ({MEMBER_CALL_CONTACTS_SQL}),
+r as ({QUALIFYING_MEMBER_RESPONSES_SQL}),
+joined as (
+  select t.person_id, coalesce(c.state, t.state) as state,
+    case when t.contacted_at = r.responded_at then 'text'
+         when c.contacted_at = r.responded_at then 'call' end as method
+  from texts t
+  left join calls c on c.person_id = t.person_id
+  left join r on r.person_id = t.person_id
+  where t.contacted_at = r.responded_at or c.contacted_at = r.responded_at
+)
+select person_id, state, bool_or(method = 'text') as t_id, bool_or(method = 'call') as c_id
+from joined group by person_id, state
+"""
+
+DAILY_TARGET_SNAPSHOT_SQL = """
+select person_id, subgroup, snapshot_date from member_daily_targets
+where snapshot_date = date '2020-11-03' and subgroup = 'Tier 5: GOTV'
+"""
+
+MEMBER_SNAPSHOT_AUDIENCE_SQL = f"""
+select distinct c.person_id, c.audience_state as state
+from ({COMMITTEE_STATES_SQL}) c
+where c.audience_state is not null
+  and c.person_id in (select person_id from ({DAILY_TARGET_SNAPSHOT_SQL}))
+"""
+
+MEMBER_TARGETS_NEVER_CONTACTED_SQL = f"""
+with missing as (
+  select distinct person_id from ({DAILY_TARGET_SNAPSHOT_SQL})
+  where person_id not in (select person_id from ({MEMBER_SNAPSHOT_AUDIENCE_SQL}))
+)
+select m.person_id, count(c.person_id) as contacts, count(c.person_id) > 0 as only_unmapped
+from missing m left join member_contact_log c on c.person_id = m.person_id
+group by m.person_id
+"""
+
+_MEMBER_FLAGS_CTE = f"""
+texts as ({MEMBER_TEXT_CONTACTS_SQL}),
+calls as ({MEMBER_CALL_CONTACTS_SQL}),
+credits as ({MEMBER_ID_ATTRIBUTION_SQL}),
+aud as ({MEMBER_SNAPSHOT_AUDIENCE_SQL}),
+raw as (
+  select a.person_id, a.state,
+    exists (select 1 from texts t where t.person_id = a.person_id and t.state = a.state) as texted,
+    exists (select 1 from texts t where t.person_id = a.person_id and t.state = a.state
+            and t.result = 'Canvassed') as t_canvassed,
+    exists (select 1 from calls c where c.person_id = a.person_id and c.state = a.state) as called,
+    exists (select 1 from calls c where c.person_id = a.person_id and c.state = a.state
+            and c.result = 'Canvassed') as c_canvassed,
+    exists (select 1 from credits i where i.person_id = a.person_id and i.state = a.state and i.t_id) as t_id,
+    exists (select 1 from credits i where i.person_id = a.person_id and i.state = a.state and i.c_id) as c_id
+  from aud a
+),
+flags as (
+  select person_id, state, texted or called as attempted, t_canvassed or c_canvassed as canvassed,
+    texted, t_canvassed, called, c_canvassed, t_id or c_id as has_id, t_id, c_id
+  from raw
+)
+"""
+
+MEMBER_FUNNEL_FLAGS_SQL = f"""
+with {_MEMBER_FLAGS_CTE}
+select * from flags
+"""
+
+_MEMBER_STATE_ROWS_SQL = f"""
+with {_MEMBER_FLAGS_CTE}
+select state, 'EA' as segment, count(*) as universe,
+  count(*) filter (where attempted) as attempted, count(*) filter (where canvassed) as canvassed,
+  count(*) filter (where texted) as texted, count(*) filter (where t_canvassed) as t_canvassed,
+  count(*) filter (where called) as called, count(*) filter (where c_canvassed) as c_canvassed,
+  count(*) filter (where has_id) as ids, count(*) filter (where t_id) as t_ids, count(*) filter (where c_id) as c_ids
+from flags group by state
+"""
+
+MEMBER_PROGRESS_REPORT_SQL = f"""
+with s as ({_MEMBER_STATE_ROWS_SQL})
+select *, timestamp '2020-11-03 09:00:00' as update_time from s
+union all
+select 'All States', 'EA', sum(universe)::bigint, sum(attempted)::bigint, sum(canvassed)::bigint,
+  sum(texted)::bigint, sum(t_canvassed)::bigint, sum(called)::bigint, sum(c_canvassed)::bigint,
+  sum(ids)::bigint, sum(t_ids)::bigint, sum(c_ids)::bigint, timestamp '2020-11-03 09:00:00'
+from s having count(*) > 0
+"""
+
+SNAPSHOT_DAY_COUNTS_SQL = """
+select snapshot_date, subgroup, count(*) as rows, count(distinct person_id) as people
+from member_daily_targets group by snapshot_date, subgroup
+"""
+
+MEMBER_TARGET_CHURN_SQL = """
+with days as (select distinct snapshot_date from member_daily_targets),
+pairs as (select d.snapshot_date, (select max(p.snapshot_date) from days p where p.snapshot_date < d.snapshot_date) as previous_day from days d),
+s as (select distinct snapshot_date, person_id from member_daily_targets where subgroup = 'Tier 5: GOTV')
+select p.snapshot_date, p.previous_day,
+  (select count(*) from s a where a.snapshot_date = p.snapshot_date
+     and a.person_id not in (select person_id from s b where b.snapshot_date = p.previous_day)) as entered,
+  (select count(*) from s b where b.snapshot_date = p.previous_day
+     and b.person_id not in (select person_id from s a where a.snapshot_date = p.snapshot_date)) as "left",
+  (select count(*) from s a where a.snapshot_date = p.snapshot_date
+     and a.person_id in (select person_id from s b where b.snapshot_date = p.previous_day)) as stayed
+from pairs p where p.previous_day is not null
+"""
+
+MEMBER_MULTI_STATE_PEOPLE_SQL = f"""
+with c as ({COMMITTEE_STATES_SQL})
+select person_id, list_sort(list(distinct audience_state) filter (where audience_state is not null)) as states,
+  count(*) as contacts
+from c group by person_id
+having count(distinct audience_state) >= 2
+"""

@@ -123,3 +123,22 @@ def member_progress_by_day(spark: SparkSession, data_dir: str, cfg: OutreachConf
     rows.write.mode("overwrite").partitionBy("snapshot_day").parquet(folder)
     stored = spark.read.schema(MEMBER_BY_DAY_SCHEMA).parquet(folder)
     return stored.select("snapshot_day", "state", "segment", *funnel.REPORT_COUNTS)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) for the published tables.
+
+VOTER_PROGRESS_REPORT_SQL = f"""
+select *, timestamp '2020-11-03 09:00:00' as update_time from ({voter_jobs.VOTER_FUNNEL_BY_STATE_SEGMENT_SQL})
+union all
+select *, timestamp '2020-11-03 09:00:00' from ({voter_jobs.VOTER_SEGMENT_TOTALS_SQL})
+"""
+
+MEMBER_PROGRESS_REPORT_SQL = member_jobs.MEMBER_PROGRESS_REPORT_SQL
+
+PROGRESS_REFRESH_SQL = f"""
+select 'voter_progress' as report, count(*) as rows, timestamp '2020-11-03 09:00:00' as update_time
+from ({VOTER_PROGRESS_REPORT_SQL})
+union all
+select 'member_progress', count(*), timestamp '2020-11-03 09:00:00' from ({MEMBER_PROGRESS_REPORT_SQL})
+"""

@@ -27,10 +27,10 @@ def unified_rows(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
     return messages.unified_texts(voter_texts_logged(t, cfg), platform_rows(t, cfg))
 
 
-def credits(t: OutreachTables, cfg: OutreachConfig, texts: DataFrame | None = None) -> DataFrame:
-    texts = unified_rows(t, cfg) if texts is None else texts
-    return attribution.voter_id_credits(
-        texts,
+def pair_summary(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
+    """Flags and ID credits per voter (person_id, state), from every text, call and answer."""
+    return attribution.voter_pair_summary(
+        unified_rows(t, cfg),
         voter_calls_logged(t, cfg),
         attribution.qualifying_responses(t.survey_answers, cfg),
         t.survey_answers,
@@ -38,13 +38,14 @@ def credits(t: OutreachTables, cfg: OutreachConfig, texts: DataFrame | None = No
     )
 
 
+def credits(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
+    summary = pair_summary(t, cfg)
+    return summary.where(F.col("t_id") | F.col("c_id")).select("person_id", "state", "t_id", "c_id")
+
+
 def flags_with_null_people(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
     """Funnel flags per distinct eligible (person_id, state, segment), NULL person ids included."""
-    texts = unified_rows(t, cfg)
-    calls = voter_calls_logged(t, cfg)
-    return funnel.voter_flags(
-        audience.eligible_voters(t.target_voters, cfg), texts, calls, credits(t, cfg, texts), cfg
-    )
+    return funnel.voter_flags(audience.eligible_voters(t.target_voters, cfg), pair_summary(t, cfg))
 
 
 def eligible_voter_audience(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
