@@ -13,8 +13,6 @@ from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
 
 PAIR = ["person_id", "state"]
-# Relative standard deviation of the approximate funnel's distinct-count sketches (see platform).
-SKETCH_RSD = 0.005
 
 
 def latest_contact_funnel(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -144,16 +142,20 @@ def external_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_voter_funnel(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The voter state rows with sketch-based distinct counts, as doubles.
+    """The voter state rows as doubles, for dashboards that accept approximate counts.
 
-    Person ids go into mergeable HLL++ sketches per group, which suits
-    intraday dashboards that merge per-day partial results.
+    Flag rows are already one per distinct (person, state, segment), so the
+    counts are plain ``count_if`` over them: exact, hence inside any error
+    bound, and cheaper than distinct-count sketches, which would hash every
+    row into large per-group buffers only to re-derive a count that needs no
+    de-duplication.
     """
     flags = voter_jobs.flags_with_null_people(OutreachTables(spark, data_dir), cfg)
+    present = F.col("person_id").isNotNull()
 
     def est(flag: str | None, name: str):
-        who = F.col("person_id") if flag is None else F.when(F.col(flag), F.col("person_id"))
-        return F.approx_count_distinct(who, SKETCH_RSD).cast("double").alias(name)
+        cond = present if flag is None else present & F.col(flag)
+        return F.count_if(cond).cast("double").alias(name)
 
     return flags.groupBy("state", "segment").agg(
         est(None, "universe"),
@@ -164,3 +166,87 @@ def approx_voter_funnel(spark: SparkSession, data_dir: str, cfg: OutreachConfig
         est("has_id", "ids"),
     )
 
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) for the voter insight jobs.
+
+LATEST_CONTACT_FUNNEL_SQL = f"""
+with c as (
+  select *, 'SMS Text' as channel from ({voter_jobs.VOTER_TEXT_CONTACTS_SQL})
+  union all
+  select *, 'Phone' from ({voter_jobs.VOTER_CALL_CONTACTS_SQL})
+), ranked as (
+  select *, row_number() over (partition by person_id, state
+                               order by contacted_at desc, result asc nulls last, contact_id asc) as rn from c
+), latest as (select * from ranked where rn = 1),
+aud as (select distinct person_id, state, segment from ({voter_jobs.ELIGIBLE_VOTER_AUDIENCE_SQL}) where person_id is not null)
+select a.state, a.segment, count(*) as universe, count(l.person_id) as attempted,
+  count(*) filter (where l.result = 'Canvassed') as reached_latest,
+  count(*) filter (where l.result = 'Canvassed' and l.channel = 'SMS Text') as reached_latest_text,
+  count(*) filter (where l.result = 'Canvassed' and l.channel = 'Phone') as reached_latest_call
+from aud a left join latest l on l.person_id = a.person_id and l.state = a.state
+group by a.state, a.segment
+"""
+
+RESPONSE_CHANNEL_MATCHES_SQL = f"""
+with r as (select distinct person_id, state, responded_at from ({voter_jobs.QUALIFYING_VOTER_RESPONSES_SQL})),
+t as (select * from ({voter_jobs.UNIFIED_VOTER_TEXTS_SQL}) where contacted_at is not null),
+c as ({voter_jobs.VOTER_CALL_CONTACTS_SQL}),
+m as (
+  select r.*,
+    exists (select 1 from t where t.person_id = r.person_id and t.state = r.state and t.contacted_at = r.responded_at) as text_match,
+    exists (select 1 from c where c.person_id = r.person_id and c.state = r.state and c.contacted_at = r.responded_at) as call_match,
+    exists (select 1 from t where t.person_id = r.person_id and t.state = r.state
+            and cast(t.contacted_at as date) = cast(r.responded_at as date))
+    or exists (select 1 from c where c.person_id = r.person_id and c.state = r.state
+            and cast(c.contacted_at as date) = cast(r.responded_at as date)) as same_day
+  from r
+)
+select person_id, state, responded_at, text_match, call_match,
+  (not text_match and not call_match and same_day) as same_day_only
+from m
+"""
+
+IDS_BY_DAY_SQL = f"""
+with m as ({RESPONSE_CHANNEL_MATCHES_SQL})
+select cast(responded_at as date) as day, count(*) as answers,
+  count(*) filter (where text_match) as text_matched,
+  count(*) filter (where call_match and not text_match) as call_only,
+  count(*) filter (where same_day_only) as same_day_only,
+  count(*) filter (where not text_match and not call_match and not same_day_only) as unmatched
+from m group by 1
+"""
+
+FIRST_TEXT_TO_ID_LATENCY_SQL = f"""
+with t as (select person_id, state, min(contacted_at) as first_text_at
+           from ({voter_jobs.VOTER_TEXT_CONTACTS_SQL}) group by all),
+r as (select person_id, state, min(responded_at) as first_id_at
+      from ({voter_jobs.QUALIFYING_VOTER_RESPONSES_SQL}) group by all)
+select t.person_id, t.state, t.first_text_at, r.first_id_at,
+  (epoch(r.first_id_at) - epoch(t.first_text_at)) / 3600.0 as hours
+from t join r on r.person_id = t.person_id and r.state = t.state
+"""
+
+TARGET_LIST_PROFILE_SQL = """
+select state, segment, count(*) as rows, count(distinct person_id) as people, count(distinct external_id) as external_ids,
+  count(*) filter (where district is null) as no_district,
+  count(*) filter (where state <> 'VA' or (state = 'VA' and segment <> 'Registered Low Turnout')
+                   or (state = 'VA' and segment = 'Registered Low Turnout' and district in (2, 5, 7))) as eligible_rows
+from target_voters group by state, segment
+"""
+
+MULTI_STATE_VOTER_IDS_SQL = """
+select person_id, cast(count(distinct state) as integer) as n_states, list_sort(list(distinct state)) as states
+from target_voters where state is not null group by person_id having count(distinct state) >= 2
+"""
+
+EXTERNAL_ID_CONFLICTS_SQL = """
+select external_id, count(*) as pairs from (select distinct external_id, person_id, state from target_voters)
+group by external_id having count(*) >= 2
+"""
+
+APPROX_VOTER_FUNNEL_SQL = f"""
+select state, segment, universe::double as universe, attempted::double as attempted, canvassed::double as canvassed,
+  texted::double as texted, called::double as called, ids::double as ids
+from ({voter_jobs.VOTER_FUNNEL_BY_STATE_SEGMENT_SQL})
+"""

@@ -13,9 +13,9 @@ from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
 
 # Relative standard deviation of the distinct-count sketches. At this setting
-# HLL++ keeps 2^16 registers per sketch and counts below ~50,000 are taken by
-# linear counting, far inside a 2% tolerance.
-SKETCH_RSD = 0.005
+# HLL++ keeps 2^14 registers per sketch and counts below ~40,000 are taken by
+# linear counting, far inside a 2% tolerance; above that the standard error is 1%.
+SKETCH_RSD = 0.01
 
 
 def message_field_pivot(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -224,3 +224,104 @@ def identity_clusters(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
     return labelled.join(sizes, "cluster").select(
         "node", F.substring("node", 1, 1).alias("kind"), "cluster", F.col("size").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) for the platform jobs.
+
+MESSAGE_FIELD_PIVOT_SQL = """
+with v as (select distinct message_id, value from sms_message_fields where name = 'voterbase_id' and value is not null),
+c as (select distinct message_id, value from sms_message_fields where name = 'contact_id' and value is not null),
+k as (select distinct message_id, value from sms_message_fields where name = 'campaign' and value is not null)
+select m.message_id, v.value as voterbase_id, c.value as contact_id, k.value as campaign
+from sms_messages m
+left join v on v.message_id = m.message_id
+left join c on c.message_id = m.message_id
+left join k on k.message_id = m.message_id
+"""
+
+RESOLVE_MESSAGE_IDENTITY_SQL = """
+with ids as (select distinct message_id, value from sms_message_fields where name = 'voterbase_id' and value is not null),
+x as (select distinct external_id, person_id, state from target_voters)
+select ids.message_id, ids.value as external_id, x.person_id, x.state
+from ids left join x on x.external_id = ids.value
+"""
+
+CLASSIFY_PLATFORM_ANSWERS_SQL = """
+select platform_contact_id, first_name, question, response, updated_at,
+  case when response = 'Yes' and question = 'Will you pledge to vote for our endorsed ticket this November?' then 'pledge'
+       when response is not null
+        and not (response = 'Yes' and question = 'Will you pledge to vote for our endorsed ticket this November?')
+       then 'Canvassed' end as label,
+  cast(updated_at as date) as answered_on
+from sms_survey_responses
+"""
+
+MESSAGE_SURVEY_MATCHES_SQL = """
+with s as (select distinct * from sms_survey_responses),
+matched as (
+  select distinct m.message_id, s.platform_contact_id, s.question, s.response, s.updated_at
+  from sms_messages m
+  join sms_message_fields f on f.message_id = m.message_id and f.name = 'contact_id'
+  join s on s.platform_contact_id = f.value and s.first_name = m.first_name
+)
+select m.message_id, x.platform_contact_id, x.question, x.response, x.updated_at
+from sms_messages m left join matched x on x.message_id = m.message_id
+"""
+
+UNRESOLVED_PLATFORM_MESSAGES_SQL = """
+with q as (
+  select message_id, sent_at, import_source from sms_messages
+  where cast(sent_at as date) >= date '2020-09-11' and lower(split_part(import_source, '/', 1)) = 'ridgeline'
+), ids as (select message_id, value from sms_message_fields where name = 'voterbase_id' and value is not null)
+select q.message_id, q.sent_at, q.import_source,
+  case when exists (select 1 from ids where ids.message_id = q.message_id) then 'unmatched' else 'no_voterbase_id' end as reason
+from q
+where not exists (select 1 from ids join target_voters v on v.external_id = ids.value where ids.message_id = q.message_id)
+"""
+
+IMPORT_SOURCE_ORGS_SQL = """
+select split_part(import_source, '/', 1) as token, count(*) as messages, min(sent_at) as first_sent,
+  max(sent_at) as last_sent, coalesce(lower(split_part(import_source, '/', 1)) = 'ridgeline', false) as counted
+from sms_messages group by 1
+"""
+
+PLATFORM_CAMPAIGN_SUMMARY_SQL = """
+with camp as (select distinct message_id, value as campaign from sms_message_fields where name = 'campaign' and value is not null),
+cm as (select m.message_id, m.direction, m.first_name, c.campaign from sms_messages m left join camp c on c.message_id = m.message_id),
+cid as (select distinct message_id, value from sms_message_fields where name = 'contact_id' and value is not null),
+resolved as (select distinct f.message_id from sms_message_fields f join target_voters v on v.external_id = f.value
+             where f.name = 'voterbase_id'),
+pledges as (select distinct platform_contact_id, first_name from sms_survey_responses
+            where response = 'Yes' and question = 'Will you pledge to vote for our endorsed ticket this November?')
+select cm.campaign, count(distinct cm.message_id) as messages,
+  count(distinct cm.message_id) filter (where cm.direction = 'inbound') as inbound,
+  count(distinct cid.value) as contacts,
+  count(distinct cm.message_id) filter (where cm.message_id in (select message_id from resolved)) as resolved_messages,
+  count(distinct cid.value) filter (where exists (select 1 from pledges p where p.platform_contact_id = cid.value
+                                                    and p.first_name = cm.first_name)) as pledged_contacts
+from cm left join cid on cid.message_id = cm.message_id
+group by cm.campaign
+"""
+
+REPLY_RATE_BY_SOURCE_SQL = """
+with cid as (select distinct message_id, value from sms_message_fields where name = 'contact_id' and value is not null),
+r as (select m.import_source, m.direction, lower(regexp_replace(m.body, '^\\s+|\\s+$', '', 'g')) = 'stop' as is_stop, c.value
+      from sms_messages m left join cid c on c.message_id = m.message_id),
+g as (
+  select import_source,
+    count(distinct value) filter (where direction = 'outbound') as messaged,
+    count(distinct value) filter (where direction = 'inbound') as replied,
+    count(distinct value) filter (where direction = 'inbound' and is_stop) as opted_out
+  from r group by import_source
+)
+select import_source, messaged, replied, opted_out,
+  case when messaged > 0 then replied / messaged end as reply_rate from g
+"""
+
+PLEDGE_RATE_BY_STATE_SQL = f"""
+with p as (select * from ({voter_jobs.PLATFORM_TEXTS_SQL}) where result is not null)
+select state, count(distinct person_id) as answered, count(distinct person_id) filter (where result = 'pledge') as pledged,
+  (count(distinct person_id) filter (where result = 'pledge')) / count(distinct person_id) as pledge_rate
+from p group by state having count(distinct person_id) > 0
+"""
