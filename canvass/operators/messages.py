@@ -87,28 +87,21 @@ def message_answers(messages: DataFrame, fields: DataFrame, surveys: DataFrame,
     )
 
 
-def platform_texts(
-    messages: DataFrame, fields: DataFrame, surveys: DataFrame, target_voters: DataFrame, cfg: OutreachConfig
-) -> DataFrame:
-    """Voter text-contact rows ``(person_id, result, contacted_at, state)`` from platform logs.
-
-    For each qualifying message and each voter record its voterbase id
-    resolves to: one row with NULL result and time (the message itself), and
-    one row per matching survey answer with the answer's label, dated at
-    midnight of the answer's day. Unresolved messages give nothing. The rows
-    are de-duplicated.
-
-    Answers are reduced to distinct ``(contact, first name, label, day)``
-    before the join, so repeated answers never fan out.
+def message_lookups(fields: DataFrame, surveys: DataFrame, target_voters: DataFrame, cfg: OutreachConfig):
+    """The message-keyed sides of platform-text building, from whole tables.
+
+    ``resolved``: ``(message_id, person_id, state)`` for every voter record a
+    message's voterbase ids name. ``answered``: ``(message_id, first_name,
+    result, contacted_at)`` for every labelled answer of a message's contact
+    ids, dated at midnight of the answer's day. Answers are reduced to
+    distinct ``(contact, first name, label, day)`` first, so repeated answers
+    never fan out.
     """
-    qualifying = organisation_messages(messages, cfg).select("message_id", "first_name")
-    vb_ids = field_values(fields, cfg.voterbase_field, "external_id").join(
-        qualifying.select("message_id"), "message_id", "left_semi"
-    )
+    vb_ids = field_values(fields, cfg.voterbase_field, "external_id")
     resolved = vb_ids.join(voter_crosswalk(target_voters), "external_id").select("message_id", "person_id", "state")
-
     answers = (
         classify_answers(surveys, cfg)
+        .where(F.col("first_name").isNotNull())
         .select(
             "platform_contact_id",
             "first_name",
@@ -118,21 +111,42 @@ def platform_texts(
         .distinct()
     )
     cids = field_values(fields, cfg.contact_field, "platform_contact_id")
-    answered = (
-        qualifying.where(F.col("first_name").isNotNull())
-        .join(cids, "message_id")
-        .join(answers, ["platform_contact_id", "first_name"])
-        .select("message_id", "result", "contacted_at")
-        .distinct()
-    )
-    answer_rows = answered.join(resolved, "message_id").select(*TEXT_COLUMNS)
-    message_rows = resolved.select(
+    answered = cids.join(answers, "platform_contact_id").select("message_id", "first_name", "result", "contacted_at")
+    return resolved, answered
+
+
+def platform_text_rows(qualifying: DataFrame, resolved: DataFrame, answered: DataFrame) -> DataFrame:
+    """Text-contact rows of qualifying messages, before de-duplication.
+
+    Driven from the message side, so ``qualifying`` may be a stream joined to
+    the static lookups of ``message_lookups``.
+    """
+    msgs = qualifying.select("message_id", "first_name")
+    message_rows = msgs.join(resolved, "message_id").select(
         "person_id",
         F.lit(None).cast("string").alias("result"),
         F.lit(None).cast("timestamp_ntz").alias("contacted_at"),
         "state",
     )
-    return message_rows.unionByName(answer_rows).distinct()
+    answer_rows = (
+        msgs.join(answered, ["message_id", "first_name"]).join(resolved, "message_id").select(*TEXT_COLUMNS)
+    )
+    return message_rows.unionByName(answer_rows)
+
+
+def platform_texts(
+    messages: DataFrame, fields: DataFrame, surveys: DataFrame, target_voters: DataFrame, cfg: OutreachConfig
+) -> DataFrame:
+    """Voter text-contact rows ``(person_id, result, contacted_at, state)`` from platform logs.
+
+    For each qualifying message and each voter record its voterbase id
+    resolves to: one row with NULL result and time (the message itself), and
+    one row per matching survey answer with the answer's label, dated at
+    midnight of the answer's day. Unresolved messages give nothing. The rows
+    are de-duplicated.
+    """
+    resolved, answered = message_lookups(fields, surveys, target_voters, cfg)
+    return platform_text_rows(organisation_messages(messages, cfg), resolved, answered).distinct()
 
 
 def unified_texts(logged_texts: DataFrame, platform_rows: DataFrame) -> DataFrame:

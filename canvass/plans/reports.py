@@ -119,8 +119,7 @@ def member_progress_by_day(spark: SparkSession, data_dir: str, cfg: OutreachConf
     flags = funnel.attach_flags(audience_by_day, member_jobs.pair_flags(t, cfg))
     rows = member_report_rows(t, cfg, None, flags=flags, by=["snapshot_day"])
     folder = job_folder(spark, "member_progress_by_day", data_dir)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("snapshot_day").parquet(folder)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(folder)
     stored = spark.read.schema(MEMBER_BY_DAY_SCHEMA).parquet(folder)
     return stored.select("snapshot_day", "state", "segment", *funnel.REPORT_COUNTS)
 
