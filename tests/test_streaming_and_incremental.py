@@ -23,7 +23,8 @@ def _split_copy(spark, src_dir, names, parts=4):
             order = list(range(parts))
             random.Random(7).shuffle(order)
             for i in order:
-                df.where(f"pmod(hash(*), {parts}) = {i}").coalesce(1).write.parquet(f"{out}/{name}.parquet/part{i}")
+                part = df.where(f"pmod(hash(*), {parts}) = {i}").coalesce(1)
+                part.write.mode("append").parquet(f"{out}/{name}.parquet")
         else:
             df.write.parquet(f"{out}/{name}.parquet")
     return out
@@ -36,9 +37,9 @@ def split_dir(spark, data_root):
 
 def test_contact_counts_stream_equals_batch(spark, split_dir):
     streamed = contact_counts.streaming_contact_counts(spark, split_dir, max_files_per_trigger=1)
-    assert_same_rows(streamed, split_dir, contact_counts.STREAMING_CONTACT_COUNTS_SQL.replace("contact_log c", "read_parquet('" + split_dir + "/contact_log.parquet/*/*.parquet') c"))
+    assert_same_rows(streamed, split_dir, contact_counts.STREAMING_CONTACT_COUNTS_SQL.replace("contact_log c", "read_parquet('" + split_dir + "/contact_log.parquet/*.parquet') c"))
     again = contact_counts.streaming_contact_counts(spark, split_dir, max_files_per_trigger=1)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, streamed.collect()))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, streamed.collect()), key=repr)
 
 
 def test_platform_text_stream_equals_batch(spark, split_dir, sf):
