@@ -14,7 +14,7 @@ from canvass.plans import member as member_jobs
 from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
 from canvass.sources.publish import publish_table
-from canvass.sources.storage import job_folder
+from canvass.sources.storage import job_folder, stage
 
 VOTER_TABLE = "voter_progress"
 MEMBER_TABLE = "member_progress"
@@ -31,8 +31,15 @@ def _is_total(cfg: OutreachConfig):
 
 
 def voter_report_rows(t: OutreachTables, cfg: OutreachConfig, as_of: datetime) -> DataFrame:
-    """State rows then all-state rows per segment, stamped with the local update time."""
-    flags = voter_jobs.flags_with_null_people(t, cfg)
+    """State rows then all-state rows per segment, stamped with the local update time.
+
+    Both kinds of rows aggregate the same per-target flags, one row per
+    eligible target. The flags are staged once in the shared storage folder,
+    so the history joins behind them run once instead of once per kind of
+    row, and a lost executor does not send either branch back to the raw
+    history.
+    """
+    flags = stage(voter_jobs.flags_with_null_people(t, cfg), "voter_flags")
     cols = ["state", "segment", "lookup", *funnel.REPORT_COUNTS]
     rows = funnel.voter_state_rows(flags).select(*cols).unionByName(funnel.voter_segment_rows(flags, cfg).select(*cols))
     return rows.withColumn("update_time", local_wall_clock(utc_wall_clock(as_of), cfg.report_zone))

@@ -94,3 +94,19 @@ def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared storage and read it back.
+
+    Used where several branches of one job consume the same expensive
+    intermediate: it is computed once (unlike a reliable ``checkpoint()``,
+    which runs its input twice), and the read-back has no lineage to replay
+    after an executor loss.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/canvass/staging/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
