@@ -59,16 +59,12 @@ def member_report_rows(
     """
     by = by or []
     flags = member_jobs.flags_for(t, cfg, as_of) if flags is None else flags
-    states = funnel.count_flags(flags, [*by, "state"], F.lit(True))
-    totals = states.groupBy(*by).agg(*[F.sum(c).cast("bigint").alias(c) for c in funnel.REPORT_COUNTS])
+    states = funnel.count_flags(flags, [*by, "state"], F.lit(True)).withColumn("segment", F.lit(cfg.member_segment))
+    # Grouped (never global) aggregation: no state rows means no total row.
+    totals = states.groupBy(*by, "segment").agg(*[F.sum(c).cast("bigint").alias(c) for c in funnel.REPORT_COUNTS])
     totals = totals.withColumn("state", F.lit(cfg.total_label))
-    cols = [*by, "state", *funnel.REPORT_COUNTS]
-    return (
-        states.select(*cols)
-        .unionByName(totals.select(*cols))
-        .withColumn("segment", F.lit(cfg.member_segment))
-        .select(*by, "state", "segment", *funnel.REPORT_COUNTS)
-    )
+    cols = [*by, "state", "segment", *funnel.REPORT_COUNTS]
+    return states.select(*cols).unionByName(totals.select(*cols))
 
 
 def member_report_order(cfg: OutreachConfig):
