@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.config import OutreachConfig
 from canvass.functions.expressions import code_map, on_or_after
 from canvass.operators.lookup import bounded_broadcast, channel_type_ids
+from canvass.operators.ranking import distributed_row_number
 
 CONTACT_COLUMNS = ["contact_id", "person_id", "state", "contacted_at", "result"]
 
@@ -62,8 +63,14 @@ def member_channel_contacts(tables, cfg: OutreachConfig, channel: str) -> DataFr
 
 def rank_newest_first(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Number rows per partition from 1: newest ``contacted_at`` first, then result
-    ascending with NULL last, then ``contact_id``."""
-    order = Window.partitionBy(*partition_cols).orderBy(
-        F.col("contacted_at").desc_nulls_last(), F.col("result").asc_nulls_last(), F.col("contact_id").asc_nulls_last()
-    )
-    return df.withColumn("rn", F.row_number().over(order))
+    ascending with NULL last, then ``contact_id``.
+
+    Uses the distributed row number, so one person with a huge history is
+    ranked by many tasks rather than sorted in one.
+    """
+    order = [
+        F.col("contacted_at").desc_nulls_last(),
+        F.col("result").asc_nulls_last(),
+        F.col("contact_id").asc_nulls_last(),
+    ]
+    return distributed_row_number(df, partition_cols, order)

@@ -8,6 +8,7 @@ CASES = [
     ("voter_text_contacts", voter.VOTER_TEXT_CONTACTS_SQL),
     ("voter_call_contacts", voter.VOTER_CALL_CONTACTS_SQL),
     ("contacts_since_cutoff", voter.CONTACTS_SINCE_CUTOFF_SQL),
+    ("rank_voter_contacts", voter.RANK_VOTER_CONTACTS_SQL),
     ("qualifying_voter_responses", voter.QUALIFYING_VOTER_RESPONSES_SQL),
     ("platform_texts", voter.PLATFORM_TEXTS_SQL),
     ("unified_voter_texts", voter.UNIFIED_VOTER_TEXTS_SQL),
@@ -36,3 +37,21 @@ def test_rank_has_no_gaps(spark, sf):
     ranked = voter.rank_voter_contacts(spark, sf)
     bad = ranked.groupBy("channel", "person_id").agg(F.count("*").alias("n"), F.max("rn").alias("m"), F.min("rn").alias("lo"))
     assert bad.where((F.col("n") != F.col("m")) | (F.col("lo") != 1)).count() == 0
+
+
+def test_distributed_row_number_splits_a_hot_key(spark):
+    """One key holding most rows, spread over many tasks, still numbers 1..n in order."""
+    from pyspark.sql import functions as F
+
+    from canvass.operators.ranking import distributed_row_number
+
+    rows = [("hot", i % 997, i) for i in range(5000)] + [("cold", i, i) for i in range(7)] + [(None, 1, 1), (None, 1, 2)]
+    df = spark.createDataFrame(rows, "k string, t int, id int")
+    ranked = distributed_row_number(df, ["k"], [F.col("t").desc(), F.col("id").asc()], partitions=16).collect()
+    by_key = {}
+    for r in ranked:
+        by_key.setdefault(r["k"], []).append(r)
+    for key, group in by_key.items():
+        group.sort(key=lambda r: r["rn"])
+        assert [r["rn"] for r in group] == list(range(1, len(group) + 1))
+        assert [(-r["t"], r["id"]) for r in group] == sorted((-r["t"], r["id"]) for r in group)
