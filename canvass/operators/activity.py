@@ -36,33 +36,51 @@ def lag_band(lag_hours: Column) -> Column:
     )
 
 
-def nearest_rank_percentiles(df: DataFrame, group_col: str, value_col: str, quantiles: dict[str, float]) -> DataFrame:
+def _locate(counts: DataFrame, keys: list[str], pos: str, rank: str) -> DataFrame:
+    """For counts per (keys, pos), the pos holding 1-based ``rank`` and the rank within it."""
+    w = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = counts.withColumn("_cum", F.sum("_cnt").over(w))
+    hit = (F.col("_cum") >= F.col(rank)) & (F.col("_cum") - F.col("_cnt") < F.col(rank))
+    return c.where(hit).select(*keys, pos, (F.col(rank) - (F.col("_cum") - F.col("_cnt"))).alias(rank))
+
+
+def nearest_rank_percentiles(
+    df: DataFrame,
+    group_col: str,
+    value_col: str,
+    quantiles: dict[str, float],
+    widths: tuple[float, ...] = (1.0, 1.0 / 3600.0),
+) -> DataFrame:
     """Exact nearest-rank percentiles: the value at 1-based position ceil(q * n) of each group.
 
-    Two passes keep every step small however large a group is: first count
-    values per unit-wide bucket (``floor(value)``) and locate, for each
-    quantile, the bucket that holds its rank; then rank only the distinct
-    values inside those few buckets. No group's values are ever collected.
-    Returns ``group_col``, ``n`` and one column per quantile name.
+    The rank is located by successive narrowing: count values per bucket of
+    the first width (for lags in hours: per hour), find the bucket holding
+    the rank, then count only that bucket's values per sub-bucket of the next
+    width (per second), and finally rank the distinct values of the chosen
+    sub-bucket. Every window therefore spans at most the number of buckets in
+    a level, whatever the number of rows, and no group's values are
+    collected. Returns ``group_col``, ``n`` and one column per quantile name.
     """
     g = group_col
     vals = df.select(F.col(g), F.col(value_col).alias("v")).where(F.col("v").isNotNull())
-    vals = vals.withColumn("b", F.floor("v"))
-    buckets = vals.groupBy(g, "b").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(g).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("cum", F.sum("cnt").over(w)).withColumn("n", F.sum("cnt").over(Window.partitionBy(g)))
-    targets = None
+    sizes = vals.groupBy(g).agg(F.count(F.lit(1)).alias("n"))
+    qs = None
     for name, q in quantiles.items():
-        t = buckets.withColumn("rank", F.ceil(F.lit(q) * F.col("n")).cast("bigint")).where(
-            (F.col("cum") >= F.col("rank")) & (F.col("cum") - F.col("cnt") < F.col("rank"))
-        ).select(g, "n", "b", (F.col("rank") - (F.col("cum") - F.col("cnt"))).alias("rank_in_b"), F.lit(name).alias("q"))
-        targets = t if targets is None else targets.unionByName(t)
-    picked = null_safe_join(vals, targets.select(g, "b").distinct(), [g, "b"], "left_semi")
-    fine = picked.groupBy(g, "b", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    wf = Window.partitionBy(g, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("cum", F.sum("cnt").over(wf))
-    hits = null_safe_join(fine, targets, [g, "b"]).where(
-        (F.col("cum") >= F.col("rank_in_b")) & (F.col("cum") - F.col("cnt") < F.col("rank_in_b"))
-    )
-    wide = hits.groupBy(g, "n").pivot("q", list(quantiles)).agg(F.first("v"))
+        t = sizes.select(g, "n", F.lit(name).alias("q"), F.ceil(F.lit(q) * F.col("n")).cast("bigint").alias("rank"))
+        qs = t if qs is None else qs.unionByName(t)
+    targets = qs.select(g, "q", "rank")
+    rows = null_safe_join(vals, targets, [g])
+    keys = [g, "q"]
+    for level, width in enumerate(widths):
+        pos = f"_b{level}"
+        rows = rows.withColumn(pos, F.floor(F.col("v") / F.lit(width)))
+        counts = rows.groupBy(*keys, "rank", pos).agg(F.count(F.lit(1)).alias("_cnt"))
+        located = _locate(counts, keys, pos, "rank")
+        rows = null_safe_join(rows.drop("rank"), located, [*keys, pos])
+        keys = [*keys, pos]
+    counts = rows.groupBy(*keys, "rank", "v").agg(F.count(F.lit(1)).alias("_cnt"))
+    picked = _locate(counts, keys, "v", "rank").select(g, "q", "v")
+    wide = null_safe_join(qs.select(g, "n", "q"), picked, [g, "q"], "left").groupBy(g, "n").pivot(
+        "q", list(quantiles)
+    ).agg(F.first("v"))
     return wide.select(g, "n", *quantiles)

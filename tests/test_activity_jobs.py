@@ -47,3 +47,23 @@ def test_approx_percentiles_within_rank_tolerance(spark, sf):
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
     assert F is not None
+
+
+def test_nearest_rank_matches_brute_force(spark):
+    """Values at sub-second resolution, negatives, one dominant group and a NULL group (made-up data)."""
+    import math
+    import random
+
+    from canvass.operators.activity import nearest_rank_percentiles
+
+    rnd = random.Random(3)
+    rows = [("big", rnd.uniform(-2, 30) + rnd.random() / 1e6) for _ in range(4000)]
+    rows += [("small", float(i)) for i in (5, 1, 3)] + [(None, 2.5), (None, 2.5), (None, -1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, "g", "v", qs).collect()}
+    for key in ("big", "small", None):
+        values = sorted(v for g, v in rows if g == key)
+        assert got[key]["n"] == len(values)
+        for name, q in qs.items():
+            assert got[key][name] == values[math.ceil(q * len(values)) - 1]
