@@ -4,8 +4,9 @@ Alternating *large-star* and *small-star* steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star around its smallest node in O(log^2 n) rounds, whatever the length of
 its chains. Each round is one aggregation and one join; the edge list is
-checkpointed every round so lineage stays short and a lost executor only
-repeats one round.
+written to the shared folder every round (computed once, unlike a reliable
+``checkpoint()``), so lineage stays short and a lost executor only repeats
+one round.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.sources.storage import stage
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -40,12 +43,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     without edges form components of their own.
     """
     current = edges.where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    current = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    current = stage(current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "components")
     for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
-        changed = after.join(current, ["u", "v"], "left_anti").limit(1).count() + current.join(
-            after, ["u", "v"], "left_anti"
-        ).limit(1).count()
+        after = stage(_small_star(_large_star(current)), "components")
+        # Edges are always stored as (larger, smaller), so set equality is a full-join test.
+        changed = (
+            after.withColumn("a", F.lit(True))
+            .join(current.withColumn("c", F.lit(True)), ["u", "v"], "full")
+            .where(F.col("a").isNull() | F.col("c").isNull())
+            .limit(1)
+            .count()
+        )
         current = after
         if changed == 0:
             break

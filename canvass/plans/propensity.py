@@ -22,6 +22,7 @@ from canvass.config import DEFAULT_CONFIG, OutreachConfig
 from canvass.functions.expressions import ntz
 from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
+from canvass.sources.storage import stage
 
 SPLIT_DAY = date(2020, 10, 15)
 CATEGORICAL = ["channel", "hour", "weekday", "state_key", "segment_key"]
@@ -53,21 +54,33 @@ def contact_features(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
     )
 
 
-def reach_model(categorical: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categorical], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+def featurizer(categorical: list[str]) -> Pipeline:
+    """One-hot encoding of the categorical features (one indexing pass for all columns)."""
+    indexed = [f"{c}_i" for c in categorical]
+    encoded = [f"{c}_v" for c in categorical]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=encoded, outputCol="features"),
+        ]
+    )
 
 
 def reach_propensity(
     spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG, split_day: date = SPLIT_DAY
 ) -> DataFrame:
-    """``(contact_id, score)`` for every contact dated on or after ``split_day``."""
-    feats = contact_features(OutreachTables(spark, data_dir), cfg)
+    """``(contact_id, score)`` for every contact dated on or after ``split_day``.
+
+    The encoded training rows are staged once in the shared folder, since
+    L-BFGS passes over them once per iteration; each pass is then a scan of
+    slim vectors rather than a re-run of the contact joins.
+    """
+    feats = stage(contact_features(OutreachTables(spark, data_dir), cfg), "reach_features")
     early = feats.where(F.col("contacted_at") < ntz(split_day))
     late = feats.where(F.col("contacted_at") >= ntz(split_day))
-    model = reach_model(CATEGORICAL).fit(early)
-    scored = model.transform(late)
+    encoding = featurizer(CATEGORICAL).fit(early)
+    train = stage(encoding.transform(early).select("features", "label"), "reach_training")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
+    scored = lr.transform(encoding.transform(late))
     return scored.select("contact_id", vector_to_array("probability")[1].alias("score"))
