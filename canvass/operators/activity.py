@@ -63,15 +63,21 @@ def nearest_rank_percentiles(
     """
     g = group_col
     vals = df.select(F.col(g), F.col(value_col).alias("v")).where(F.col("v").isNotNull())
-    sizes = vals.groupBy(g).agg(F.count(F.lit(1)).alias("n"))
+    first = "_b0"
+    vals = vals.withColumn(first, F.floor(F.col("v") / F.lit(widths[0])))
+    # Level 0 over all rows: one partial aggregation shared by every quantile.
+    coarse = vals.groupBy(g, first).agg(F.count(F.lit(1)).alias("_cnt"))
+    sizes = coarse.groupBy(g).agg(F.sum("_cnt").alias("n"))
     qs = None
     for name, q in quantiles.items():
         t = sizes.select(g, "n", F.lit(name).alias("q"), F.ceil(F.lit(q) * F.col("n")).cast("bigint").alias("rank"))
         qs = t if qs is None else qs.unionByName(t)
-    targets = qs.select(g, "q", "rank")
-    rows = null_safe_join(vals, targets, [g])
     keys = [g, "q"]
-    for level, width in enumerate(widths):
+    located = _locate(null_safe_join(coarse, qs.select(g, "q", "rank"), [g]), keys, first, "rank")
+    keys = [*keys, first]
+    # Later levels only see rows inside the buckets just chosen (at most one per quantile).
+    rows = null_safe_join(vals, located, [g, first])
+    for level, width in enumerate(widths[1:], start=1):
         pos = f"_b{level}"
         rows = rows.withColumn(pos, F.floor(F.col("v") / F.lit(width)))
         counts = rows.groupBy(*keys, "rank", pos).agg(F.count(F.lit(1)).alias("_cnt"))

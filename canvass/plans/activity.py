@@ -12,6 +12,7 @@ from canvass.operators.joins import null_safe_join
 from canvass.operators.lookup import bounded_broadcast, with_labels
 from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
+from canvass.sources.storage import stage
 
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -179,7 +180,8 @@ def _voter_lags_by_channel(t: OutreachTables) -> DataFrame:
 
 def entry_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of entry lag per voter channel."""
-    lags = _voter_lags_by_channel(OutreachTables(spark, data_dir))
+    # The de-duplicated lags feed several narrowing passes; stage them once.
+    lags = stage(_voter_lags_by_channel(OutreachTables(spark, data_dir)), "entry_lags")
     out = activity.nearest_rank_percentiles(lags, "channel", "lag_hours", PERCENTILES)
     return out.select("channel", F.col("n").cast("bigint").alias("contacts"), *PERCENTILES)
 
