@@ -59,7 +59,12 @@ def member_report_rows(
     """
     by = by or []
     flags = member_jobs.flags_for(t, cfg, as_of) if flags is None else flags
-    states = funnel.count_flags(flags, [*by, "state"], F.lit(True)).withColumn("segment", F.lit(cfg.member_segment))
+    # State rows are few (one per state, per day); staged once, they feed both the
+    # rows themselves and the total without re-running the flag joins.
+    states = stage(
+        funnel.count_flags(flags, [*by, "state"], F.lit(True)).withColumn("segment", F.lit(cfg.member_segment)),
+        "member_state_rows",
+    )
     # Grouped (never global) aggregation: no state rows means no total row.
     totals = states.groupBy(*by, "segment").agg(*[F.sum(c).cast("bigint").alias(c) for c in funnel.REPORT_COUNTS])
     totals = totals.withColumn("state", F.lit(cfg.total_label))
