@@ -44,28 +44,33 @@ class _Ledgered:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
-        tables = set(committed_versions(spark, f"{folder}/table"))
-        ledgers = [v for v in committed_versions(spark, f"{folder}/ledger") if v in tables]
-        self.version = ledgers[-1] if ledgers else None
+        self._refresh()
+
+    def _refresh(self) -> None:
+        tables = committed_versions(self.spark, f"{self.folder}/table")
+        ledgers = committed_versions(self.spark, f"{self.folder}/ledger")
+        both = [v for v in ledgers if v in tables]
+        self.version = both[-1] if both else None
+        self._paths = (tables[self.version], ledgers[self.version]) if both else None
 
     def table(self) -> DataFrame:
-        if self.version is None:
+        if self._paths is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table/v={self.version:06d}")
+        return self.spark.read.schema(self.schema).parquet(self._paths[0])
 
     def merged_days(self) -> DataFrame:
-        if self.version is None:
+        if self._paths is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.folder}/ledger/v={self.version:06d}")
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._paths[1])
 
     def commit(self, table: DataFrame, days: DataFrame) -> None:
         table_path = next_version_path(self.spark, f"{self.folder}/table")
-        number = int(table_path.rsplit("=", 1)[1])
+        name = table_path.rsplit("/", 1)[1]
         table.write.mode("errorifexists").parquet(table_path)
         self.merged_days().unionByName(days).distinct().coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.folder}/ledger/v={number:06d}"
+            f"{self.folder}/ledger/{name}"
         )
-        self.version = number
+        self._refresh()
 
 
 def _pending_days(batch_days: DataFrame, ledger: _Ledgered) -> DataFrame:

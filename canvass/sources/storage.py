@@ -5,8 +5,8 @@ All of it lives under the shared folder the cluster names in
 Only when that setting is absent (a local session) is a folder under the
 session's warehouse used instead.
 
-Stored tables are written as numbered versions, ``<folder>/v=000001`` and so
-on. A version counts once Spark's job commit has written its ``_SUCCESS``
+Stored tables are written as numbered versions, ``<folder>/v=<number>``,
+numbers increasing. A version counts once Spark's job commit has written its ``_SUCCESS``
 marker; readers take the newest such version. A job stopped half way leaves
 an uncommitted folder that nobody reads, and nothing is ever overwritten in
 place, so readers never see a half-written table.
@@ -47,27 +47,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the committed versions in ``folder``, ascending."""
+def committed_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Committed versions in ``folder``: version number -> its path."""
     hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[2:]))
-    return sorted(found)
+                found[int(name[2:])] = f"{folder}/{name}"
+    return dict(sorted(found.items()))
 
 
 def latest_version_path(spark: SparkSession, folder: str) -> str | None:
     versions = committed_versions(spark, folder)
-    return f"{folder}/v={versions[-1]:06d}" if versions else None
+    return versions[max(versions)] if versions else None
 
 
 def next_version_path(spark: SparkSession, folder: str) -> str:
-    """A fresh version folder, numbered after every folder present (committed or not)."""
+    """A fresh version folder, numbered after every folder present (committed or not).
+
+    Numbers are milliseconds since the epoch times 1000 plus a random suffix,
+    so two writers racing for the same table never pick the same folder, and
+    later versions still sort after earlier ones.
+    """
+    import random
+    import time
+
     hpath, fs = _fs(spark, folder)
     taken = [0]
     if fs.exists(hpath):
@@ -75,7 +83,8 @@ def next_version_path(spark: SparkSession, folder: str) -> str:
             name = status.getPath().getName()
             if name.startswith("v=") and name[2:].isdigit():
                 taken.append(int(name[2:]))
-    return f"{folder}/v={max(taken) + 1:06d}"
+    number = max(max(taken) + 1, int(time.time() * 1000) * 1000 + random.randrange(1000))
+    return f"{folder}/v={number:019d}"
 
 
 def write_version(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
