@@ -226,6 +226,44 @@ def identity_clusters(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
     )
 
 
+
+def text_reply_latency(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per campaign: contacts messaged, contacts who replied, and the exact median and 90th
+    percentile of hours from a contact's first outbound message to their first later reply.
+
+    A contact is a 'contact_id' field value; messages without a campaign form the
+    NULL campaign. Replies at or before the first outbound message do not count.
+    The first outbound time is a per-(campaign, contact) minimum, joined back to
+    the inbound rows, and the percentiles use the bucketed exact selection, so a
+    campaign holding most messages is never collected in one task.
+    """
+    from canvass.operators.activity import nearest_rank_percentiles
+
+    t = OutreachTables(spark, data_dir)
+    cm = _campaign_messages(t, cfg).join(t.sms_messages.select("message_id", "sent_at"), "message_id")
+    cids = messages.field_values(t.sms_message_fields, cfg.contact_field, "platform_contact_id")
+    rows = cm.join(cids, "message_id").select("campaign", "platform_contact_id", "direction", "sent_at")
+    key = ["campaign", "platform_contact_id"]
+    first_out = rows.where(F.col("direction") == "outbound").groupBy(*key).agg(F.min("sent_at").alias("first_out"))
+    replies = (
+        null_safe_join(rows.where(F.col("direction") == "inbound"), first_out, key)
+        .where(F.col("sent_at") > F.col("first_out"))
+        .groupBy(*key)
+        .agg(F.min("sent_at").alias("first_reply"), F.first("first_out").alias("first_out"))
+    )
+    hours = F.timestamp_diff("SECOND", F.col("first_out"), F.col("first_reply")).cast("double") / 3600.0
+    latency = replies.select("campaign", hours.alias("hours"))
+    pcts = nearest_rank_percentiles(latency, "campaign", "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
+    messaged = first_out.groupBy("campaign").agg(F.count(F.lit(1)).alias("messaged"))
+    out = null_safe_join(messaged, pcts, ["campaign"], "left")
+    return out.select(
+        "campaign",
+        "messaged",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("replied"),
+        "p50_hours",
+        "p90_hours",
+    )
+
 # Reference SQL (DuckDB dialect, input tables registered as views under their
 # names) for the platform jobs.
 
@@ -325,3 +363,21 @@ select state, count(distinct person_id) as answered, count(distinct person_id) f
   (count(distinct person_id) filter (where result = 'pledge')) / count(distinct person_id) as pledge_rate
 from p group by state having count(distinct person_id) > 0
 """
+
+TEXT_REPLY_LATENCY_SQL = """
+with camp as (select distinct message_id, value as campaign from sms_message_fields where name = 'campaign' and value is not null),
+cid as (select distinct message_id, value from sms_message_fields where name = 'contact_id' and value is not null),
+r as (select c.campaign, cid.value as contact, m.direction, m.sent_at
+      from sms_messages m left join camp c on c.message_id = m.message_id join cid on cid.message_id = m.message_id),
+o as (select campaign, contact, min(sent_at) as first_out from r where direction = 'outbound' group by all),
+i as (select o.campaign, o.contact, min(r.sent_at) as first_reply, any_value(o.first_out) as first_out
+      from o join r on r.campaign is not distinct from o.campaign and r.contact = o.contact
+      where r.direction = 'inbound' and r.sent_at > o.first_out group by all),
+l as (select campaign, (epoch(first_reply) - epoch(first_out)) / 3600.0 as hours,
+        row_number() over (partition by campaign order by hours) as pos, count(*) over (partition by campaign) as n from i),
+p as (select campaign, any_value(n) as replied, max(hours) filter (where pos = ceil(0.5 * n)) as p50_hours,
+        max(hours) filter (where pos = ceil(0.9 * n)) as p90_hours from l group by campaign),
+msg as (select campaign, count(*) as messaged from o group by campaign)
+select msg.campaign, msg.messaged, coalesce(p.replied, 0) as replied, p.p50_hours, p.p90_hours
+from msg left join p on p.campaign is not distinct from msg.campaign
+"""

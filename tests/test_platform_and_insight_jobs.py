@@ -13,6 +13,7 @@ CASES = [
     (platform, "platform_campaign_summary", platform.PLATFORM_CAMPAIGN_SUMMARY_SQL),
     (platform, "reply_rate_by_source", platform.REPLY_RATE_BY_SOURCE_SQL),
     (platform, "pledge_rate_by_state", platform.PLEDGE_RATE_BY_STATE_SQL),
+    (platform, "text_reply_latency", platform.TEXT_REPLY_LATENCY_SQL),
     (insights, "latest_contact_funnel", insights.LATEST_CONTACT_FUNNEL_SQL),
     (insights, "response_channel_matches", insights.RESPONSE_CHANNEL_MATCHES_SQL),
     (insights, "ids_by_day", insights.IDS_BY_DAY_SQL),
