@@ -433,3 +433,22 @@ select 'member', contact_id, count(*),
   (select count(*) from (select distinct * from member_contact_log d where d.contact_id = c.contact_id))
 from member_contact_log c group by contact_id having count(*) >= 2
 """
+
+CUMULATIVE_REACH_BY_DAY_SQL = f"""
+with pairs as (
+  select distinct person_id, state from target_voters
+  where person_id is not null and (state <> 'VA' or (state = 'VA' and segment <> 'Registered Low Turnout')
+     or (state = 'VA' and segment = 'Registered Low Turnout' and district in (2, 5, 7)))
+),
+reach as (select person_id, state, min(cast(contacted_at as date)) as reach_day
+          from ({_ATTEMPTS_SQL}) where result = 'Canvassed' group by all),
+pr as (select p.person_id, p.state, r.reach_day from pairs p
+       left join reach r on r.person_id = p.person_id and r.state = p.state),
+states as (select state, count(*) as universe from pr group by state),
+days as (select cast(unnest(generate_series(date '2020-09-11', (select max(reach_day) from pr), interval 1 day)) as date) as day),
+grid as (select s.state, s.universe, d.day from states s, days d),
+newly as (select state, reach_day as day, count(*) as n from pr where reach_day is not null group by all)
+select g.state, g.day, coalesce(n.n, 0) as newly_reached,
+  sum(coalesce(n.n, 0)) over (partition by g.state order by g.day) as reached_to_date, g.universe
+from grid g left join newly n on n.state = g.state and n.day = g.day
+"""

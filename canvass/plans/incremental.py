@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canvass.config import DEFAULT_CONFIG, OutreachConfig
 from canvass.operators import audience, funnel, messages
 from canvass.operators.joins import null_safe_join
+from canvass.operators.lookup import bounded_broadcast
 from canvass.schemas import CONTACT_LOG
 from canvass.sources import OutreachTables
 from canvass.sources.storage import committed_versions, job_folder, next_version_path
@@ -87,7 +88,7 @@ def contact_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     log = OutreachTables(spark, data_dir).contact_log.withColumn("day", F.to_date(F.col("entered_at")))
     store = _Ledgered(spark, job_folder(spark, "contact_log_merge", data_dir), CONTACT_LOG)
     pending = _pending_days(log.select("day"), store)
-    incoming = log.join(F.broadcast(pending), "day", "left_semi").drop("day")
+    incoming = log.join(bounded_broadcast(pending), "day", "left_semi").drop("day")
     store.commit(upsert_by_key(store.table(), incoming, ["contact_id"]), pending)
     return store.table()
 
@@ -143,14 +144,14 @@ def voter_flags_upsert(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
     store = _Ledgered(spark, f"{folder}/flags", FLAGS_SCHEMA)
     evidence_all = _evidence_of_days(t, cfg)
     pending = _pending_days(evidence_all.select("day"), store)
-    new = evidence_all.join(F.broadcast(pending), "day", "left_semi")
+    new = evidence_all.join(bounded_broadcast(pending), "day", "left_semi")
     evidence_dir = f"{folder}/evidence"
     # One write task per day keeps each day's partition to a few files.
     new.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "day"
     ).parquet(evidence_dir)
     stored = spark.read.schema(EVIDENCE_SCHEMA).parquet(evidence_dir)
-    touched = stored.join(F.broadcast(pending), "day", "left_semi").select(*PAIR).distinct()
+    touched = stored.join(bounded_broadcast(pending), "day", "left_semi").select(*PAIR).distinct()
     summary = _flags_of_pairs(stored.join(touched, PAIR, "left_semi"), cfg)
 
     keys = (

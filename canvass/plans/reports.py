@@ -149,3 +149,40 @@ from ({VOTER_PROGRESS_REPORT_SQL})
 union all
 select 'member_progress', count(*), timestamp '2020-11-03 09:00:00' from ({MEMBER_PROGRESS_REPORT_SQL})
 """
+
+MEMBER_PROGRESS_BY_DAY_SQL = f"""
+with texts as ({member_jobs.MEMBER_TEXT_CONTACTS_SQL}),
+calls as ({member_jobs.MEMBER_CALL_CONTACTS_SQL}),
+credits as ({member_jobs.MEMBER_ID_ATTRIBUTION_SQL}),
+aud as (
+  select distinct t.snapshot_date as snapshot_day, c.person_id, c.audience_state as state
+  from member_daily_targets t join ({member_jobs.COMMITTEE_STATES_SQL}) c on c.person_id = t.person_id
+  where t.subgroup = 'Tier 5: GOTV' and c.audience_state is not null
+),
+raw as (
+  select a.snapshot_day, a.person_id, a.state,
+    exists (select 1 from texts x where x.person_id = a.person_id and x.state = a.state) as texted,
+    exists (select 1 from texts x where x.person_id = a.person_id and x.state = a.state and x.result = 'Canvassed') as t_canvassed,
+    exists (select 1 from calls x where x.person_id = a.person_id and x.state = a.state) as called,
+    exists (select 1 from calls x where x.person_id = a.person_id and x.state = a.state and x.result = 'Canvassed') as c_canvassed,
+    exists (select 1 from credits i where i.person_id = a.person_id and i.state = a.state and i.t_id) as t_id,
+    exists (select 1 from credits i where i.person_id = a.person_id and i.state = a.state and i.c_id) as c_id
+  from aud a
+),
+s as (
+  select snapshot_day, state, 'EA' as segment, count(*) as universe,
+    count(*) filter (where texted or called) as attempted,
+    count(*) filter (where t_canvassed or c_canvassed) as canvassed,
+    count(*) filter (where texted) as texted, count(*) filter (where t_canvassed) as t_canvassed,
+    count(*) filter (where called) as called, count(*) filter (where c_canvassed) as c_canvassed,
+    count(*) filter (where t_id or c_id) as ids, count(*) filter (where t_id) as t_ids,
+    count(*) filter (where c_id) as c_ids
+  from raw group by snapshot_day, state
+)
+select * from s
+union all
+select snapshot_day, 'All States', 'EA', sum(universe)::bigint, sum(attempted)::bigint, sum(canvassed)::bigint,
+  sum(texted)::bigint, sum(t_canvassed)::bigint, sum(called)::bigint, sum(c_canvassed)::bigint,
+  sum(ids)::bigint, sum(t_ids)::bigint, sum(c_ids)::bigint
+from s group by snapshot_day
+"""

@@ -42,3 +42,9 @@ def test_member_by_day_matches_single_day_report(spark, sf):
     by_day = reports.member_progress_by_day(spark, sf).where(F.col("snapshot_day") == "2020-11-03").drop("snapshot_day")
     single = reports.member_progress_report(spark, sf).drop("update_time")
     assert sorted(map(tuple, by_day.collect())) == sorted(map(tuple, single.select(*by_day.columns).collect()))
+
+
+def test_member_by_day_matches_reference_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        assert_same_rows(reports.member_progress_by_day(spark, d), d, reports.MEMBER_PROGRESS_BY_DAY_SQL)
