@@ -20,13 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state, set on the context if it was unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and job state.
+
+    ``spark.checkpoint.dir`` when the cluster sets it; otherwise a checkpoint
+    folder already set on the context; otherwise ``_checkpoints`` under the
+    session warehouse, which then also becomes the context's checkpoint
+    folder. The setting is a core configuration, so it is only read here,
+    never changed.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
