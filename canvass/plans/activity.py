@@ -272,7 +272,7 @@ def duplicate_contact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("source", "contact_id", "copies", "variants")
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names) for the activity jobs.
 
 _LABELLED_SQL = """

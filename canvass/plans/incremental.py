@@ -171,6 +171,6 @@ def voter_flags_upsert(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
 
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names): the merged table holds one row per distinct contact.
 CONTACT_LOG_MERGE_SQL = "select distinct * from contact_log"

@@ -167,7 +167,7 @@ def approx_voter_funnel(spark: SparkSession, data_dir: str, cfg: OutreachConfig
     )
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names) for the voter insight jobs.
 
 LATEST_CONTACT_FUNNEL_SQL = f"""

@@ -170,7 +170,7 @@ def member_multi_state_people(spark: SparkSession, data_dir: str, cfg: OutreachC
     )
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names) for the member jobs, in plain join-and-exists form.
 
 _COMMITTEE_STATE_SQL = """case committee_id

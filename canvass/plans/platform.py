@@ -264,7 +264,7 @@ def text_reply_latency(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
         "p90_hours",
     )
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names) for the platform jobs.
 
 MESSAGE_FIELD_PIVOT_SQL = """

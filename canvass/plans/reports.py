@@ -132,7 +132,7 @@ def member_progress_by_day(spark: SparkSession, data_dir: str, cfg: OutreachConf
     return stored.select("snapshot_day", "state", "segment", *funnel.REPORT_COUNTS)
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names) for the published tables.
 
 VOTER_PROGRESS_REPORT_SQL = f"""

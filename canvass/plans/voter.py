@@ -135,7 +135,7 @@ def voter_funnel_by_district(spark: SparkSession, data_dir: str, cfg: OutreachCo
     return rows.select("state", "district", "segment", *funnel.REPORT_COUNTS)
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Result SQL (DuckDB dialect, input tables registered as views under their
 # names) stating each job's result in the plain join-and-exists form, used by
 # the tests to check the DataFrame plans above.
 

@@ -83,7 +83,7 @@ def streaming_contact_counts(
     return read_latest(spark, f"{folder}/totals", TOTALS_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their names).
+# Result SQL (DuckDB dialect, input tables registered as views under their names).
 STREAMING_CONTACT_COUNTS_SQL = """
 select c.state, t.channel, count(distinct c.contact_id) as contacts, count(distinct c.person_id) as people,
   count(distinct c.person_id) filter (where r.result = 'Canvassed') as reached_people

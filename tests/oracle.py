@@ -1,4 +1,4 @@
-"""Comparing a Spark job's rows with the rows of its reference SQL run by DuckDB."""
+"""Comparing a Spark job's rows with the rows of its result SQL run by DuckDB."""
 
 from __future__ import annotations
 

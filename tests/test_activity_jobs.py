@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_matches_result_sql(spark, data_root, folder, name, sql):
     d = f"{data_root}/{folder}"
     assert_same_rows(getattr(activity, name)(spark, d), d, sql)
 

@@ -21,12 +21,12 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_matches_result_sql(spark, data_root, folder, name, sql):
     d = f"{data_root}/{folder}"
     assert_same_rows(getattr(member, name)(spark, d), d, sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_member_report_matches_reference_sql(spark, data_root, folder):
+def test_member_report_matches_result_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same_rows(reports.member_progress_report(spark, d), d, member.MEMBER_PROGRESS_REPORT_SQL)

@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, mod, name, sql):
+def test_matches_result_sql(spark, data_root, folder, mod, name, sql):
     d = f"{data_root}/{folder}"
     assert_same_rows(getattr(mod, name)(spark, d), d, sql)

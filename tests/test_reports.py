@@ -4,7 +4,7 @@ from canvass.plans import reports
 from tests.oracle import assert_same_rows
 
 
-def test_voter_report_matches_reference_sql(spark, sf):
+def test_voter_report_matches_result_sql(spark, sf):
     assert_same_rows(reports.voter_progress_report(spark, sf), sf, reports.VOTER_PROGRESS_REPORT_SQL)
 
 
@@ -44,7 +44,7 @@ def test_member_by_day_matches_single_day_report(spark, sf):
     assert sorted(map(tuple, by_day.collect())) == sorted(map(tuple, single.select(*by_day.columns).collect()))
 
 
-def test_member_by_day_matches_reference_sql(spark, data_root):
+def test_member_by_day_matches_result_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         d = f"{data_root}/{folder}"
         assert_same_rows(reports.member_progress_by_day(spark, d), d, reports.MEMBER_PROGRESS_BY_DAY_SQL)

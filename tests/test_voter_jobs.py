@@ -21,12 +21,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, sql):
+def test_matches_result_sql(spark, sf, name, sql):
     assert_same_rows(getattr(voter, name)(spark, sf), sf, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name, sql):
+def test_matches_result_sql_on_odd_rows(spark, data_root, name, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(getattr(voter, name)(spark, odd), odd, sql)
 
