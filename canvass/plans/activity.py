@@ -155,6 +155,45 @@ def cumulative_reach_by_day(spark: SparkSession, data_dir: str, cfg: OutreachCon
     )
 
 
+
+def channel_funnel_by_day(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per state, day and channel: eligible voters attempted, reached, and reached for the first time.
+
+    Counts are of eligible (person_id, state) pairs with a logged text or call
+    since the cutoff. ``newly_reached`` credits each pair once, on the day and
+    channel of its earliest reaching contact (text before call at the same
+    instant), so it sums over days to the reached total of cumulative reach.
+    """
+    t = OutreachTables(spark, data_dir)
+    pairs = (
+        audience.eligible_voters(t.target_voters, cfg)
+        .where(F.col("person_id").isNotNull())
+        .select("person_id", "state")
+        .distinct()
+    )
+    attempts = _voter_attempts(t, cfg).join(pairs, ["person_id", "state"], "left_semi")
+    attempts = attempts.withColumn("day", F.to_date("contacted_at"))
+    reached = F.col("result") == F.lit(cfg.reached_result)
+    per_pair_day = attempts.groupBy("state", "day", "channel", "person_id").agg(
+        F.bool_or(F.coalesce(reached, F.lit(False))).alias("reached")
+    )
+    daily = per_pair_day.groupBy("state", "day", "channel").agg(
+        F.count(F.lit(1)).alias("attempted"), F.count_if("reached").alias("reached")
+    )
+    rank = F.when(F.col("channel") == F.lit(cfg.text_channel), F.lit(0)).otherwise(F.lit(1))
+    first = (
+        attempts.where(reached)
+        .groupBy("person_id", "state")
+        .agg(F.min_by(F.struct("day", "channel"), F.struct("contacted_at", rank.alias("r"))).alias("f"))
+        .groupBy("state", F.col("f.day").alias("day"), F.col("f.channel").alias("channel"))
+        .agg(F.count(F.lit(1)).alias("newly_reached"))
+    )
+    out = daily.join(first, ["state", "day", "channel"], "left")
+    return out.select(
+        "state", "day", "channel", "attempted", "reached",
+        F.coalesce("newly_reached", F.lit(0)).cast("bigint").alias("newly_reached"),
+    )
+
 def _lags(t: OutreachTables) -> DataFrame:
     voter = t.contact_log.select(F.lit("voter").alias("source"), "contact_id", "contacted_at", "entered_at", "contact_type_id")
     member = t.member_contact_log.select(
@@ -452,3 +491,22 @@ select g.state, g.day, coalesce(n.n, 0) as newly_reached,
   sum(coalesce(n.n, 0)) over (partition by g.state order by g.day) as reached_to_date, g.universe
 from grid g left join newly n on n.state = g.state and n.day = g.day
 """
+
+CHANNEL_FUNNEL_BY_DAY_SQL = f"""
+with pairs as (
+  select distinct person_id, state from target_voters
+  where person_id is not null and (state <> 'VA' or (state = 'VA' and segment <> 'Registered Low Turnout')
+     or (state = 'VA' and segment = 'Registered Low Turnout' and district in (2, 5, 7)))
+),
+a as (select x.*, cast(x.contacted_at as date) as day from ({_ATTEMPTS_SQL}) x
+      join pairs p on p.person_id = x.person_id and p.state = x.state),
+daily as (select state, day, channel, count(distinct person_id) as attempted,
+            count(distinct person_id) filter (where result = 'Canvassed') as reached from a group by all),
+firsts as (select person_id, state, day, channel,
+             row_number() over (partition by person_id, state
+                                order by contacted_at, case when channel = 'SMS Text' then 0 else 1 end) as k
+           from a where result = 'Canvassed'),
+newly as (select state, day, channel, count(*) as newly_reached from firsts where k = 1 group by all)
+select d.state, d.day, d.channel, d.attempted, d.reached, coalesce(n.newly_reached, 0) as newly_reached
+from daily d left join newly n on n.state = d.state and n.day = d.day and n.channel = d.channel
+"""

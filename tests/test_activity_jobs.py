@@ -12,6 +12,7 @@ CASES = [
     ("attempts_until_reached", activity.ATTEMPTS_UNTIL_REACHED_SQL),
     ("late_contact_arrivals", activity.LATE_CONTACT_ARRIVALS_SQL),
     ("cumulative_reach_by_day", activity.CUMULATIVE_REACH_BY_DAY_SQL),
+    ("channel_funnel_by_day", activity.CHANNEL_FUNNEL_BY_DAY_SQL),
     ("entry_lag_percentiles", activity.ENTRY_LAG_PERCENTILES_SQL),
     ("hourly_reach_rate", activity.HOURLY_REACH_RATE_SQL),
     ("channel_mix_by_state", activity.CHANNEL_MIX_BY_STATE_SQL),
