@@ -48,3 +48,28 @@ def test_member_by_day_matches_result_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         d = f"{data_root}/{folder}"
         assert_same_rows(reports.member_progress_by_day(spark, d), d, reports.MEMBER_PROGRESS_BY_DAY_SQL)
+
+
+def test_repeated_input_rows_change_nothing(spark, small, tmp_path):
+    """Every input table doubled (each row repeated) gives the same two reports."""
+    from canvass.schemas import SCHEMAS
+
+    doubled = str(tmp_path / "doubled")
+    for name, schema in SCHEMAS.items():
+        df = spark.read.schema(schema).parquet(f"{small}/{name}.parquet")
+        df.unionByName(df).write.parquet(f"{doubled}/{name}.parquet")
+    for job in (reports.voter_progress_report, reports.member_progress_report):
+        once = [tuple(r) for r in job(spark, small).collect()]
+        twice = [tuple(r) for r in job(spark, doubled).collect()]
+        assert once == twice
+
+
+def test_member_totals_are_sums_of_states(spark, sf):
+    rows = reports.member_progress_report(spark, sf).collect()
+    states = [r for r in rows if r["state"] != "All States"]
+    (total,) = [r for r in rows if r["state"] == "All States"]
+    for col in ("universe", "attempted", "canvassed", "texted", "t_canvassed", "called", "c_canvassed", "ids", "t_ids", "c_ids"):
+        assert total[col] == sum(r[col] for r in states)
+    for r in states:
+        assert r["canvassed"] <= r["attempted"] <= r["universe"]
+        assert max(r["t_ids"], r["c_ids"]) <= r["ids"]
