@@ -18,7 +18,10 @@ from canvass.sources.storage import stage
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    """Both directions of every edge, hash-partitioned on ``u`` once: the de-duplication,
+    the per-node minimum and the join back all reuse that partitioning."""
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.repartition("u").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -30,7 +33,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    directed = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
+    directed = (
+        edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .where(F.col("u") != F.col("v"))
+        .repartition("u")
+    )
     m = directed.groupBy("u").agg(F.min("v").alias("m"))
     linked = directed.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return linked.unionByName(m.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()

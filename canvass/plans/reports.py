@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,10 +107,13 @@ def progress_refresh(
     after a stop at any point leaves both tables as one clean run would.
     """
     stamp = local_wall_clock(utc_wall_clock(as_of), cfg.report_zone)
-    written = []
-    for name, job in (("voter_progress", voter_progress_report), ("member_progress", member_progress_report)):
-        published = job(spark, data_dir, cfg, as_of)
-        written.append(published.agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name)))
+    jobs = (("voter_progress", voter_progress_report), ("member_progress", member_progress_report))
+    # The two tables share no intermediate, so they are built and published by
+    # concurrent Spark jobs (submitted from two threads of this driver).
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [(name, pool.submit(job, spark, data_dir, cfg, as_of)) for name, job in jobs]
+        published = [(name, future.result()) for name, future in futures]
+    written = [df.agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name)) for name, df in published]
     out = written[0].unionByName(written[1])
     return out.select("report", F.col("rows").cast("bigint"), stamp.alias("update_time"))
 
