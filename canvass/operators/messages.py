@@ -87,7 +87,13 @@ def message_answers(messages: DataFrame, fields: DataFrame, surveys: DataFrame,
     )
 
 
-def message_lookups(fields: DataFrame, surveys: DataFrame, target_voters: DataFrame, cfg: OutreachConfig):
+def message_lookups(
+    fields: DataFrame,
+    surveys: DataFrame,
+    target_voters: DataFrame,
+    cfg: OutreachConfig,
+    only_messages: DataFrame | None = None,
+):
     """The message-keyed sides of platform-text building, from whole tables.
 
     ``resolved``: ``(message_id, person_id, state)`` for every voter record a
@@ -95,8 +101,11 @@ def message_lookups(fields: DataFrame, surveys: DataFrame, target_voters: DataFr
     result, contacted_at)`` for every labelled answer of a message's contact
     ids, dated at midnight of the answer's day. Answers are reduced to
     distinct ``(contact, first name, label, day)`` first, so repeated answers
-    never fan out.
+    never fan out. ``only_messages`` (a ``message_id`` column) restricts the
+    fields to those messages before any join, when the messages are known.
     """
+    if only_messages is not None:
+        fields = fields.join(only_messages.select("message_id").distinct(), "message_id", "left_semi")
     vb_ids = field_values(fields, cfg.voterbase_field, "external_id")
     resolved = vb_ids.join(voter_crosswalk(target_voters), "external_id").select("message_id", "person_id", "state")
     answers = (
@@ -145,8 +154,9 @@ def platform_texts(
     midnight of the answer's day. Unresolved messages give nothing. The rows
     are de-duplicated.
     """
-    resolved, answered = message_lookups(fields, surveys, target_voters, cfg)
-    return platform_text_rows(organisation_messages(messages, cfg), resolved, answered).distinct()
+    qualifying = organisation_messages(messages, cfg)
+    resolved, answered = message_lookups(fields, surveys, target_voters, cfg, only_messages=qualifying)
+    return platform_text_rows(qualifying, resolved, answered).distinct()
 
 
 def unified_texts(logged_texts: DataFrame, platform_rows: DataFrame) -> DataFrame:
