@@ -19,6 +19,7 @@ from canvass.sources.storage import job_folder, stage
 
 VOTER_TABLE = "voter_progress"
 MEMBER_TABLE = "member_progress"
+COVERAGE_TABLE = "contact_code_coverage"
 # Reader groups recorded on both published tables.
 READER_GROUPS = ("state_managers", "headquarters")
 MEMBER_BY_DAY_SCHEMA = (
@@ -101,11 +102,18 @@ def member_progress_report(
 def progress_refresh(
     spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Scheduled refresh: publish both progress tables, then report what was written.
+    """Scheduled refresh: check the code lists, publish both progress tables, report what was written.
 
+    First the rows of the contact logs whose result or contact-type code is
+    missing or unknown are published as table ``contact_code_coverage``, so
+    unknown codes are flagged before the counts that silently skip them.
     Each table is swapped in only after its rows are committed, so rerunning
-    after a stop at any point leaves both tables as one clean run would.
+    after a stop at any point leaves every table as one clean run would.
     """
+    from canvass.plans.activity import contact_code_coverage
+
+    coverage = contact_code_coverage(spark, data_dir)
+    publish_table(coverage, COVERAGE_TABLE, [F.col("source"), F.col("code_column"), F.col("code")], READER_GROUPS)
     stamp = local_wall_clock(utc_wall_clock(as_of), cfg.report_zone)
     jobs = (("voter_progress", voter_progress_report), ("member_progress", member_progress_report))
     # The two tables share no intermediate, so they are built and published by

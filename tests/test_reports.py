@@ -36,6 +36,9 @@ def test_refresh_reports_rows_written(spark, sf):
     assert out["voter_progress"] == spark.table(reports.VOTER_TABLE).count()
     assert out["member_progress"] == spark.table(reports.MEMBER_TABLE).count()
     assert_same_rows(reports.progress_refresh(spark, sf), sf, reports.PROGRESS_REFRESH_SQL)
+    from canvass.plans import activity
+
+    assert_same_rows(spark.table(reports.COVERAGE_TABLE), sf, activity.CONTACT_CODE_COVERAGE_SQL)
 
 
 def test_member_by_day_matches_single_day_report(spark, sf):
