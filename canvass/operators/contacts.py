@@ -26,7 +26,7 @@ def channel_contacts(
     even when several ids share the channel label.
     """
     types = bounded_broadcast(channel_type_ids(contact_types, channel))
-    res = bounded_broadcast(results.select("result_id", "result").dropDuplicates(["result_id"]))
+    res = bounded_broadcast(results.select("result_id", "result"))
     return (
         contacts.where(on_or_after("contacted_at", cutoff))
         .join(types, "contact_type_id", "left_semi")

@@ -28,12 +28,20 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def channel_type_ids(contact_types: DataFrame, channel: str) -> DataFrame:
-    """Distinct contact_type_id whose label is exactly ``channel`` (several ids may share it)."""
-    return contact_types.where(F.col("channel") == F.lit(channel)).select("contact_type_id").distinct()
+    """contact_type_id whose label is exactly ``channel`` (several ids may share it).
+
+    Used as the right side of a semi-join, so a repeated id could not
+    multiply rows and needs no de-duplication.
+    """
+    return contact_types.where(F.col("channel") == F.lit(channel)).select("contact_type_id")
 
 
 def with_labels(contacts: DataFrame, results: DataFrame, contact_types: DataFrame) -> DataFrame:
-    """Attach ``channel`` and ``result`` labels; NULL for NULL or unlisted codes."""
-    res = bounded_broadcast(results.select("result_id", "result").dropDuplicates(["result_id"]))
-    typ = bounded_broadcast(contact_types.select("contact_type_id", "channel").dropDuplicates(["contact_type_id"]))
+    """Attach ``channel`` and ``result`` labels; NULL for NULL or unlisted codes.
+
+    Both code lists hold each id once, so the broadcast left joins never
+    multiply contacts.
+    """
+    res = bounded_broadcast(results.select("result_id", "result"))
+    typ = bounded_broadcast(contact_types.select("contact_type_id", "channel"))
     return contacts.join(typ, "contact_type_id", "left").join(res, "result_id", "left")

@@ -213,7 +213,7 @@ def late_contact_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _voter_lags_by_channel(t: OutreachTables) -> DataFrame:
     lags = _lags(t).where(F.col("source") == "voter")
-    types = bounded_broadcast(t.contact_type_codes.dropDuplicates(["contact_type_id"]))
+    types = bounded_broadcast(t.contact_type_codes.select("contact_type_id", "channel"))
     return lags.join(types, "contact_type_id", "left").select("channel", "lag_hours")
 
 
@@ -252,7 +252,7 @@ def hourly_reach_rate(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
 def channel_mix_by_state(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """Split of in-window voter contacts across channels per (normalised) state."""
     t = OutreachTables(spark, data_dir)
-    types = bounded_broadcast(t.contact_type_codes.dropDuplicates(["contact_type_id"]))
+    types = bounded_broadcast(t.contact_type_codes.select("contact_type_id", "channel"))
     df = t.contact_log.where(on_or_after("contacted_at", cfg.cutoff)).join(types, "contact_type_id", "left")
     df = df.withColumn("state", F.upper(F.trim("state")))
     counts = df.groupBy("state", "channel").agg(F.count_distinct("contact_id").alias("contacts"))

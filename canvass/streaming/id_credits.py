@@ -30,7 +30,7 @@ CREDITS_SCHEMA = "person_id bigint, state string, t_id boolean, c_id boolean, ba
 
 
 def _contact_events(contacts: DataFrame, t: OutreachTables, cfg: OutreachConfig, keep: list[str] = ()) -> DataFrame:
-    res = bounded_broadcast(t.contact_result_codes.select("result_id", "result").dropDuplicates(["result_id"]))
+    res = bounded_broadcast(t.contact_result_codes.select("result_id", "result"))
     texts = bounded_broadcast(channel_type_ids(t.contact_type_codes, cfg.text_channel).withColumn("kind", F.lit("text")))
     calls = bounded_broadcast(channel_type_ids(t.contact_type_codes, cfg.call_channel).withColumn("kind", F.lit("call")))
     kinds = texts.unionByName(calls)
