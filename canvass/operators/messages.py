@@ -127,20 +127,22 @@ def message_lookups(
 def platform_text_rows(qualifying: DataFrame, resolved: DataFrame, answered: DataFrame) -> DataFrame:
     """Text-contact rows of qualifying messages, before de-duplication.
 
-    Driven from the message side, so ``qualifying`` may be a stream joined to
-    the static lookups of ``message_lookups``.
+    Each resolved message is left-joined once to its contact's answers, and
+    every joined row yields the message's own row (NULL result and time) and,
+    when an answer matched, the answer's row. One join serves both kinds of
+    row, and it is driven from the message side, so ``qualifying`` may be a
+    stream joined to the static lookups of ``message_lookups``.
     """
-    msgs = qualifying.select("message_id", "first_name")
-    message_rows = msgs.join(resolved, "message_id").select(
-        "person_id",
-        F.lit(None).cast("string").alias("result"),
-        F.lit(None).cast("timestamp_ntz").alias("contacted_at"),
-        "state",
-    )
-    answer_rows = (
-        msgs.join(answered, ["message_id", "first_name"]).join(resolved, "message_id").select(*TEXT_COLUMNS)
+    base = qualifying.select("message_id", "first_name").join(resolved, "message_id")
+    marked = answered.withColumn("_answer", F.lit(True))
+    joined = base.join(marked, ["message_id", "first_name"], "left")
+    own = F.struct(F.lit(None).cast("string").alias("result"), F.lit(None).cast("timestamp_ntz").alias("contacted_at"))
+    answer = F.when(F.col("_answer"), F.struct(F.col("result").alias("result"), F.col("contacted_at").alias("contacted_at")))
+    return (
+        joined.select("person_id", "state", F.explode(F.array(own, answer)).alias("row"))
+        .where(F.col("row").isNotNull())
+        .select("person_id", "row.result", "row.contacted_at", "state")
     )
-    return message_rows.unionByName(answer_rows)
 
 
 def platform_texts(
