@@ -39,9 +39,15 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the stored state layout. A streaming checkpoint cannot be resumed by a
+# query whose sources or stateful operators changed, so changing a stateful job's
+# plan comes with a new version, and its state starts afresh in a new folder.
+STATE_VERSION = 2
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs, so a restart resumes its own state."""
-    key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    key = hashlib.sha1("\x00".join([f"state-v{STATE_VERSION}", *inputs]).encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/canvass/{job}/{key}"
 
 
