@@ -111,6 +111,34 @@ def member_funnel_flags(
     return flags_for(OutreachTables(spark, data_dir), cfg, as_of)
 
 
+
+def unmapped_committee_reach(
+    spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Outreach to today's GOTV targets by the distributed program and unmapped committees.
+
+    The member report counts only contacts of state committees. Per committee
+    label ('DIST' or 'OTHER'): targets with an in-window text or call from
+    such committees (attempted), those reached, and how many of the attempted
+    have no state committee contact at all, so the report leaves them out.
+    """
+    t = OutreachTables(spark, data_dir)
+    day = cfg.snapshot_day(as_of)
+    people = audience.daily_snapshot(t.member_daily_targets, day, cfg.target_subgroup).select("person_id").distinct()
+    contacts = member_texts(t, cfg).unionByName(member_calls(t, cfg))
+    labels = [cfg.distributed_label, cfg.other_label]
+    unmapped = contacts.where(F.col("state").isin(*labels)).join(people, "person_id", "left_semi")
+    per_person = unmapped.groupBy("state", "person_id").agg(
+        F.bool_or(F.coalesce(F.col("result") == F.lit(cfg.reached_result), F.lit(False))).alias("reached")
+    )
+    placed = snapshot_audience(t, cfg, as_of).select("person_id").distinct().withColumn("placed", F.lit(True))
+    out = per_person.join(placed, "person_id", "left").groupBy(F.col("state").alias("committee_label")).agg(
+        F.count(F.lit(1)).alias("attempted"),
+        F.count_if("reached").alias("reached"),
+        F.count_if(F.col("placed").isNull()).alias("outside_report"),
+    )
+    return out
+
 def snapshot_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct people of each daily export by subgroup."""
     targets = OutreachTables(spark, data_dir).member_daily_targets
@@ -316,3 +344,14 @@ select person_id, list_sort(list(distinct audience_state) filter (where audience
 from c group by person_id
 having count(distinct audience_state) >= 2
 """
+
+UNMAPPED_COMMITTEE_REACH_SQL = f"""
+with people as (select distinct person_id from ({DAILY_TARGET_SNAPSHOT_SQL})),
+c as (select * from ({MEMBER_TEXT_CONTACTS_SQL}) union all select * from ({MEMBER_CALL_CONTACTS_SQL})),
+u as (select state, person_id, bool_or(coalesce(result = 'Canvassed', false)) as reached
+      from c where state in ('DIST', 'OTHER') and person_id in (select person_id from people) group by all),
+placed as (select distinct person_id from ({MEMBER_SNAPSHOT_AUDIENCE_SQL}))
+select state as committee_label, count(*) as attempted, count(*) filter (where reached) as reached,
+  count(*) filter (where person_id not in (select person_id from placed)) as outside_report
+from u group by state
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("snapshot_day_counts", member.SNAPSHOT_DAY_COUNTS_SQL),
     ("member_target_churn", member.MEMBER_TARGET_CHURN_SQL),
     ("member_multi_state_people", member.MEMBER_MULTI_STATE_PEOPLE_SQL),
+    ("unmapped_committee_reach", member.UNMAPPED_COMMITTEE_REACH_SQL),
 ]
 
 
