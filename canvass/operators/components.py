@@ -1,70 +1,62 @@
 """Connected components of a large undirected graph with DataFrame joins.
 
-Alternating *large-star* and *small-star* steps (Kiveris et al., "Connected
-Components in MapReduce and Beyond", SoCC 2014) turn every component into a
-star around its smallest node in O(log^2 n) rounds, whatever the length of
-its chains. Each round is one aggregation and one join; the edge list is
-written to the shared folder every round (computed once, unlike a reliable
-``checkpoint()``), so lineage stays short and a lost executor only repeats
-one round.
+Randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020): in each round every node joins the neighbour,
+or itself, that comes first in an order drawn afresh for the round. The groups
+become the nodes of a smaller graph, and the rounds end when no edge is left,
+after O(log n) of them on average, however long the chains are. At least one
+node per component disappears in each round, so the loop always ends.
+
+A node with very many neighbours never sits in one task: its first neighbour
+is found by partial aggregation, and the joins back match many edges with one
+row per node, which adaptive execution splits. Each round is written to the
+shared folder, so lineage stays short, and removed once it is no longer read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.sources.storage import stage
+from canvass.sources.storage import stage, unstage
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, hash-partitioned on ``u`` once: the de-duplication,
-    the per-node minimum and the join back all reuse that partitioning."""
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.repartition("u").distinct()
+def _order(node: str, round_no: int) -> Column:
+    """Place of a node in the round's own random order."""
+    return F.struct(F.xxhash64(F.lit(round_no), F.col(node)).alias("place"), F.col(node).alias("node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    sym = _both_ways(edges)
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    directed = (
-        edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .where(F.col("u") != F.col("v"))
-        .repartition("u")
-    )
-    m = directed.groupBy("u").agg(F.min("v").alias("m"))
-    linked = directed.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return linked.unionByName(m.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, cluster)`` where cluster is the smallest node (by ``<``) of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``u`` and ``v``. Nodes
-    without edges form components of their own.
+    without edges form components of their own; edges with a NULL end and
+    edges from a node to itself count for nothing.
     """
-    current = edges.where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    current = stage(current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "components")
-    for _ in range(max_rounds):
-        after = stage(_small_star(_large_star(current)), "components")
-        # Edges are always stored as (larger, smaller), so set equality is a full-join test.
-        changed = (
-            after.withColumn("a", F.lit(True))
-            .join(current.withColumn("c", F.lit(True)), ["u", "v"], "full")
-            .where(F.col("a").isNull() | F.col("c").isNull())
-            .limit(1)
-            .count()
-        )
-        current = after
-        if changed == 0:
-            break
-    # Converged: every edge joins a node to the smallest node of its component.
-    parent = current.groupBy("u").agg(F.min("v").alias("cluster"))
-    labelled = nodes.select("node").distinct().join(parent.withColumnRenamed("u", "node"), "node", "left")
-    return labelled.select("node", F.coalesce("cluster", "node").alias("cluster"))
+    links = edges.select("u", "v").where(F.col("u") != F.col("v"))
+    links = stage(links.union(links.select("v", "u")).distinct(), "components")
+    groups: list[DataFrame] = []
+    while not links.isEmpty():
+        first = links.groupBy("u").agg(F.min(_order("v", len(groups))).alias("first"))
+        joined = stage(first.select("u", F.least("first", _order("u", len(groups))).getField("node").alias("g")), "components")
+        ends = links.join(joined, "u").select("v", F.col("g").alias("gu"))
+        ends = ends.join(joined.select(F.col("u").alias("v"), "g"), "v")
+        smaller = stage(ends.where(F.col("gu") != F.col("g")).select(F.col("gu").alias("u"), F.col("g").alias("v")).distinct(), "components")
+        unstage(links)
+        links = smaller
+        groups.append(joined)
+    unstage(links)
+    everyone = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    if not groups:
+        return everyone.select("node", F.col("node").alias("cluster"))
+    # A group's own group of the next round, and so on, gives each node the last group it reached.
+    reached = groups[-1]
+    for earlier in reversed(groups[:-1]):
+        later = reached.select(F.col("u").alias("g"), F.col("g").alias("last"))
+        reached = earlier.join(later, "g", "left").select("u", F.coalesce("last", "g").alias("g"))
+    reached = stage(reached, "components")
+    for joined in groups:
+        unstage(joined)
+    smallest = reached.groupBy("g").agg(F.min("u").alias("cluster"))
+    labelled = reached.join(smallest, "g").select(F.col("u").alias("node"), "cluster")
+    return everyone.join(labelled, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))

@@ -2,8 +2,9 @@
 
 All of it lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so any executor or a restarted driver sees it.
-Only when that setting is absent (a local session) is a folder under the
-session's warehouse used instead.
+Only when that setting is absent in a local session is a folder under the
+session's warehouse used instead; on a cluster its absence is an error,
+because each executor would otherwise write to a disk of its own.
 
 Stored tables are written as numbered versions, ``<folder>/v=<number>``,
 numbers increasing. A version counts once Spark's job commit has written its ``_SUCCESS``
@@ -23,16 +24,18 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     ``spark.checkpoint.dir`` when the cluster sets it; otherwise a checkpoint
-    folder already set on the context; otherwise ``_checkpoints`` under the
-    session warehouse, which then also becomes the context's checkpoint
-    folder. The setting is a core configuration, so it is only read here,
-    never changed.
+    folder already set on the context; otherwise, in a local session only,
+    ``_checkpoints`` under the session warehouse, which then also becomes the
+    context's checkpoint folder. The setting is a core configuration, so it is
+    only read here, never changed.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -126,11 +129,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     Used where several branches of one job consume the same expensive
     intermediate: it is computed once (unlike a reliable ``checkpoint()``,
     which runs its input twice), and the read-back has no lineage to replay
-    after an executor loss.
+    after an executor loss. The folder goes when the session ends, or earlier
+    with ``unstage``.
     """
     import uuid
 
     spark = df.sparkSession
     path = f"{storage_root(spark)}/canvass/staging/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    hpath, fs = _fs(spark, path)
+    fs.deleteOnExit(hpath)
+    _staged.add(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out.staged_path = path
+    return out
+
+
+# Folders that this process staged and has not removed yet.
+_staged: set[str] = set()
+
+
+def unstage(df: DataFrame) -> None:
+    """Remove the folder behind a DataFrame returned by ``stage``, once nothing reads it any more."""
+    path = df.staged_path
+    if path in _staged:
+        hpath, fs = _fs(df.sparkSession, path)
+        fs.delete(hpath, True)
+        _staged.discard(path)
