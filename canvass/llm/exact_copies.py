@@ -66,8 +66,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     suspects = tested.where("suspect")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     groups = suspects.groupBy("text_sha256").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("group_size"))
-    # One row per text meets all its copies: adaptive execution splits a text with very many.
-    shared = suspects.join(groups, "text_sha256").select(
+    # One row per text meets all its copies. The groups are written first, so that the join has a
+    # shuffle of its own, in which adaptive execution splits a text with very many copies.
+    shared = suspects.join(stage(groups, "text_digests"), "text_sha256").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )
     return alone.unionByName(shared)
