@@ -80,7 +80,9 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_cop
         bound = stage(last.select("source", "b.bucket", (F.col("b.left") - F.col("b.before")).alias("left"), "b.size"), "mixing")
     below = F.col("bucket") + F.when(F.col("left") * 2 >= F.col("size"), 1).otherwise(0)
     bound = bound.select(F.col("source").alias("s"), below.alias("below"))
-    return plan.join(bound, F.col("source").eqNullSafe(F.col("s")), "left").drop("s").withColumn("below", F.coalesce("below", F.lit(0)))
+    plan = plan.join(bound, F.col("source").eqNullSafe(F.col("s")), "left").drop("s").withColumn("below", F.coalesce("below", F.lit(0)))
+    # Written, the plan has a known size, so Spark sends it to the documents and not them to it.
+    return stage(plan, "mixing")
 
 
 def _copies(place: Column, most_copies: int) -> Column:
