@@ -9,7 +9,7 @@ meet partial aggregation or joins whose key includes the time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.config import OutreachConfig
@@ -27,20 +27,6 @@ def qualifying_responses(answers: DataFrame, cfg: OutreachConfig) -> DataFrame:
     )
 
 
-def _time_bounds(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: earliest and latest non-NULL time, and whether a NULL time occurs."""
-    return texts.groupBy(*keys).agg(
-        F.min("contacted_at").alias("t_min"),
-        F.max("contacted_at").alias("t_max"),
-        F.bool_or(F.col("contacted_at").isNull()).alias("t_null"),
-    )
-
-
-def _has_other_time(r_time: str) -> F.Column:
-    """Some text of the key is undated or dated other than ``r_time`` (from ``_time_bounds``)."""
-    return F.col("t_null") | (F.col("t_min") != F.col(r_time)) | (F.col("t_max") != F.col(r_time))
-
-
 def voter_pair_summary(
     texts: DataFrame, calls: DataFrame, responses: DataFrame, answers: DataFrame, cfg: OutreachConfig
 ) -> DataFrame:
@@ -50,8 +36,8 @@ def voter_pair_summary(
     qualifying answers and ``answers`` all survey answers. All four are
     stacked as tagged events and grouped first by (person, state, time) —
     which answers every "at the same instant" test without a join — and then
-    by (person, state). Each input is read once, and a person with a huge
-    history is combined map-side in both steps.
+    by (person, state). A person with a huge history is combined map-side in
+    both steps.
 
     Text credit: a text at the same instant as a qualifying answer; or a
     pledge text dated since the cutoff; or a pledge text of any date when the
@@ -125,31 +111,48 @@ def voter_id_credits(
     return summary.where(F.col("t_id") | F.col("c_id")).select(*PAIR, "t_id", "c_id")
 
 
-def member_id_credits(texts: DataFrame, calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """``(person_id, state, t_id, c_id)`` for member credits, matched on person alone.
+def member_pair_summary(contacts: DataFrame, responses: DataFrame, cfg: OutreachConfig) -> DataFrame:
+    """Funnel flags and ID credits of every member (person_id, state), from one pass over the contacts.
+
+    ``contacts`` has person_id, state, contacted_at, result and ``is_text``
+    (false for calls); ``responses`` are qualifying answers. Answers match on
+    person and instant alone. Text credit: a text at the same instant as an
+    answer, placed in the state of every call the person has, or, with no
+    call, in the state of each matching text. Call credit: a call at the same
+    instant as an answer while the person has a text at another time, placed
+    in that call's state.
 
-    Text credit: a text at the same instant as a qualifying answer. It is
-    placed in the state of every call the person has, or, with no call, in
-    the state of each matching text. Call credit: a call at the same instant
-    as a qualifying answer while the person has a text at another time; it is
-    placed in that call's state.
+    Contacts are reduced to one row per (person, state) before the person's
+    states are looked at together, which are no more than there are committees.
     """
-    r = responses.select("person_id", F.col("responded_at").alias("r_time")).distinct()
-    t = texts.select("person_id", "state", F.col("contacted_at").alias("r_time")).where(F.col("r_time").isNotNull())
-    c = calls.select("person_id", "state", F.col("contacted_at").alias("r_time")).where(F.col("r_time").isNotNull())
-
-    matched_texts = t.distinct().join(r, ["person_id", "r_time"], "left_semi").select("person_id", "state").distinct()
-    credited = matched_texts.select("person_id").distinct()
-    call_states = calls.select("person_id", "state").distinct()
-    in_call_states = credited.join(call_states, "person_id")
-    in_text_states = matched_texts.join(call_states.select("person_id").distinct(), "person_id", "left_anti")
-    text_credit = in_call_states.unionByName(in_text_states)
-
-    call_matches = c.distinct().join(r, ["person_id", "r_time"], "left_semi")
-    call_credit = (
-        call_matches.join(_time_bounds(texts, ["person_id"]), "person_id")
-        .where(_has_other_time("r_time"))
-        .select("person_id", "state")
+    at, text = F.col("contacted_at"), F.col("is_text")
+    answered = responses.select("person_id", F.col("responded_at").alias("contacted_at"), F.lit(True).alias("r")).distinct()
+    reached = F.coalesce(F.col("result") == F.lit(cfg.reached_result), F.lit(False))
+    matched = F.coalesce("r", F.lit(False))
+    pairs = (
+        contacts.where(F.col("person_id").isNotNull())
+        .join(answered, ["person_id", "contacted_at"], "left")
+        .groupBy(*PAIR)
+        .agg(
+            F.bool_or(text).alias("texted"),
+            F.bool_or(text & reached).alias("t_canvassed"),
+            F.bool_or(~text).alias("called"),
+            F.bool_or(~text & reached).alias("c_canvassed"),
+            F.bool_or(text & matched).alias("text_match"),
+            F.min(F.when(text, at)).alias("t_min"),
+            F.max(F.when(text, at)).alias("t_max"),
+            F.min(F.when(~text & matched, at)).alias("c_min"),
+            F.max(F.when(~text & matched, at)).alias("c_max"),
+        )
+    )
+    person = Window.partitionBy("person_id")
+    t_min, t_max = F.min("t_min").over(person), F.max("t_max").over(person)
+    t_id = F.when(F.col("called"), F.bool_or("text_match").over(person)).otherwise(
+        F.col("text_match") & ~F.bool_or("called").over(person)
+    )
+    # Some matching call and some text of the person lie at different times.
+    c_id = (t_min != t_max) | (F.col("c_min") != t_min) | (F.col("c_max") != t_min)
+    return pairs.select(
+        *PAIR, "texted", "t_canvassed", "called", "c_canvassed", t_id.alias("t_id"),
+        (F.col("c_min").isNotNull() & F.coalesce(c_id, F.lit(False))).alias("c_id"),
     )
-    tagged = text_credit.withColumn("c", F.lit(False)).unionByName(call_credit.withColumn("c", F.lit(True)))
-    return tagged.groupBy(*PAIR).agg(F.bool_or(~F.col("c")).alias("t_id"), F.bool_or("c").alias("c_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canvass.config import OutreachConfig
 from canvass.functions.expressions import code_map, on_or_after
-from canvass.operators.lookup import bounded_broadcast, channel_type_ids
+from canvass.operators.lookup import channel_type_ids
 from canvass.operators.ranking import distributed_row_number
 
 CONTACT_COLUMNS = ["contact_id", "person_id", "state", "contacted_at", "result"]
@@ -22,11 +22,11 @@ def channel_contacts(
 
     A contact whose type is NULL or unlisted is dropped; an unknown result
     keeps the row with a NULL label. Repeated rows stay repeated. The type
-    list is applied as a broadcast semi-join, so it never multiplies rows
+    list is applied as a semi-join, so it never multiplies rows
     even when several ids share the channel label.
     """
-    types = bounded_broadcast(channel_type_ids(contact_types, channel))
-    res = bounded_broadcast(results.select("result_id", "result"))
+    types = channel_type_ids(contact_types, channel)
+    res = results.select("result_id", "result")
     return (
         contacts.where(on_or_after("contacted_at", cutoff))
         .join(types, "contact_type_id", "left_semi")
@@ -61,6 +61,17 @@ def member_channel_contacts(tables, cfg: OutreachConfig, channel: str) -> DataFr
     ).select(*CONTACT_COLUMNS)
 
 
+def member_contacts(tables, cfg: OutreachConfig) -> DataFrame:
+    """Member texts and calls since the cutoff in one scan, with committee, ``is_text`` and result label."""
+    types = tables.contact_type_codes.where(F.col("channel").isin(cfg.text_channel, cfg.call_channel)).select(
+        "contact_type_id", (F.col("channel") == F.lit(cfg.text_channel)).alias("is_text")
+    )
+    log = with_committee_state(tables.member_contact_log, cfg).where(on_or_after("contacted_at", cfg.cutoff))
+    return log.join(types, "contact_type_id").join(tables.contact_result_codes, "result_id", "left").select(
+        "person_id", "committee_id", "state", "audience_state", "contacted_at", "is_text", "result"
+    )
+
+
 def rank_newest_first(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Number rows per partition from 1: newest ``contacted_at`` first, then result
     ascending with NULL last, then ``contact_id``.

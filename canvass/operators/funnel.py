@@ -29,47 +29,6 @@ MEASURES = [
 ]
 
 
-def pair_flags(
-    texts: DataFrame, calls: DataFrame, credits: DataFrame, text_reached: list[str], call_reached: list[str]
-) -> DataFrame:
-    """One row of raw flags per (person_id, state) that has any text, call or credit."""
-    t = texts.select(
-        *PAIR,
-        F.lit(True).alias("texted"),
-        F.col("result").isin(*text_reached).alias("t_canvassed"),
-        F.lit(False).alias("called"),
-        F.lit(False).alias("c_canvassed"),
-        F.lit(False).alias("t_id"),
-        F.lit(False).alias("c_id"),
-    )
-    c = calls.select(
-        *PAIR,
-        F.lit(False).alias("texted"),
-        F.lit(False).alias("t_canvassed"),
-        F.lit(True).alias("called"),
-        F.col("result").isin(*call_reached).alias("c_canvassed"),
-        F.lit(False).alias("t_id"),
-        F.lit(False).alias("c_id"),
-    )
-    i = credits.select(
-        *PAIR,
-        F.lit(False).alias("texted"),
-        F.lit(False).alias("t_canvassed"),
-        F.lit(False).alias("called"),
-        F.lit(False).alias("c_canvassed"),
-        F.col("t_id"),
-        F.col("c_id"),
-    )
-    raw = ["texted", "t_canvassed", "called", "c_canvassed", "t_id", "c_id"]
-    return (
-        t.unionByName(c)
-        .unionByName(i)
-        .where(F.col("person_id").isNotNull() & F.col("state").isNotNull())
-        .groupBy(*PAIR)
-        .agg(*[F.bool_or(F.coalesce(F.col(f), F.lit(False))).alias(f) for f in raw])
-    )
-
-
 def attach_flags(audience: DataFrame, flags: DataFrame) -> DataFrame:
     """Left-join pair flags to audience rows; missing flags are false; derive the combined ones."""
     raw = ["texted", "t_canvassed", "called", "c_canvassed", "t_id", "c_id"]
@@ -95,12 +54,6 @@ def voter_flags(audience: DataFrame, pair_summary: DataFrame) -> DataFrame:
     return attach_flags(keys, flags).select("person_id", "state", "segment", *FLAGS)
 
 
-def member_flags(audience: DataFrame, texts: DataFrame, calls: DataFrame, credits: DataFrame, cfg: OutreachConfig) -> DataFrame:
-    keys = audience.select(*[c for c in audience.columns if c not in FLAGS]).distinct()
-    flags = pair_flags(texts, calls, credits, [cfg.reached_result], [cfg.reached_result])
-    return attach_flags(keys, flags)
-
-
 def count_flags(flags: DataFrame, group_cols: list[str], person_present: Column | None = None) -> DataFrame:
     """Per group: ``universe`` = rows with a person id; each measure = such rows with its flag."""
     present = F.col("person_id").isNotNull() if person_present is None else person_present

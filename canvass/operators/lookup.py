@@ -1,32 +1,14 @@
-"""Joining facts to small code lists."""
+"""Joining facts to code lists.
+
+The lists are a few rows long, so Spark broadcasts them by its own size
+threshold; should one grow past it, the same join shuffles instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Code lists (results, contact types) hold tens of rows; anything past this bound
-# is not treated as a code list and joins by shuffle instead of broadcast.
-MAX_BROADCAST_ROWS = 100_000
-
-
-# Size checks already made in this process, by the semantic hash of the checked plan.
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of the dimension, so it is
-    cheap, and a code list that unexpectedly grows falls back to a shuffle join
-    instead of overwhelming the executors. Each distinct plan is checked once.
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _checked[key] else dim
-
-
 def channel_type_ids(contact_types: DataFrame, channel: str) -> DataFrame:
     """contact_type_id whose label is exactly ``channel`` (several ids may share it).
 
@@ -39,9 +21,9 @@ def channel_type_ids(contact_types: DataFrame, channel: str) -> DataFrame:
 def with_labels(contacts: DataFrame, results: DataFrame, contact_types: DataFrame) -> DataFrame:
     """Attach ``channel`` and ``result`` labels; NULL for NULL or unlisted codes.
 
-    Both code lists hold each id once, so the broadcast left joins never
+    Both code lists hold each id once, so the left joins never
     multiply contacts.
     """
-    res = bounded_broadcast(results.select("result_id", "result"))
-    typ = bounded_broadcast(contact_types.select("contact_type_id", "channel"))
+    res = results.select("result_id", "result")
+    typ = contact_types.select("contact_type_id", "channel")
     return contacts.join(typ, "contact_type_id", "left").join(res, "result_id", "left")

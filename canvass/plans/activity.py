@@ -9,7 +9,7 @@ from canvass.config import DEFAULT_CONFIG, OutreachConfig
 from canvass.functions.expressions import lag_hours, on_or_after
 from canvass.operators import activity, audience, contacts
 from canvass.operators.joins import null_safe_join
-from canvass.operators.lookup import bounded_broadcast, with_labels
+from canvass.operators.lookup import with_labels
 from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
 from canvass.sources.storage import stage
@@ -213,7 +213,7 @@ def late_contact_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _voter_lags_by_channel(t: OutreachTables) -> DataFrame:
     lags = _lags(t).where(F.col("source") == "voter")
-    types = bounded_broadcast(t.contact_type_codes.select("contact_type_id", "channel"))
+    types = t.contact_type_codes.select("contact_type_id", "channel")
     return lags.join(types, "contact_type_id", "left").select("channel", "lag_hours")
 
 
@@ -252,9 +252,9 @@ def hourly_reach_rate(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
 def channel_mix_by_state(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """Split of in-window voter contacts across channels per (normalised) state."""
     t = OutreachTables(spark, data_dir)
-    types = bounded_broadcast(t.contact_type_codes.select("contact_type_id", "channel"))
+    types = t.contact_type_codes.select("contact_type_id", "channel")
     df = t.contact_log.where(on_or_after("contacted_at", cfg.cutoff)).join(types, "contact_type_id", "left")
-    df = df.withColumn("state", F.upper(F.trim("state")))
+    df = df.withColumn("state", F.upper(F.regexp_replace("state", r"^\s+|\s+$", "")))
     counts = df.groupBy("state", "channel").agg(F.count_distinct("contact_id").alias("contacts"))
     return counts.withColumn("share", F.col("contacts") / F.sum("contacts").over(Window.partitionBy("state")))
 
@@ -283,8 +283,8 @@ def response_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result and contact-type codes in the contact logs that are NULL or not in the code lists."""
     t = OutreachTables(spark, data_dir)
-    results = bounded_broadcast(t.contact_result_codes.select(F.col("result_id").alias("code")).distinct())
-    types = bounded_broadcast(t.contact_type_codes.select(F.col("contact_type_id").alias("code")).distinct())
+    results = t.contact_result_codes.select(F.col("result_id").alias("code")).distinct()
+    types = t.contact_type_codes.select(F.col("contact_type_id").alias("code")).distinct()
     parts = []
     for source, log in (("voter", t.contact_log), ("member", t.member_contact_log)):
         for column, codes in (("result_id", results), ("contact_type_id", types)):

@@ -1,32 +1,38 @@
-"""Incremental maintenance: a clean contact table and stored funnel flags, merged by day.
+"""Incremental maintenance: a clean contact table and stored funnel flags, brought up to date file by file.
 
-Both jobs keep their state under the shared job folder: the stored table as
-numbered versions, and a ledger of merged batch days committed with each
-version. A run merges every batch day not yet in the ledger, so a run
-stopped part way resumes at the first unmerged day, and re-merging a day
-leaves the table unchanged.
+Both jobs keep their state under the shared job folder and remember which
+input files they have taken in, by path, size and time of writing. A run reads
+new files only, whatever days their rows belong to, so late rows are never
+missed. Tables that change as a whole, such as the target list and the texting
+platform's, are compared or joined afresh on every run.
+
+Everything a run writes carries one version number, and the list of files is
+written last. A run that stops earlier leaves no trace for the next one, which
+takes in the same files again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_CONFIG, OutreachConfig
-from canvass.operators import audience, funnel, messages
+from canvass.operators import attribution, audience, funnel, messages
 from canvass.operators.joins import null_safe_join
-from canvass.operators.lookup import bounded_broadcast
-from canvass.schemas import CONTACT_LOG
+from canvass.schemas import CONTACT_LOG, SCHEMAS
 from canvass.sources import OutreachTables
 from canvass.sources.storage import committed_versions, job_folder, next_version_path
-from canvass.streaming.id_credits import _answer_events, _contact_events
-
-LEDGER_SCHEMA = "day date"
-FLAGS_SCHEMA = (
-    "person_id bigint, state string, segment string, attempted boolean, canvassed boolean, texted boolean, "
-    "t_canvassed boolean, called boolean, c_canvassed boolean, has_id boolean, t_id boolean, c_id boolean"
+from canvass.sources.tables import table_path
+from canvass.streaming.id_credits import EVENT_SCHEMA, answer_events, contact_events
+
+FILES_SCHEMA = "path string, modificationTime timestamp, length bigint"
+PLATFORM_SCHEMA = "person_id bigint, state string, contacted_at timestamp_ntz, result string"
+SUMMARY_SCHEMA = (
+    "person_id bigint, state string, texted boolean, t_canvassed boolean, called boolean, c_canvassed boolean, "
+    "t_id boolean, c_id boolean"
 )
-EVIDENCE_SCHEMA = "kind string, person_id bigint, state string, at timestamp_ntz, result string, day date"
 PAIR = ["person_id", "state"]
 
 
@@ -36,139 +42,99 @@ def upsert_by_key(target: DataFrame, incoming: DataFrame, key: list[str]) -> Dat
     return null_safe_join(target, fresh.select(*key), key, "left_anti").unionByName(fresh)
 
 
-class _Ledgered:
-    """A stored table plus the ledger of batch days merged into it, versioned together.
+class _Deliveries:
+    """State of one job: which files it has taken in, and what it made of them, by version."""
 
-    Version ``v=N`` of the table is committed once ``ledger/v=N`` is; a table
-    version without its ledger (a stop between the two writes) is ignored.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark, self.folder, self.schema = spark, folder, schema
-        self._refresh()
+    def _versions(self, part: str) -> list[str]:
+        done = committed_versions(self.spark, f"{self.folder}/files")
+        return [path for v, path in committed_versions(self.spark, f"{self.folder}/{part}").items() if v in done]
 
-    def _refresh(self) -> None:
-        tables = committed_versions(self.spark, f"{self.folder}/table")
-        ledgers = committed_versions(self.spark, f"{self.folder}/ledger")
-        both = [v for v in ledgers if v in tables]
-        self.version = both[-1] if both else None
-        self._paths = (tables[self.version], ledgers[self.version]) if both else None
+    def latest(self, part: str, schema: str) -> DataFrame:
+        paths = self._versions(part)
+        return self.spark.read.schema(schema).parquet(paths[-1]) if paths else self.spark.createDataFrame([], schema)
 
-    def table(self) -> DataFrame:
-        if self._paths is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._paths[0])
+    def all(self, part: str, schema: str) -> DataFrame:
+        paths = self._versions(part)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def merged_days(self) -> DataFrame:
-        if self._paths is None:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._paths[1])
+    def new_files(self, data_dir: str, *tables: str) -> DataFrame:
+        """Files of the tables that are new or were written again; their contents are not read."""
+        columns = ["path", "modificationTime", "length"]
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        found = reduce(DataFrame.unionByName, [files.load(table_path(data_dir, t)).select(*columns) for t in tables])
+        return found.join(self.all("files", FILES_SCHEMA), columns, "left_anti")
 
-    def commit(self, table: DataFrame, days: DataFrame) -> None:
-        table_path = next_version_path(self.spark, f"{self.folder}/table")
-        name = table_path.rsplit("/", 1)[1]
-        table.write.mode("errorifexists").parquet(table_path)
-        self.merged_days().unionByName(days).distinct().coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.folder}/ledger/{name}"
-        )
-        self._refresh()
+    def commit(self, files: DataFrame, **parts: DataFrame) -> None:
+        name = next_version_path(self.spark, f"{self.folder}/files").rsplit("/", 1)[1]
+        for part, df in (parts | {"files": files}).items():
+            df.write.mode("errorifexists").parquet(f"{self.folder}/{part}/{name}")
 
 
-def _pending_days(batch_days: DataFrame, ledger: _Ledgered) -> DataFrame:
-    return batch_days.distinct().join(ledger.merged_days(), "day", "left_anti")
+def _rows_of(spark: SparkSession, data_dir: str, table: str, paths: list[str]) -> DataFrame:
+    own = [p for p in paths if f"/{table}.parquet" in p]
+    return spark.read.schema(SCHEMAS[table]).parquet(*own) if own else spark.createDataFrame([], SCHEMAS[table])
 
 
 def contact_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every unmerged entered_at day of the contact log into the clean contact table.
+    """Merge the files of the contact log that have arrived since the last run into the clean contact table.
 
     Each contact_id keeps one row; an incoming copy replaces the stored one.
-    All copies of a contact are identical, so merging days together, twice or
+    All copies of a contact are identical, so merging files together, twice or
     in any order gives the same table.
     """
-    log = OutreachTables(spark, data_dir).contact_log.withColumn("day", F.to_date(F.col("entered_at")))
-    store = _Ledgered(spark, job_folder(spark, "contact_log_merge", data_dir), CONTACT_LOG)
-    pending = _pending_days(log.select("day"), store)
-    incoming = log.join(bounded_broadcast(pending), "day", "left_semi").drop("day")
-    store.commit(upsert_by_key(store.table(), incoming, ["contact_id"]), pending)
-    return store.table()
-
-
-def _evidence_of_days(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
-    """Slim voter evidence (texts, calls, answers, platform texts) tagged with its batch day."""
-    contacts = t.contact_log.withColumn("day", F.to_date("entered_at"))
-    answers = t.survey_answers.withColumn("day", F.to_date("entered_at"))
-    resolved, answered = messages.message_lookups(t.sms_message_fields, t.sms_survey_responses, t.target_voters, cfg)
-    # Platform rows are keyed by their message's sent day.
-    own = messages.organisation_messages(t.sms_messages, cfg).withColumn("day", F.to_date("sent_at"))
-    plat_rows = (
-        own.select("message_id", "first_name", "day")
-        .join(resolved, "message_id")
-        .select(
-            F.lit("text").alias("kind"), *PAIR, F.lit(None).cast("timestamp_ntz").alias("at"),
-            F.lit(None).cast("string").alias("result"), "day",
-        )
-        .unionByName(
-            own.select("message_id", "first_name", "day")
-            .join(answered, ["message_id", "first_name"])
-            .join(resolved, "message_id")
-            .select(F.lit("text").alias("kind"), *PAIR, F.col("contacted_at").alias("at"), "result", "day")
-        )
+    store = _Deliveries(spark, job_folder(spark, "contact_log_merge", data_dir))
+    files = spark.createDataFrame(store.new_files(data_dir, "contact_log").collect(), FILES_SCHEMA)
+    paths = [r["path"] for r in files.collect()]
+    if paths:
+        incoming = _rows_of(spark, data_dir, "contact_log", paths)
+        store.commit(files, table=upsert_by_key(store.latest("table", CONTACT_LOG), incoming, ["contact_id"]))
+    return store.latest("table", CONTACT_LOG)
+
+
+def _pair_summary(events: DataFrame, platform: DataFrame, cfg: OutreachConfig) -> DataFrame:
+    """Flags and credits of the pairs in logged events and platform texts."""
+    own = {k: events.where(F.col("kind") == k) for k in ("text", "call", "response", "answer")}
+    contact, answer = F.col("at").alias("contacted_at"), F.col("at").alias("responded_at")
+    texts = own["text"].select(*PAIR, contact, "result").unionByName(platform.select(*PAIR, "contacted_at", "result"))
+    return attribution.voter_pair_summary(
+        texts, own["call"].select(*PAIR, contact, "result"), own["response"].select(*PAIR, answer), own["answer"].select(*PAIR, answer), cfg
     )
-    c = _contact_events(contacts, t, cfg, keep=["day"])
-    a = _answer_events(answers, cfg, keep=["day"])
-    return c.unionByName(a).unionByName(plat_rows)
-
-
-def _flags_of_pairs(evidence: DataFrame, cfg: OutreachConfig) -> DataFrame:
-    from canvass.operators import attribution
-
-    ev = evidence
-    texts = ev.where(F.col("kind") == "text").select(*PAIR, F.col("at").alias("contacted_at"), "result").distinct()
-    calls = ev.where(F.col("kind") == "call").select(*PAIR, F.col("at").alias("contacted_at"), "result")
-    responses = ev.where(F.col("kind") == "response").select(*PAIR, F.col("at").alias("responded_at"))
-    answers = ev.where(F.col("kind") == "answer").select(*PAIR, F.col("at").alias("responded_at"))
-    return attribution.voter_pair_summary(texts, calls, responses, answers, cfg)
 
 
 def voter_flags_upsert(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Merge every unmerged day of contacts, answers and messages into the stored funnel flags.
-
-    The day's evidence is stored as partition ``day=`` of an evidence table
-    (rewriting a day replaces only that day). Flags are then recomputed only
-    for the (person, state) pairs the new days touched, from all stored
-    evidence, so a credit whose text and answer arrived on different days is
-    found; targets nothing touched keep their stored flags.
+    """Bring the stored funnel flags up to date, and return them for the current target list.
+
+    Flags are stored per (person, state), for everyone ever contacted. A run
+    adds the events of new contact and answer files, and works out anew the
+    pairs that these touch or whose platform texts have changed, from all their
+    stored events. An answer that arrives long after its text thus still earns
+    the credit. New targets find the flags of contacts made before they were
+    listed, because the target list is joined at the end.
     """
-    folder = job_folder(spark, "voter_flags_upsert", data_dir)
     t = OutreachTables(spark, data_dir)
-    store = _Ledgered(spark, f"{folder}/flags", FLAGS_SCHEMA)
-    evidence_all = _evidence_of_days(t, cfg)
-    pending = _pending_days(evidence_all.select("day"), store)
-    new = evidence_all.join(bounded_broadcast(pending), "day", "left_semi")
-    evidence_dir = f"{folder}/evidence"
-    # One write task per day keeps each day's partition to a few files.
-    new.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day"
-    ).parquet(evidence_dir)
-    stored = spark.read.schema(EVIDENCE_SCHEMA).parquet(evidence_dir)
-    touched = stored.join(bounded_broadcast(pending), "day", "left_semi").select(*PAIR).distinct()
-    summary = _flags_of_pairs(stored.join(touched, PAIR, "left_semi"), cfg)
-
-    keys = (
-        audience.eligible_voters(t.target_voters, cfg)
-        .where(F.col("person_id").isNotNull())
-        .select("person_id", "state", "segment")
-        .distinct()
+    store = _Deliveries(spark, job_folder(spark, "voter_flags_upsert", data_dir))
+    files = spark.createDataFrame(store.new_files(data_dir, "contact_log", "survey_answers").collect(), FILES_SCHEMA)
+    paths = [r["path"] for r in files.collect()]
+    events = contact_events(_rows_of(spark, data_dir, "contact_log", paths), t, cfg).unionByName(
+        answer_events(_rows_of(spark, data_dir, "survey_answers", paths), cfg)
     )
-    previous = store.table()
-    if store.version is None:
-        previous = funnel.voter_flags(keys, summary.limit(0)).where(F.col("person_id").isNotNull())
-    recomputed = funnel.voter_flags(keys.join(touched, PAIR, "left_semi"), summary)
-    key = ["person_id", "state", "segment"]
-    merged = upsert_by_key(null_safe_join(previous, keys, key, "left_semi"), recomputed, key)
-    store.commit(merged.select(*[c.split()[0] for c in FLAGS_SCHEMA.split(", ")]), pending)
-    return store.table()
-
+    known = store.all("events", EVENT_SCHEMA)
+    platform = messages.platform_texts(t.sms_messages, t.sms_message_fields, t.sms_survey_responses, t.target_voters, cfg)
+    platform = platform.select(*PAIR, "contacted_at", "result").distinct()
+    before = store.latest("platform", PLATFORM_SCHEMA)
+    changed = platform.exceptAll(before).unionByName(before.exceptAll(platform)).select(*PAIR)
+    touched = events.select(*PAIR).unionByName(changed).where(F.col("person_id").isNotNull() & F.col("state").isNotNull()).distinct()
+    anew = _pair_summary(
+        known.unionByName(events).join(touched, PAIR, "left_semi"), platform.join(touched, PAIR, "left_semi"), cfg
+    )
+    columns = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+    summary = store.latest("summary", SUMMARY_SCHEMA).join(touched, PAIR, "left_anti").unionByName(anew.select(*columns))
+    store.commit(files, events=events, platform=platform, summary=summary)
+    targets = audience.eligible_voters(t.target_voters, cfg).where(F.col("person_id").isNotNull())
+    return funnel.voter_flags(targets, store.latest("summary", SUMMARY_SCHEMA))
 
 
 # Result SQL (DuckDB dialect, input tables registered as views under their

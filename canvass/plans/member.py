@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canvass.config import DEFAULT_AS_OF, DEFAULT_CONFIG, OutreachConfig
+from canvass.config import DEFAULT_AS_OF, DEFAULT_CONFIG, STATE_COMMITTEES, OutreachConfig
 from canvass.operators import attribution, audience, contacts, funnel
 from canvass.sources import OutreachTables
 
@@ -22,17 +22,10 @@ def member_calls(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
     return contacts.member_channel_contacts(t, cfg, cfg.call_channel)
 
 
-def member_credits(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
-    return attribution.member_id_credits(
-        member_texts(t, cfg), member_calls(t, cfg), attribution.qualifying_responses(t.member_survey_answers, cfg)
-    )
-
-
 def pair_flags(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
-    """Raw member flags per (person_id, state) with any text, call or credit."""
-    return funnel.pair_flags(
-        member_texts(t, cfg), member_calls(t, cfg), member_credits(t, cfg), [cfg.reached_result], [cfg.reached_result]
-    )
+    """Member flags and credits per (person_id, state) with any text or call."""
+    responses = attribution.qualifying_responses(t.member_survey_answers, cfg)
+    return attribution.member_pair_summary(contacts.member_contacts(t, cfg), responses, cfg)
 
 
 def snapshot_audience(t: OutreachTables, cfg: OutreachConfig, as_of: datetime) -> DataFrame:
@@ -67,7 +60,8 @@ def qualifying_member_responses(spark: SparkSession, data_dir: str, cfg: Outreac
 
 def member_id_attribution(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """Text and call credit for each member's supporter identification, placed in states."""
-    return member_credits(OutreachTables(spark, data_dir), cfg)
+    credited = pair_flags(OutreachTables(spark, data_dir), cfg).where(F.col("t_id") | F.col("c_id"))
+    return credited.select("person_id", "state", "t_id", "c_id")
 
 
 def daily_target_snapshot(
@@ -139,6 +133,29 @@ def unmapped_committee_reach(
     )
     return out
 
+
+def committee_member_reach(
+    spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per state committee: today's member targets in its state, and those it attempted and reached.
+
+    One row for every committee that stands for a state, with zeros if it did
+    nothing. A target contacted by several committees counts for each.
+    """
+    t = OutreachTables(spark, data_dir)
+    committees = spark.createDataFrame(sorted(cfg.committee_states.items()), "committee_id bigint, state string")
+    placed = snapshot_audience(t, cfg, as_of).select("person_id", "state").distinct()
+    reached = F.bool_or(F.coalesce(F.col("result") == F.lit(cfg.reached_result), F.lit(False)))
+    people = contacts.member_contacts(t, cfg).groupBy("committee_id", "state", "person_id").agg(reached.alias("reached"))
+    counts = people.join(placed, ["person_id", "state"], "left_semi").groupBy("committee_id").agg(
+        F.count(F.lit(1)).alias("attempted"), F.count_if("reached").alias("reached")
+    )
+    targets = placed.groupBy("state").agg(F.count(F.lit(1)).alias("targets"))
+    out = committees.join(targets, "state", "left").join(counts, "committee_id", "left")
+    out = out.select("committee_id", "state", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("targets", "attempted", "reached")])
+    return out.withColumn("reach_rate", F.when(F.col("attempted") > 0, F.col("reached") / F.col("attempted")))
+
+
 def snapshot_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct people of each daily export by subgroup."""
     targets = OutreachTables(spark, data_dir).member_daily_targets
@@ -201,10 +218,9 @@ def member_multi_state_people(spark: SparkSession, data_dir: str, cfg: OutreachC
 # Result SQL (DuckDB dialect, input tables registered as views under their
 # names) for the member jobs, in plain join-and-exists form.
 
-_COMMITTEE_STATE_SQL = """case committee_id
-  when 56351 then 'NV' when 62658 then 'FL' when 56350 then 'IA' when 56354 then 'PA'
-  when 60315 then 'VA' when 64624 then 'AZ' when 56352 then 'NH' when 57273 then 'NC'
-  when 62659 then 'MI' when 76878 then 'ME' when 62660 then 'WI' {extra} end"""
+_COMMITTEE_STATE_SQL = (
+    "case committee_id " + " ".join(f"when {c} then '{s}'" for c, s in STATE_COMMITTEES.items()) + " {extra} end"
+)
 
 COMMITTEE_STATES_SQL = f"""
 select contact_id, person_id, committee_id,
@@ -230,21 +246,28 @@ where question_id = 369282 and response_id in (1519015, 1519016)
   and cast(responded_at as date) >= date '2020-09-11'
 """
 
+# The two credit rules, each stated on its own.
 MEMBER_ID_ATTRIBUTION_SQL = f"""
 with texts as ({MEMBER_TEXT_CONTACTS_SQL}),
 calls as ({MEMBER_CALL_CONTACTS_SQL}),
-r as ({QUALIFYING_MEMBER_RESPONSES_SQL}),
-joined as (
-  select t.person_id, coalesce(c.state, t.state) as state,
-    case when t.contacted_at = r.responded_at then 'text'
-         when c.contacted_at = r.responded_at then 'call' end as method
-  from texts t
-  left join calls c on c.person_id = t.person_id
-  left join r on r.person_id = t.person_id
-  where t.contacted_at = r.responded_at or c.contacted_at = r.responded_at
+answers as ({QUALIFYING_MEMBER_RESPONSES_SQL}),
+answered_texts as (
+  select distinct person_id, state from texts
+  where (person_id, contacted_at) in (select (person_id, responded_at) from answers)
+),
+text_credits as (
+  select distinct person_id, state from calls where person_id in (select person_id from answered_texts)
+  union
+  select person_id, state from answered_texts a where not exists (select 1 from calls where calls.person_id = a.person_id)
+),
+call_credits as (
+  select distinct person_id, state from calls
+  where (person_id, contacted_at) in (select (person_id, responded_at) from answers)
+    and exists (select 1 from texts where texts.person_id = calls.person_id and texts.contacted_at <> calls.contacted_at)
 )
-select person_id, state, bool_or(method = 'text') as t_id, bool_or(method = 'call') as c_id
-from joined group by person_id, state
+select person_id, state, count(*) filter (where rule = 'text') > 0 as t_id, count(*) filter (where rule = 'call') > 0 as c_id
+from (select *, 'text' as rule from text_credits union all select *, 'call' from call_credits)
+group by person_id, state
 """
 
 DAILY_TARGET_SNAPSHOT_SQL = """
@@ -318,6 +341,22 @@ select 'All States', 'EA', sum(universe)::bigint, sum(attempted)::bigint, sum(ca
 from s having count(*) > 0
 """
 
+COMMITTEE_MEMBER_REACH_SQL = f"""
+with aud as ({MEMBER_SNAPSHOT_AUDIENCE_SQL}),
+committees as (select unnest([{", ".join(map(str, STATE_COMMITTEES))}]) as committee_id),
+placed as (select committee_id, {_COMMITTEE_STATE_SQL.format(extra="")} as state from committees),
+made as (
+  select distinct c.committee_id, c.person_id, coalesce(r.result = 'Canvassed', false) as reached
+  from member_contact_log c join contact_type_codes k using (contact_type_id) left join contact_result_codes r using (result_id)
+  where k.channel in ('SMS Text', 'Phone') and c.contacted_at >= timestamp '2020-09-11'
+)
+select p.committee_id, p.state, count(distinct a.person_id) as targets, count(distinct m.person_id) as attempted,
+  count(distinct m.person_id) filter (where m.reached) as reached,
+  count(distinct m.person_id) filter (where m.reached) / nullif(count(distinct m.person_id), 0) as reach_rate
+from placed p left join aud a using (state) left join made m on m.committee_id = p.committee_id and m.person_id = a.person_id
+group by p.committee_id, p.state
+"""
+
 SNAPSHOT_DAY_COUNTS_SQL = """
 select snapshot_date, subgroup, count(*) as rows, count(distinct person_id) as people
 from member_daily_targets group by snapshot_date, subgroup

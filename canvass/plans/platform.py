@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_CONFIG, OutreachConfig
@@ -12,10 +12,14 @@ from canvass.operators.joins import null_safe_join
 from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
 
-# Relative standard deviation of the distinct-count sketches. At this setting
-# HLL++ keeps 2^14 registers per sketch and counts below ~40,000 are taken by
-# linear counting, far inside a 2% tolerance; above that the standard error is 1%.
-SKETCH_RSD = 0.01
+# Log of the buckets in each distinct-count sketch: a standard error of about 0.3%, so that
+# among many campaigns none strays 2% from its true count, for some 64 KB per campaign.
+SKETCH_LOG_BUCKETS = 17
+
+
+def about_distinct(column) -> Column:
+    """Number of distinct values, estimated from a mergeable sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LOG_BUCKETS))
 
 
 def message_field_pivot(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -163,19 +167,19 @@ def pledge_rate_by_state(spark: SparkSession, data_dir: str, cfg: OutreachConfig
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Approximate distinct platform contacts and resolved voter records per campaign (HLL++ sketches)."""
+    """Approximate distinct platform contacts and resolved voter records per campaign (HyperLogLog sketches)."""
     t = OutreachTables(spark, data_dir)
     cm = _campaign_messages(t, cfg).select("message_id", "campaign")
     cids = messages.field_values(t.sms_message_fields, cfg.contact_field, "platform_contact_id")
     contacts = cm.join(cids, "message_id").groupBy("campaign").agg(
-        F.approx_count_distinct("platform_contact_id", SKETCH_RSD).alias("contacts")
+        about_distinct("platform_contact_id").alias("contacts")
     )
     vb = messages.field_values(t.sms_message_fields, cfg.voterbase_field, "external_id")
     voters = (
         cm.join(vb, "message_id")
         .join(messages.voter_crosswalk(t.target_voters), "external_id")
         .groupBy("campaign")
-        .agg(F.approx_count_distinct(F.struct("person_id", "state"), SKETCH_RSD).alias("voters"))
+        .agg(about_distinct(F.xxhash64("person_id", "state")).alias("voters"))
     )
     campaigns = cm.select("campaign").distinct()
     out = null_safe_join(null_safe_join(campaigns, contacts, ["campaign"], "left"), voters, ["campaign"], "left")

@@ -19,30 +19,31 @@ from pyspark.sql import functions as F
 from canvass.config import DEFAULT_CONFIG, OutreachConfig
 from canvass.functions.expressions import on_or_after
 from canvass.operators import attribution, messages
-from canvass.operators.lookup import bounded_broadcast, channel_type_ids
+from canvass.operators.lookup import channel_type_ids
 from canvass.sources import OutreachTables, stream_table
 from canvass.sources.storage import job_folder, path_exists, write_version
 from canvass.streaming.common import prefer_rocksdb_state
 
 PAIR = ["person_id", "state"]
 EVIDENCE_SCHEMA = "kind string, person_id bigint, state string, at timestamp_ntz, result string, batch bigint"
+EVENT_SCHEMA = "kind string, person_id bigint, state string, at timestamp_ntz, result string"
 CREDITS_SCHEMA = "person_id bigint, state string, t_id boolean, c_id boolean, batch bigint"
 
 
-def _contact_events(contacts: DataFrame, t: OutreachTables, cfg: OutreachConfig, keep: list[str] = ()) -> DataFrame:
-    res = bounded_broadcast(t.contact_result_codes.select("result_id", "result"))
-    texts = bounded_broadcast(channel_type_ids(t.contact_type_codes, cfg.text_channel).withColumn("kind", F.lit("text")))
-    calls = bounded_broadcast(channel_type_ids(t.contact_type_codes, cfg.call_channel).withColumn("kind", F.lit("call")))
+def contact_events(contacts: DataFrame, t: OutreachTables, cfg: OutreachConfig, keep: list[str] = ()) -> DataFrame:
+    res = t.contact_result_codes.select("result_id", "result")
+    texts = channel_type_ids(t.contact_type_codes, cfg.text_channel).withColumn("kind", F.lit("text"))
+    calls = channel_type_ids(t.contact_type_codes, cfg.call_channel).withColumn("kind", F.lit("call"))
     kinds = texts.unionByName(calls)
     return (
         contacts.where(on_or_after("contacted_at", cfg.cutoff))
-        .join(F.broadcast(kinds), "contact_type_id")
+        .join(kinds, "contact_type_id")
         .join(res, "result_id", "left")
         .select("kind", *PAIR, F.col("contacted_at").alias("at"), "result", *keep)
     )
 
 
-def _answer_events(answers: DataFrame, cfg: OutreachConfig, keep: list[str] = ()) -> DataFrame:
+def answer_events(answers: DataFrame, cfg: OutreachConfig, keep: list[str] = ()) -> DataFrame:
     since = answers.where(on_or_after("responded_at", cfg.cutoff))
     qualifying = attribution.qualifying_responses(since, cfg).select(
         F.lit("response").alias("kind"), *PAIR, F.col("responded_at").alias("at"), F.lit(None).cast("string").alias("result"),
@@ -85,8 +86,8 @@ def streaming_id_credits(
     )
     platform_rows = spark.read.parquet(platform_path)
 
-    contacts = _contact_events(stream_table(spark, data_dir, "contact_log", max_files_per_trigger), t, cfg)
-    answers = _answer_events(stream_table(spark, data_dir, "survey_answers", max_files_per_trigger), cfg)
+    contacts = contact_events(stream_table(spark, data_dir, "contact_log", max_files_per_trigger), t, cfg)
+    answers = answer_events(stream_table(spark, data_dir, "survey_answers", max_files_per_trigger), cfg)
     events = contacts.unionByName(answers)
     evidence_dir, credit_dir = f"{folder}/evidence", f"{folder}/credits"
 

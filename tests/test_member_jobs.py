@@ -17,6 +17,7 @@ CASES = [
     ("member_target_churn", member.MEMBER_TARGET_CHURN_SQL),
     ("member_multi_state_people", member.MEMBER_MULTI_STATE_PEOPLE_SQL),
     ("unmapped_committee_reach", member.UNMAPPED_COMMITTEE_REACH_SQL),
+    ("committee_member_reach", member.COMMITTEE_MEMBER_REACH_SQL),
 ]
 
 
