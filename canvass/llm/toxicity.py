@@ -33,6 +33,8 @@ TERMS = 4_000
 LEAST_EXAMPLES_OF_TERM = 5
 NEIGHBOURS = 15
 BLOCK = 64
+# Blocks looked into together before the bounds are compared again; doubled each time.
+BLOCKS_AT_FIRST = 4
 PREFIXES = range(3, 9)
 WORDS_KEPT = 200_000
 
@@ -93,22 +95,29 @@ class ExampleIndex:
             return np.zeros(0, np.int64), np.zeros(0)
         limit = weights @ self.highest[terms]
         places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-limit, kind="stable"):
-            if limit[block] <= 0 or (len(cosines) == k and limit[block] < cosines[-1] - 1e-6):
-                break
-            like = np.zeros(BLOCK)
-            at = block * len(self.idf) + terms
-            for start, end, weight in zip(self.bounds[at], self.bounds[at + 1], weights, strict=True):
-                if end > start:
-                    like[self.rows[start:end] - block * BLOCK] += weight * self.weights[start:end]
+        order = np.argsort(-limit, kind="stable")
+        order = order[limit[order] > 0]
+        done, step = 0, BLOCKS_AT_FIRST
+        while done < len(order) and (len(cosines) < k or limit[order[done]] >= cosines[-1] - 1e-6):
+            like = self._cosines(order[done : done + step], terms, weights)
+            done, step = done + step, 2 * step
             found = np.flatnonzero(like)
             if but is not None:
-                found = found[self.ids[found + block * BLOCK] != but]
-            places, cosines = np.concatenate([places, found + block * BLOCK]), np.concatenate([cosines, like[found]])
-            order = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[order], cosines[order]
+                found = found[self.ids[found] != but]
+            places, cosines = np.concatenate([places, found]), np.concatenate([cosines, like[found]])
+            best = np.lexsort((places, -cosines))[:k]
+            places, cosines = places[best], cosines[best]
         return places, cosines
 
+    def _cosines(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Cosine of a text with each example of some blocks; 0 for examples elsewhere."""
+        at = (blocks[:, None] * len(self.idf) + terms).ravel()
+        starts = self.bounds[at]
+        sizes = self.bounds[at + 1] - starts
+        ends = np.cumsum(sizes)
+        postings = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
+        return np.bincount(self.rows[postings], self.weights[postings] * np.repeat(np.tile(weights, len(blocks)), sizes), len(self.ids))
+
 
 @dataclass
 class ToxicityModel:
