@@ -8,15 +8,13 @@ from collections import Counter
 
 import duckdb
 
-from canvass.schemas import SCHEMAS
-
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in list(SCHEMAS):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    for file in sorted(os.listdir(data_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"create view {name} as select * from read_parquet('{os.path.join(data_dir, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
