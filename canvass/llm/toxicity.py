@@ -4,11 +4,12 @@ Texts are compared by the exact cosine of their TF-IDF vectors over the words
 and word beginnings that tell toxic examples from others. The examples' vectors
 lie in an inverted index cut into blocks, with the largest weight of each term
 in each block. The block maxima bound the similarity of all examples in a
-block, so blocks are visited from the highest bound down, until no bound
-reaches the k-th best example found (Mallia, Suel and Tonellotto, "Faster
-learned sparse retrieval with block-max pruning", SIGIR 2024). The nearest
-examples vote with their similarity, and isotonic regression over examples kept
-aside turns votes into chances. The neighbours are the evidence for a score.
+block, so the blocks with the highest bounds are read first, and of the others
+only those whose bound reaches the k-th best example found (Mallia, Suel and
+Tonellotto, "Faster learned sparse retrieval with block-max pruning", SIGIR
+2024). The nearest examples vote with their similarity, and isotonic regression
+over examples kept aside turns votes into chances. The neighbours are the
+evidence for a score.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ TERMS = 4_000
 LEAST_EXAMPLES_OF_TERM = 5
 NEIGHBOURS = 15
 BLOCK = 64
-# Blocks looked into together before the bounds are compared again; doubled each time.
-BLOCKS_AT_FIRST = 4
+# Blocks with the highest bounds, which set the bar for all others.
+BLOCKS_AT_FIRST = 8
 PREFIXES = range(3, 9)
 WORDS_KEPT = 200_000
 
@@ -74,6 +75,9 @@ class ExampleIndex:
         weights = np.concatenate([v[3] for v in vectors]) if vectors else np.zeros(0)
         order = np.lexsort((terms, rows // BLOCK))
         self.rows, self.weights = rows[order], weights[order]
+        by_term = np.argsort(terms, kind="stable")
+        self.term_rows, self.term_weights = rows[by_term], weights[by_term]
+        self.term_bounds = np.searchsorted(terms[by_term], np.arange(len(idf) + 1)).tolist()
         places = (rows // BLOCK * len(idf) + terms)[order]
         self.bounds = np.searchsorted(places, np.arange(self.blocks * len(idf) + 1)).astype(np.int32)
         self.highest = np.zeros((len(idf), self.blocks), np.float32)
@@ -94,20 +98,32 @@ class ExampleIndex:
         if not len(terms) or not self.blocks:
             return np.zeros(0, np.int64), np.zeros(0)
         limit = weights @ self.highest[terms]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
         order = np.argsort(-limit, kind="stable")
-        order = order[limit[order] > 0]
-        done, step = 0, BLOCKS_AT_FIRST
-        while done < len(order) and (len(cosines) < k or limit[order[done]] >= cosines[-1] - 1e-6):
-            like = self._cosines(order[done : done + step], terms, weights)
-            done, step = done + step, 2 * step
-            found = np.flatnonzero(like)
-            if but is not None:
-                found = found[self.ids[found] != but]
-            places, cosines = np.concatenate([places, found]), np.concatenate([cosines, like[found]])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        like = self._cosines(order[:BLOCKS_AT_FIRST], terms, weights)
+        places = self._best(like, k, but)
+        bar = like[places[-1]] - 1e-6 if len(places) == k else 0.0
+        rest = order[BLOCKS_AT_FIRST:]
+        rest = rest[(limit[rest] >= bar) & (limit[rest] > 0)]
+        if len(rest):
+            # Where few bounds are ruled out, whole lists are read faster than most of their blocks.
+            many = 4 * len(rest) > self.blocks
+            like = self._all_cosines(terms, weights) if many else like + self._cosines(rest, terms, weights)
+            places = self._best(like, k, but)
+        return places, like[places]
+
+    def _best(self, like: np.ndarray, k: int, but: int | None) -> np.ndarray:
+        if but is not None:
+            like = np.where(self.ids == but, 0.0, like)
+        bar = np.partition(like, len(like) - k)[len(like) - k] if len(like) > k else 0.0
+        found = np.flatnonzero((like >= bar) & (like > 0))
+        return found[np.lexsort((found, -like[found]))][:k]
+
+    def _all_cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Cosine of a text with every example."""
+        lists = [slice(self.term_bounds[t], self.term_bounds[t + 1]) for t in terms.tolist()]
+        rows = np.concatenate([self.term_rows[x] for x in lists])
+        products = np.concatenate([self.term_weights[x] * w for x, w in zip(lists, weights, strict=True)])
+        return np.bincount(rows, products, len(self.ids))
 
     def _cosines(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Cosine of a text with each example of some blocks; 0 for examples elsewhere."""
@@ -153,7 +169,8 @@ def telling_terms(texts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
             for text, y in zip(batch["text"], batch["y"], strict=True):
                 seen[y].update({t for w in set(LETTERS.findall(text.lower())) for t in word_terms(w)})
             terms = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
+            if terms:
+                yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
 
     counts = texts.select("text", "y").mapInPandas(count, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
