@@ -36,6 +36,8 @@ TELLING_WORDS = (
     "adult", "ads", "bets", "bet", "casino", "cheap", "dating", "farm", "gambling", "loans", "lottery",
     "pills", "poker", "porn", "sex", "spam", "track", "tracker", "viagra", "win", "xxx",
 )
+# Words of addresses that texts rarely hold.
+HOST_WORDS = ("blog", "com", "example", "free", "mail", "net", "news", "online", "org", "shop", "site", "web", "www")
 WORDS_IN_MODEL = 50_000
 LONGEST_WORD = 24
 NAMES_KEPT = 100_000
@@ -84,22 +86,25 @@ def split_name(name: str, cost: dict[str, float], unknown: float) -> list[str]:
 
 
 def word_costs(pages: DataFrame, extra: tuple[str, ...] = TELLING_WORDS, limit: int = WORDS_IN_MODEL) -> tuple[dict[str, float], float]:
-    """Costs of the most frequent words of all pages and addresses, and of the telling words; and of an unknown one."""
+    """Costs of the most frequent words of all pages, of usual host words and the telling words; and of an unknown one.
+
+    Addresses are not counted: their names without blanks would pass for words.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: Counter = Counter()
-            for column in ("url", "html"):
-                for text in batch[column]:
-                    found.update(LETTERS.findall((text or "").lower()))
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+            for text in batch["html"]:
+                found.update(LETTERS.findall((text or "").lower()))
+            if found:
+                yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
-    counts = pages.select("url", "html").mapInPandas(count, "word string, n long").where(F.length("word").between(2, LONGEST_WORD))
+    counts = pages.select("html").mapInPandas(count, "word string, n long").where(F.length("word").between(2, LONGEST_WORD))
     counts = stage(counts.groupBy("word").agg(F.sum("n").alias("n")), "page_words")
     total = counts.agg(F.sum("n")).first()[0] or 1
     top = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()}
     usual = float(np.median(list(top.values()))) if top else 1.0
-    for word in extra:
+    for word in (*HOST_WORDS, *extra):
         top[word] = max(top.get(word, 0), usual)
     return {w: log(total / n) if n < total else 0.0 for w, n in top.items()}, log(total)
 
