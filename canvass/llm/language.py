@@ -81,15 +81,15 @@ def separating_plane(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
     Both sides weigh the same, however many examples they have.
     """
-    x = np.hstack([x, np.ones((len(x), 1))])
-    weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    plane = ahead = np.zeros(x.shape[1])
+    y = y.astype(np.float32)
+    weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    plane = ahead = np.zeros(x.shape[1] + 1, np.float32)
     step = 1 / (4 + PENALTY)  # two times the largest squared length of a row
     for i in range(ROUNDS):
-        short = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (PENALTY * ahead - 2 * x.T @ (weight * y * short))
+        pull = weight * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        new = ahead - step * (PENALTY * ahead - 2 * np.append(pull @ x, pull.sum()))
         ahead, plane = new + i / (i + 3) * (new - plane), new
-    return plane
+    return plane.astype(float)
 
 
 @dataclass
@@ -125,11 +125,11 @@ class LanguageModel:
 @F.pandas_udf(BinaryType())
 def _profile(texts: pd.Series) -> pd.Series:
     found = [letter_profile(t) for t in texts]
-    return pd.Series([None if x is None else x.tobytes() for x in found], dtype=object)
+    return pd.Series([None if x is None else x.astype(np.float32).tobytes() for x in found], dtype=object)
 
 
 def _vectors(column: pd.Series) -> np.ndarray:
-    return np.stack([np.frombuffer(b) for b in column])
+    return np.stack([np.frombuffer(b, np.float32) for b in column])
 
 
 def fit_languages(docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE) -> LanguageModel | None:
@@ -142,7 +142,7 @@ def fit_languages(docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LAN
     examples = stage(chosen.select("lang", _profile("text").alias("x")).where(F.col("x").isNotNull()), "languages")
 
     def centre(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"lang": [key[0]], "x": [_vectors(rows["x"]).mean(0).tobytes()]})
+        return pd.DataFrame({"lang": [key[0]], "x": [_vectors(rows["x"]).mean(0, dtype=float).tobytes()]})
 
     centres = examples.groupBy("lang").applyInPandas(centre, "lang string, x binary").collect()
     if not centres:

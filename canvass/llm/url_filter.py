@@ -154,8 +154,8 @@ def judged_urls(pages: DataFrame, rules=RULES, telling: tuple[str, ...] = TELLIN
     kinds_of = split.select("words").distinct()
     scores = kinds_of.select("words", F.explode("words").alias("word")).join(counts.select("word", weight.alias("weight")), "word")
     scores = scores.groupBy("words").agg((1 / (1 + F.exp(-(F.sum("weight") + prior)))).alias("score"))
-    none = 0.0
-    judged = split.join(scores, "words", "left").withColumn("score", F.coalesce("score", F.lit(none)))
+    # Written first, so that the join has a shuffle of its own, in which a very common address is split.
+    judged = split.join(stage(scores, "url_words"), "words", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     judged = judged.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("score") > 0.5, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "fitting.rule", F.coalesce("fitting.verdict", own).alias("verdict"), "score", "words")
