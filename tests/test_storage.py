@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from canvass.sources import storage
 
 
@@ -15,8 +17,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, values, checkpoint=None):
-        self.conf, self.checkpoint = _Conf(values), checkpoint
+    def __init__(self, values, checkpoint=None, master="local[2]"):
+        self.conf, self.checkpoint, self.master = _Conf(values), checkpoint, master
 
     def getConf(self):
         return self.conf
@@ -46,6 +48,13 @@ def test_root_falls_back_to_the_warehouse_without_changing_settings():
     assert s.sparkContext.checkpoint == "file:/wh/_checkpoints"
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    s = _Session({}, {"spark.sql.warehouse.dir": "/wh"})
+    s.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.storage_root(s)
+
+
 def test_root_uses_a_context_checkpoint_folder():
     s = _Session({}, {"spark.sql.warehouse.dir": "/wh"}, checkpoint="/ck/app-1")
     assert storage.storage_root(s) == "/ck/app-1"
