@@ -34,7 +34,9 @@ def share_of(key: Column, seed: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, target: str, limit: int) -> DataFrame:
-    """``(doc_id, text, y)`` of about ``limit`` learnable documents for each label, 0 and 1.
+    """``(doc_id, text, y, stands_for)`` of about ``limit`` learnable documents for each label, 0 and 1.
+
+    ``stands_for`` says how many documents of its label each example stands for.
 
     Held-out documents, unlabelled ones and labels other than 0 and 1 are left
     out. The chosen ids are few by construction, so they are broadcast and no
@@ -46,6 +48,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, target: str, limit: int)
     sizes = {r["y"]: r["n"] for r in known.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
     share = F.when(F.col("y") == 1, limit / max(1, sizes.get(1, 0))).otherwise(limit / max(1, sizes.get(0, 0)))
     chosen = known.where(share_of(F.col("doc_id"), 7) < share).groupBy("doc_id").agg(F.max("y").alias("y"))
+    chosen = chosen.withColumn("stands_for", F.greatest(F.lit(1.0), 1 / share))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
 
 

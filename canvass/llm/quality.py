@@ -101,14 +101,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples_per_label: int = EX
     """Learn from labelled documents that are not held out; None if both labels do not occur."""
     texts = labelled_texts(docs, labels, "quality", examples_per_label)
     fit = share_of(F.col("doc_id"), 13) < 0.7
-    examples = stage(texts.select("y", fit.alias("fit"), _statistics("text").alias("x")), "quality")
+    examples = stage(texts.select("y", "stands_for", fit.alias("fit"), _statistics("text").alias("x")), "quality")
     moments = examples.select(
-        F.countDistinct("y"), *[f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in range(STATISTICS)]
+        *[F.max(F.when(F.col("y") == y, F.col("stands_for"))) for y in (0, 1)], *[f(F.col("x")[i]) for f in (F.avg, F.stddev_pop) for i in range(STATISTICS)]
     ).first()
-    if moments[0] < 2:
+    per_bad, per_good = moments[:2]
+    if per_bad is None or per_good is None:
         return None
     draw = np.random.default_rng(5)
-    mean, spread = np.array(moments[1:], dtype=float).reshape(2, STATISTICS)
+    mean, spread = np.array(moments[2:], dtype=float).reshape(2, STATISTICS)
     model = QualityModel(
         mean, np.maximum(spread, 1e-6), draw.normal(size=(STATISTICS, FEATURES)) / np.sqrt(STATISTICS), draw.uniform(0, 2 * np.pi, FEATURES), np.zeros(FEATURES + 1)
     )
@@ -128,7 +129,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples_per_label: int = EX
     model.weights = np.linalg.solve(square + RIDGE * np.trace(square) / FEATURES * np.eye(FEATURES + 1), product)
     aside = examples.where(~F.col("fit")).select("y", "x").toPandas()
     if len(aside):
-        model.knots = isotonic_knots(model.raw(np.stack(aside["x"])), aside["y"].to_numpy(float))
+        # The more common label is thinned more; weigh the odds back to how common both are.
+        x, share = isotonic_knots(model.raw(np.stack(aside["x"])), aside["y"].to_numpy(float))
+        model.knots = x, share * per_good / (share * per_good + (1 - share) * per_bad)
     return model
 
 

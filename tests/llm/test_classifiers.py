@@ -1,5 +1,6 @@
 """Accuracy on documents that the models never learned from, and odd texts."""
 
+import numpy as np
 import pytest
 
 from canvass.llm import language, quality, toxicity
@@ -37,3 +38,15 @@ def test_labels(spark, tables, target, scored):
     held = held[held["held_out"]]
     assert (held["predicted"] == held[target]).mean() > 0.96
     assert scored(docs.limit(5), labels.limit(0)).count() == 5 and scored(docs.limit(0), labels).count() == 0
+
+
+def test_quality_of_a_thinned_sample(spark):
+    """Scores stand for the share of good documents, however few examples are taken of the common label."""
+    # Made up for the test: two kinds of text, of which 80 and 95 in 100 are labelled good.
+    kinds = {"Plain words in a short line.": 0.8, "MANY 12 marks !! ?? 34 " * 9: 0.95}
+    rows = [(i, text, int(i // 2 % 100 >= 100 - round(100 * good))) for i in range(12_000) for text, good in [list(kinds.items())[i % 2]]]
+    made = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    texts = np.array([quality.document_statistics(text) for text in kinds])
+    for examples in (100_000, 400):
+        model = quality.fit_quality(made.select("doc_id", "text"), made.select("doc_id", "quality"), examples)
+        assert np.abs(model.score(texts) - list(kinds.values())).max() < 0.06
