@@ -1,22 +1,23 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over the words
-and word beginnings that tell toxic examples from others. The examples' vectors
-lie in an inverted index cut into blocks, with the largest weight of each term
-in each block. The block maxima bound the similarity of all examples in a
-block, so the blocks with the highest bounds are read first, and of the others
-only those whose bound reaches the k-th best example found (Mallia, Suel and
-Tonellotto, "Faster learned sparse retrieval with block-max pruning", SIGIR
-2024). The nearest examples vote with their similarity, and isotonic regression
-over examples kept aside turns votes into chances. The neighbours are the
-evidence for a score.
+Texts are compared by the exact cosine of their TF-IDF vectors over all words
+and word beginnings of the examples. Document frequencies are counted over all
+documents, and terms that tell toxic examples from others weigh more. Rare
+terms have an inverted list each. Frequent ones lie in a table cut into blocks
+of examples, with the largest weight of each term in each block. The block
+maxima bound the similarity of all examples in a block, so the blocks with the
+highest bounds are read first, and of the others only those whose bound reaches
+the k-th best example found (Mallia, Suel and Tonellotto, "Faster learned
+sparse retrieval with block-max pruning", SIGIR 2024). The nearest examples
+vote with their similarity, and isotonic regression over examples kept aside
+turns votes into chances. The neighbours are the evidence for a score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +31,11 @@ from canvass.sources.storage import stage
 TOXIC = 0.3
 # Labelled documents to learn from, for each label.
 EXAMPLES_PER_LABEL = 4_000
-TERMS = 4_000
+# Terms that clearly mark toxic examples, found in at least so many of them, weigh so many times as much.
 LEAST_EXAMPLES_OF_TERM = 5
+TELLING = 3.0
+# Terms in more than this share of the examples count as frequent.
+FREQUENT = 1 / 8
 NEIGHBOURS = 15
 BLOCK = 64
 # Blocks with the highest bounds, which set the bar for all others.
@@ -47,69 +51,109 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in PREFIXES if n <= len(word))]
 
 
-def text_terms(text: str | None) -> Counter:
-    """How often each term occurs in a whole text."""
-    found: Counter = Counter()
-    for word, n in Counter(LETTERS.findall((text or "").lower())).items():
-        for term in word_terms(word):
-            found[term] += n
-    return found
+class TermNumbers:
+    """Numbers of the known terms of texts; remembers the terms of words seen before."""
+
+    def __init__(self, term_no: dict[str, int]):
+        self.term_no = term_no
+        self.words: dict[str, np.ndarray] = {}
+
+    def of_word(self, word: str) -> np.ndarray:
+        found = self.words.get(word)
+        if found is None:
+            if len(self.words) >= WORDS_KEPT:
+                self.words.clear()
+            found = self.words[word] = np.array([self.term_no[t] for t in word_terms(word) if t in self.term_no], np.int32)
+        return found
+
+    def counts(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of some words in order, and how often each occurs."""
+        if not words:
+            return np.zeros(0, np.int32), np.zeros(0)
+        found = [self.of_word(w) for w in words]
+        terms, place = np.unique(np.concatenate(found), return_inverse=True)
+        return terms, np.bincount(place, np.repeat(list(words.values()), [len(f) for f in found]), len(terms))
+
+
+def text_words(text: str | None) -> Counter:
+    """How often each word occurs in a whole text."""
+    return Counter(LETTERS.findall((text or "").lower()))
 
 
 class ExampleIndex:
     """Labelled examples by term, for exact top-k search by cosine."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[str, float]]]):
+    def __init__(self, idf: dict[str, float], examples: Iterable[tuple[int, int, dict[str, float] | tuple[np.ndarray, np.ndarray]]]):
         """``examples`` has a document id, a label, and the term counts of each."""
-        self.idf = idf
         self.term_no = {t: i for i, t in enumerate(idf)}
         self.weight_of = np.array(list(idf.values()), float)
-        vectors = [(doc_id, y, *self.vector(counts)) for doc_id, y, counts in examples]
-        # Examples with the same strongest term lie side by side, which keeps block maxima tight.
-        vectors = sorted((v for v in vectors if len(v[2])), key=lambda v: (int(v[2][v[3].argmax()]), v[0]))
+        vectors = [(doc_id, y, terms, weights.astype(np.float32)) for doc_id, y, counts in examples for terms, weights in [self.vector(counts)] if len(terms)]
+        sizes = np.bincount(np.concatenate([v[2] for v in vectors]), minlength=len(idf)) if vectors else np.zeros(len(idf), int)
+        frequent = np.flatnonzero(sizes > FREQUENT * len(vectors))
+        self.column = np.full(len(idf), -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+
+        def strongest(v: tuple) -> tuple[int, int]:
+            often = self.column[v[2]] >= 0
+            return (int(v[2][often][v[3][often].argmax()]) if often.any() else -1, v[0])
+
+        # Examples with the same strongest frequent term lie side by side, which keeps block maxima tight.
+        vectors.sort(key=strongest)
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.toxic = np.array([v[1] for v in vectors], float)
         self.blocks = -(-len(vectors) // BLOCK)
-        terms = np.concatenate([v[2] for v in vectors]) if vectors else np.zeros(0, np.int64)
-        rows = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        weights = np.concatenate([v[3] for v in vectors]) if vectors else np.zeros(0)
-        order = np.lexsort((terms, rows // BLOCK))
-        self.rows, self.weights = rows[order], weights[order]
+        table = np.zeros((len(frequent), self.blocks * BLOCK), np.float32)
+        for row, v in enumerate(vectors):
+            columns = self.column[v[2]]
+            table[columns[columns >= 0], row] = v[3][columns >= 0]
+        self.table = table.reshape(len(frequent), self.blocks, BLOCK)
+        self.highest = self.table.max(axis=2)
+        terms = np.concatenate([v[2] for v in vectors]) if vectors else np.zeros(0, np.int32)
         by_term = np.argsort(terms, kind="stable")
-        self.term_rows, self.term_weights = rows[by_term], weights[by_term]
-        self.term_bounds = np.searchsorted(terms[by_term], np.arange(len(idf) + 1)).tolist()
-        places = (rows // BLOCK * len(idf) + terms)[order]
-        self.bounds = np.searchsorted(places, np.arange(self.blocks * len(idf) + 1)).astype(np.int32)
-        self.highest = np.zeros((len(idf), self.blocks), np.float32)
-        np.maximum.at(self.highest, (terms, rows // BLOCK), np.nextafter(weights.astype(np.float32), np.float32(2)))
-
-    def vector(self, counts: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights, of length 1 together; both empty without known terms."""
-        known = [(self.term_no[t], n) for t, n in counts.items() if t in self.term_no]
-        if not known:
-            return np.zeros(0, np.int64), np.zeros(0)
-        terms, n = np.array(sorted(known)).T
+        by_term = by_term[self.column[terms[by_term]] < 0]
+        self.rows = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[2]) for v in vectors])[by_term]
+        self.weights = (np.concatenate([v[3] for v in vectors]) if vectors else np.zeros(0, np.float32))[by_term]
+        self.starts = np.searchsorted(terms[by_term], np.arange(len(idf) + 1))
+
+    def vector(self, counts: dict[str, float] | tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and weights, of length 1 together; both empty without known terms.
+
+        ``counts`` is by term, or the numbers of known terms in order and their counts.
+        """
+        if isinstance(counts, dict):
+            known = sorted((self.term_no[t], n) for t, n in counts.items() if t in self.term_no)
+            counts = np.array([t for t, _ in known], np.int32), np.array([n for _, n in known], float)
+        terms, n = counts
+        if not len(terms):
+            return terms, np.zeros(0)
         weights = (1 + np.log(n)) * self.weight_of[terms]
         return terms, weights / np.linalg.norm(weights)
 
-    def nearest(self, counts: dict[str, float], k: int = NEIGHBOURS, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` examples most like a text, ties in index order; ``but`` is left out."""
+    def nearest(self, counts: dict[str, float] | tuple[np.ndarray, np.ndarray], k: int = NEIGHBOURS, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` examples most like a text; ``but`` is left out."""
         terms, weights = self.vector(counts)
         if not len(terms) or not self.blocks:
             return np.zeros(0, np.int64), np.zeros(0)
-        limit = weights @ self.highest[terms]
+        columns = self.column[terms]
+        often = columns >= 0
+        columns, heavy = columns[often], weights[often].astype(np.float32)
+        rare = self._rare_part(terms[~often], weights[~often]).reshape(self.blocks, BLOCK)
+        limit = rare.max(axis=1) + heavy @ self.highest[columns]
         order = np.argsort(-limit, kind="stable")
-        like = self._cosines(order[:BLOCKS_AT_FIRST], terms, weights)
-        places = self._best(like, k, but)
-        bar = like[places[-1]] - 1e-6 if len(places) == k else 0.0
+        like = np.zeros((self.blocks, BLOCK))
+
+        def read(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            part = self.table[columns[:, None], blocks].reshape(len(columns), len(blocks) * BLOCK)
+            like[blocks] = rare[blocks] + (heavy @ part).reshape(len(blocks), BLOCK)
+            cosines = like.ravel()[: len(self.ids)]
+            places = self._best(cosines, k, but)
+            return places, cosines[places]
+
+        places, cosines = read(order[:BLOCKS_AT_FIRST])
+        bar = cosines[-1] - 1e-5 if len(places) == k else 0.0
         rest = order[BLOCKS_AT_FIRST:]
         rest = rest[(limit[rest] >= bar) & (limit[rest] > 0)]
-        if len(rest):
-            # Where few bounds are ruled out, whole lists are read faster than most of their blocks.
-            many = 4 * len(rest) > self.blocks
-            like = self._all_cosines(terms, weights) if many else like + self._cosines(rest, terms, weights)
-            places = self._best(like, k, but)
-        return places, like[places]
+        return read(rest) if len(rest) else (places, cosines)
 
     def _best(self, like: np.ndarray, k: int, but: int | None) -> np.ndarray:
         if but is not None:
@@ -118,21 +162,13 @@ class ExampleIndex:
         found = np.flatnonzero((like >= bar) & (like > 0))
         return found[np.lexsort((found, -like[found]))][:k]
 
-    def _all_cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Cosine of a text with every example."""
-        lists = [slice(self.term_bounds[t], self.term_bounds[t + 1]) for t in terms.tolist()]
-        rows = np.concatenate([self.term_rows[x] for x in lists])
-        products = np.concatenate([self.term_weights[x] * w for x, w in zip(lists, weights, strict=True)])
-        return np.bincount(rows, products, len(self.ids))
-
-    def _cosines(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Cosine of a text with each example of some blocks; 0 for examples elsewhere."""
-        at = (blocks[:, None] * len(self.idf) + terms).ravel()
-        starts = self.bounds[at]
-        sizes = self.bounds[at + 1] - starts
+    def _rare_part(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What rare terms add to the cosine of a text with every example."""
+        starts = self.starts[terms]
+        sizes = self.starts[terms + 1] - starts
         ends = np.cumsum(sizes)
-        postings = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
-        return np.bincount(self.rows[postings], self.weights[postings] * np.repeat(np.tile(weights, len(blocks)), sizes), len(self.ids))
+        postings = np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.rows[postings], self.weights[postings] * np.repeat(weights, sizes), self.blocks * BLOCK)
 
 
 @dataclass
@@ -142,45 +178,42 @@ class ToxicityModel:
     knots: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     def votes(self, places: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic examples among the neighbours, weighted by squared cosine, next to one vote for the base rate."""
-        weight = cosines**2
-        return float((weight @ self.index.toxic[places] + self.base) / (weight.sum() + 1))
+        """Share of toxic examples among the neighbours, weighted by squared cosine, next to one vote for the base rate.
 
-    def known_terms(self, words: dict[str, list[str]], text: str | None) -> dict[str, int]:
-        """Counts of the index's terms in a text; ``words`` remembers the terms of words seen before."""
-        found: dict[str, int] = {}
-        for word, n in Counter(LETTERS.findall((text or "").lower())).items():
-            terms = words.get(word)
-            if terms is None:
-                if len(words) >= WORDS_KEPT:
-                    words.clear()
-                terms = words[word] = [t for t in word_terms(word) if t in self.index.term_no]
-            for term in terms:
-                found[term] = found.get(term, 0) + n
-        return found
+        The nearest neighbour has one vote, since cosines of whole texts are low throughout.
+        """
+        weight = (cosines / cosines.max()) ** 2 if len(cosines) else cosines
+        return float((weight @ self.index.toxic[places] + self.base) / (weight.sum() + 1))
 
 
-def telling_terms(texts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
-    """Inverse document frequency of the terms that most clearly mark toxic examples."""
+def document_frequencies(docs: DataFrame, term_no: dict[str, int]) -> tuple[np.ndarray, int]:
+    """In how many of all documents each term occurs, and how many documents there are."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, found = TermNumbers(term_no), np.zeros(len(term_no) + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                found[numbers.counts(dict.fromkeys(LETTERS.findall((text or "").lower()), 1))[0]] += 1
+            found[-1] += len(batch)
+        seen = np.flatnonzero(found)
+        yield pd.DataFrame({"term": seen, "n": found[seen]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, y in zip(batch["text"], batch["y"], strict=True):
-                seen[y].update({t for w in set(LETTERS.findall(text.lower())) for t in word_terms(w)})
-            terms = list(seen[0].keys() | seen[1].keys())
-            if terms:
-                yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
-
-    counts = texts.select("text", "y").mapInPandas(count, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    in_toxic, in_clean = F.col("toxic") / max(1, toxic), F.col("clean") / max(1, clean)
-    # Difference of the two shares in standard errors.
-    pooled = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    clear = (in_toxic - in_clean) / F.sqrt(pooled * (1.0000001 - pooled) * (1 / max(1, toxic) + 1 / max(1, clean)))
-    best = counts.where(F.col("toxic") >= LEAST_EXAMPLES_OF_TERM).withColumn("clear", clear).where("clear > 3")
-    best = best.orderBy(F.desc("clear"), "term").limit(TERMS).collect()
-    return {r["term"]: float(np.log((1 + toxic + clean) / (1 + r["toxic"] + r["clean"]))) + 1 for r in best}
+            yield pd.DataFrame({"term": [batch["term"].to_numpy().tobytes()], "n": [batch["n"].to_numpy().tobytes()]})
+
+    counts = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    total = np.zeros(len(term_no) + 1, np.int64)
+    for part in counts.mapInPandas(pack, "term binary, n binary").collect():
+        total[np.frombuffer(part["term"], np.int64)] = np.frombuffer(part["n"], np.int64)
+    return total[:-1], int(total[-1])
+
+
+def telling_terms(toxic: np.ndarray, clean: np.ndarray, toxic_all: int, clean_all: int) -> np.ndarray:
+    """Which terms clearly mark toxic examples, by the numbers of examples of either label that have them."""
+    pooled = (toxic + clean) / (toxic_all + clean_all)
+    error = np.sqrt(pooled * (1.0000001 - pooled) * (1 / toxic_all + 1 / clean_all))
+    return (toxic >= LEAST_EXAMPLES_OF_TERM) & (toxic / toxic_all - clean / clean_all > 3 * error)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> ToxicityModel | None:
@@ -191,16 +224,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
     if not toxic or not clean:
         return None
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
-    idf = telling_terms(texts.where("fit"), toxic, clean)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [{t: n for t, n in text_terms(x).items() if t in idf} for x in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "fit": batch["fit"], "terms": [list(f) for f in found], "n": [list(f.values()) for f in found]})
+            found = [text_words(x) for x in batch["text"]]
+            n = [np.array(list(f.values()), np.int32).tobytes() for f in found]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "fit": batch["fit"], "words": [" ".join(f) for f in found], "n": n})
 
-    counted = texts.mapInPandas(count, "doc_id long, y int, fit boolean, terms array<string>, n array<int>").collect()
-    rows = [(r["doc_id"], r["y"], dict(zip(r["terms"], r["n"], strict=True)), r["fit"]) for r in counted]
-    model = ToxicityModel(ExampleIndex(idf, [r[:3] for r in rows if r[3]]), float(known))
+    counted = texts.mapInPandas(count, "doc_id long, y int, fit boolean, words string, n binary").collect()
+    term_no: dict[str, int] = {}
+    for word in sorted({w for r in counted if r["fit"] for w in r["words"].split()}):
+        for term in word_terms(word):
+            term_no.setdefault(term, len(term_no))
+    numbers = TermNumbers(term_no)
+    rows = [(r["doc_id"], r["y"], numbers.counts(dict(zip(r["words"].split(), np.frombuffer(r["n"], np.int32), strict=True))), r["fit"]) for r in counted]
+    having = np.zeros((2, len(term_no)), np.int64)
+    for _, y, (terms, _), fit in rows:
+        if fit:
+            having[y, terms] += 1
+    frequency, documents = document_frequencies(docs, term_no)
+    idf = np.log((1 + documents) / (1 + frequency)) + 1
+    idf[telling_terms(having[1], having[0], toxic, clean)] *= TELLING
+    model = ToxicityModel(ExampleIndex(dict(zip(term_no, idf.tolist(), strict=True)), (r[:3] for r in rows if r[3])), float(known))
     aside = [r for r in rows if not r[3]]
     raw, y = np.array([model.votes(*model.index.nearest(r[2])) for r in aside]), np.array([r[1] for r in aside], float)
     if len(aside):
@@ -224,7 +269,7 @@ def scored_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("score double, neighbours array<struct<doc_id: long, cosine: double, toxic: int>>")
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        words: dict[str, list[str]] = {}
+        numbers = TermNumbers(model.index.term_no if model else {})
         for ids, texts in batches:
             votes, near = [], []
             for doc_id, text in zip(ids, texts, strict=True):
@@ -232,7 +277,7 @@ def scored_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     votes.append(0.0)
                     near.append([])
                     continue
-                places, cosines = model.index.nearest(model.known_terms(words, text), but=None if pd.isna(doc_id) else int(doc_id))
+                places, cosines = model.index.nearest(numbers.counts(text_words(text)), but=None if pd.isna(doc_id) else int(doc_id))
                 votes.append(float(np.interp(model.votes(places, cosines), *model.knots)))
                 near.append([
                     {"doc_id": int(model.index.ids[p]), "cosine": float(c), "toxic": int(model.index.toxic[p])} for p, c in zip(places, cosines, strict=True)

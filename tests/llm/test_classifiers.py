@@ -50,3 +50,18 @@ def test_quality_of_a_thinned_sample(spark):
     for examples in (100_000, 400):
         model = quality.fit_quality(made.select("doc_id", "text"), made.select("doc_id", "quality"), examples)
         assert np.abs(model.score(texts) - list(kinds.values())).max() < 0.06
+
+
+def test_rare_words_find_their_toxic_example(spark):
+    """A text is compared by all words of the examples, also by those that a single toxic example has."""
+    # Made up for the test: each toxic example has a word of its own.
+    letters = "abcdefghijklmnopqrst"
+    rows = [(i, f"{letters[i % 20] * 4}{letters[i // 20] * 4}" if i % 2 else "good plain words", i % 2) for i in range(400)]
+    learnt = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(learnt.select("doc_id", "text"), learnt.select("doc_id", "toxic"))
+    texts = {i: text for i, text, _ in rows}
+    toxic = [int(i) for i, y in zip(model.index.ids, model.index.toxic, strict=True) if y]
+    assert len(toxic) > 50
+    for i in toxic:
+        places, cosines = model.index.nearest({t: 1 for t in toxicity.word_terms(texts[i])})
+        assert model.index.ids[places[0]] == i and cosines[0] > 0.999
