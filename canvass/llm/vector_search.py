@@ -101,13 +101,24 @@ class MultiIndex:
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, allowed=None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its ``k`` best other vectors, ties to the smaller id: (query's place, their places, scores).
 
-    ``allowed`` has the cells of the vectors and, for each query, the visited cells.
+    ``allowed`` has the cells of the vectors and, for each query, the visited cells; only vectors there are scored.
     """
+    places = np.arange(len(vectors))
+    if allowed is not None:
+        cells, visited = allowed
+        places = np.argsort(cells, kind="stable")
+        vectors, ids = vectors[places], ids[places]
+        held, starts = np.unique(cells[places], return_index=True)
+        ends = [*starts[1:], len(vectors)]
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         block = slice(start, start + QUERIES_AT_ONCE)
-        near = queries[block] @ vectors.T
-        if allowed is not None:
-            near[~allowed[1][block][:, allowed[0]]] = -np.inf
+        if allowed is None:
+            near = queries[block] @ vectors.T
+        else:
+            near = np.full((len(queries[block]), len(vectors)), -np.inf)
+            for cell, first, end in zip(held, starts, ends, strict=True):
+                asking = np.flatnonzero(visited[block][:, cell])
+                near[asking, first:end] = queries[block][asking] @ vectors[first:end].T
         near[query_ids[block][:, None] == ids[None, :]] = -np.inf
         for i, row in enumerate(near):
             # Products of one matrix may differ in the last digits for equal vectors: take all
@@ -116,7 +127,7 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             found = np.flatnonzero((row >= bar - 1e-9 * (1 + abs(bar))) if np.isfinite(bar) else np.isfinite(row))
             scores = (vectors[found] * queries[start + i]).sum(axis=1)
             order = np.lexsort((ids[found], -scores))[:k]
-            yield start + i, found[order], scores[order]
+            yield start + i, places[found[order]], scores[order]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:

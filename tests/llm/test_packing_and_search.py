@@ -84,6 +84,24 @@ def test_block_search_is_exact():
         assert np.allclose(index.nearest(text, 10)[1], every[every > 1e-12][:10])
 
 
+def test_only_vectors_of_visited_cells_are_scored():
+    scored = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self) * other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    draw = np.random.default_rng(4)
+    vectors, cells, ids = draw.normal(size=(500, 6)), draw.integers(0, 8, 500), np.arange(500)
+    visited = draw.random((300, 8)) < 0.5
+    found = list(vector_search._best(vectors[:300].view(Counted), ids[:300], vectors, ids, 5, (cells, visited)))
+    assert sum(scored) == visited[:, cells].sum()
+    for i, places, _ in found:
+        near = np.where(visited[i, cells] & (ids != i), vectors @ vectors[i], -np.inf)
+        assert places.tolist() == [p for p in np.argsort(-near)[:5] if near[p] > -np.inf]
+
+
 def test_url_parts_and_rules(spark):
     urls = [
         (1, "http://A.Example.NET/en/x?q#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
