@@ -20,9 +20,12 @@ from canvass.sources.storage import stage
 
 
 def distributed_row_number(
-    df: DataFrame, keys: list[str], order: list[Column], name: str = "rn", partitions: int | None = None
+    df: DataFrame, keys: list[str], order: list[Column], name: str = "rn", partitions: int | None = None, dtype: str = "int"
 ) -> DataFrame:
-    """``df`` with ``name`` = 1..n within each ``keys`` group in ``order`` (ties broken arbitrarily)."""
+    """``df`` with ``name`` = 1..n within each ``keys`` group in ``order`` (ties broken arbitrarily).
+
+    ``dtype`` is the number's type; groups of over two thousand million rows need ``"long"``.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_order = [F.col(k).asc_nulls_first() for k in keys]
@@ -41,5 +44,5 @@ def distributed_row_number(
     before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     out = null_safe_join(local, spans.select("_task", *keys, "_first", "_offset"), ["_task", *keys])
-    number = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
+    number = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast(dtype)
     return out.withColumn(name, number).drop("_task", "_pos", "_first", "_offset")
