@@ -16,6 +16,7 @@ place, so readers never see a half-written table.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,6 +124,15 @@ def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def session_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder under the shared storage that goes when the session ends."""
+    path = f"{storage_root(spark)}/canvass/{name}/{uuid.uuid4().hex}"
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
+    return path
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared storage and read it back.
 
@@ -132,8 +142,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     after an executor loss. The folder goes when the session ends, or earlier
     with ``unstage``.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{storage_root(spark)}/canvass/staging/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
