@@ -60,7 +60,8 @@ def _runs(leaves: DataFrame) -> DataFrame:
     Takes leaves ``(tree, lo, digest)``, ``lo`` being the rank from 0. A tree of
     one leaf has that leaf as its top; its run then holds no children.
     """
-    sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
+    # Written first: Spark then knows how small it is and need not deal all leaves of a source to one task.
+    sizes = stage(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")), "merkle_sizes")
     nodes = leaves.join(sizes, "tree").withColumn("hi", F.col("lo") + 1)
     single = nodes.where("size = 1").select("tree", "lo", F.expr("cast(null as array<struct<lo: bigint, hi: bigint, digest: string>>)").alias("children"),
                                             F.expr(f"cast(array() as {_PATH})").alias("path"), F.col("digest").alias("top"))
