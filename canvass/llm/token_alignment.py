@@ -20,14 +20,17 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from canvass.llm.common import read_table
+from canvass.llm.tokens import Tokenizer
 from canvass.sources.storage import stage
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -39,21 +42,11 @@ BLOCK_TOKENS = 4_000_000
 BATCH_CHARS = 2_000_000
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The printable character that byte-level vocabularies write for each byte.
-
-    Printable Latin-1 bytes stand for themselves, the others follow from U+0100 on.
-    """
-    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 @dataclass
 class TokenizerPair:
     """A byte-level tokenizer (``a``) and a piece tokenizer (``b``), carried to the tasks as their files' content."""
 
-    byte_level: str
+    a: Tokenizer
     pieces: bytes
 
     @classmethod
@@ -62,34 +55,21 @@ class TokenizerPair:
         folder = folder or os.environ.get("TOKENIZER_DIR")
         if not folder:
             raise ValueError("give the folder of the vocabulary files, or set TOKENIZER_DIR")
-        with open(os.path.join(folder, BYTE_LEVEL_FILE), encoding="utf-8") as a, open(os.path.join(folder, PIECE_FILE), "rb") as b:
-            return cls(a.read(), b.read())
+        with open(os.path.join(folder, PIECE_FILE), "rb") as pieces:
+            return cls(Tokenizer.from_json(os.path.join(folder, BYTE_LEVEL_FILE)), pieces.read())
 
     def __getstate__(self) -> dict:
-        return {"byte_level": self.byte_level, "pieces": self.pieces}
+        return {"a": self.a, "pieces": self.pieces}
 
     @cached_property
-    def a(self):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(self.byte_level)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
-
-    @cached_property
-    def b(self):
-        from sentencepiece import SentencePieceProcessor
-
+    def b(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.pieces)
 
     @cached_property
     def a_bytes(self) -> list[bytes]:
-        alphabet = byte_level_alphabet()
-        vocabulary = self.a.get_vocab()
-        table = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            table[i] = bytes(alphabet[c] for c in token)
+        table = [b""] * (max(self.a.ranks.values()) + 1)
+        for token, i in self.a.ranks.items():
+            table[i] = token
         return table
 
     @cached_property
@@ -103,13 +83,11 @@ class TokenizerPair:
         """Each text's ids on both sides; none where either side does not give the text's bytes back."""
         given = [i for i, text in enumerate(texts) if text]
         out: list[tuple[list[int], list[int]]] = [([], [])] * len(texts)
-        spaced = [" " + texts[i] for i in given]
-        a_side = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        b_side = self.b.encode([texts[i] for i in given], num_threads=1)
-        for i, text, a, b in zip(given, spaced, a_side, b_side, strict=True):
-            ids, whole = a.ids, text.encode()
-            if b"".join(map(self.a_bytes.__getitem__, ids)) == whole == b"".join(map(self.b_bytes.__getitem__, b)):
-                out[i] = ids, b
+        for i, b in zip(given, self.b.encode([texts[i] for i in given], num_threads=1), strict=True):
+            spaced = " " + texts[i]
+            a = self.a.encode(spaced)
+            if b"".join(map(self.a_bytes.__getitem__, a)) == spaced.encode() == b"".join(map(self.b_bytes.__getitem__, b)):
+                out[i] = a, b
         return out
 
 
@@ -125,8 +103,8 @@ class Aligned:
 
     @classmethod
     def of(cls, encoded: list[tuple[list[int], list[int]]], a_len: np.ndarray, b_len: np.ndarray) -> Aligned:
-        a = np.fromiter((i for ids, _ in encoded for i in ids), np.int64)
-        b = np.fromiter((i for _, ids in encoded for i in ids), np.int64)
+        a = np.fromiter(chain.from_iterable(ids for ids, _ in encoded), np.int64)
+        b = np.fromiter(chain.from_iterable(ids for _, ids in encoded), np.int64)
         # Both sides of a document have equal bytes, so the documents' ends are shared ends as well.
         a_end, b_end = np.cumsum(a_len[a]), np.cumsum(b_len[b])
         a_cut, b_cut = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
