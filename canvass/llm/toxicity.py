@@ -1,28 +1,28 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over all words
-and word beginnings of the examples. Document frequencies are counted over all
-documents, and terms that tell toxic examples from others weigh more. Rare
-terms have an inverted list each. Frequent ones lie in a table cut into blocks
-of examples, with the largest weight of each term in each block. The block
-maxima bound the similarity of all examples in a block, so the blocks with the
-highest bounds are read first, and of the others only those whose bound reaches
-the k-th best example found (Mallia, Suel and Tonellotto, "Faster learned
-sparse retrieval with block-max pruning", SIGIR 2024). The nearest examples
-vote with their similarity, and isotonic regression over examples kept aside
-turns votes into chances. The neighbours are the evidence for a score.
+Texts are compared by the exact cosine of their TF-IDF vectors over all words of
+the examples. Document frequencies are counted over all documents, and words
+that tell toxic examples from others weigh more. Examples lie in an inverted
+index whose lists are cut into blocks, each with the largest weight in it. The
+block maxima bound how similar any example of a block can be, so the blocks with
+the highest bounds are read first, and of the others only those whose bound
+reaches the k-th best example found (Mallia, Suel and Tonellotto, "Faster
+learned sparse retrieval with block-max pruning", SIGIR 2024). The nearest
+examples vote with their similarity, and isotonic regression over examples kept
+aside turns votes into chances. The neighbours are the evidence for a score.
+
+Spark splits texts into words and hashes them; tasks only see the hashes. The
+index holds the bounded sample of examples, whatever the size of the table.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.common import held_out, isotonic_knots, labelled_texts, read_table, share_of
@@ -31,145 +31,122 @@ from canvass.sources.storage import stage
 TOXIC = 0.3
 # Labelled documents to learn from, for each label.
 EXAMPLES_PER_LABEL = 4_000
-# Terms that clearly mark toxic examples, found in at least so many of them, weigh so many times as much.
-LEAST_EXAMPLES_OF_TERM = 5
-TELLING = 3.0
-# Terms in more than this share of the examples count as frequent.
-FREQUENT = 1 / 8
+# Words that clearly mark toxic examples, found in at least so many of them, weigh so many times as much.
+LEAST_EXAMPLES_OF_WORD = 5
+TELLING = 5.0
 NEIGHBOURS = 15
 BLOCK = 64
 # Blocks with the highest bounds, which set the bar for all others.
 BLOCKS_AT_FIRST = 8
-PREFIXES = range(3, 9)
-WORDS_KEPT = 200_000
 
-LETTERS = re.compile(r"[^\W_]+")
 
+def text_words(text: Column) -> Column:
+    """The words of a whole text in turn, lower-cased, as hashes; none for NULL."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def word_terms(word: str) -> list[str]:
-    """A word, and its beginnings of three to eight letters, marked as such."""
-    return [word, *(word[:n] + "-" for n in PREFIXES if n <= len(word))]
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
 
-class TermNumbers:
-    """Numbers of the known terms of texts; remembers the terms of words seen before."""
 
-    def __init__(self, term_no: dict[str, int]):
-        self.term_no = term_no
-        self.words: dict[str, np.ndarray] = {}
-
-    def of_word(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= WORDS_KEPT:
-                self.words.clear()
-            found = self.words[word] = np.array([self.term_no[t] for t in word_terms(word) if t in self.term_no], np.int32)
-        return found
-
-    def counts(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The known terms of some words in order, and how often each occurs."""
-        if not words:
-            return np.zeros(0, np.int32), np.zeros(0)
-        found = [self.of_word(w) for w in words]
-        terms, place = np.unique(np.concatenate(found), return_inverse=True)
-        return terms, np.bincount(place, np.repeat(list(words.values()), [len(f) for f in found]), len(terms))
+@dataclass
+class Examples:
+    """Labelled texts as word counts: ``words`` and ``counts`` hold all texts' distinct words in turn, ``sizes`` how many each has."""
 
+    ids: np.ndarray
+    texts: np.ndarray
+    toxic: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
 
-def text_words(text: str | None) -> Counter:
-    """How often each word occurs in a whole text."""
-    return Counter(LETTERS.findall((text or "").lower()))
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Examples:
+        found = [np.unique(np.asarray(w, np.int64), return_counts=True) for w in rows["words"]]
+        words, counts = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*found) if found else ((), ())))
+        ids = pd.array(rows["doc_id"], "Int64").to_numpy(np.int64, na_value=-1)
+        return cls(ids, rows["text_id"].to_numpy(np.int64), rows["y"].to_numpy(float), words, counts, np.array([len(w) for w, _ in found], np.int64))
 
 
+@dataclass
 class ExampleIndex:
-    """Labelled examples by term, for exact top-k search by cosine."""
-
-    def __init__(self, idf: dict[str, float], examples: Iterable[tuple[int, int, dict[str, float] | tuple[np.ndarray, np.ndarray]]]):
-        """``examples`` has a document id, a label, and the term counts of each."""
-        self.term_no = {t: i for i, t in enumerate(idf)}
-        self.weight_of = np.array(list(idf.values()), float)
-        vectors = [(doc_id, y, terms, weights.astype(np.float32)) for doc_id, y, counts in examples for terms, weights in [self.vector(counts)] if len(terms)]
-        sizes = np.bincount(np.concatenate([v[2] for v in vectors]), minlength=len(idf)) if vectors else np.zeros(len(idf), int)
-        frequent = np.flatnonzero(sizes > FREQUENT * len(vectors))
-        self.column = np.full(len(idf), -1, np.int32)
-        self.column[frequent] = np.arange(len(frequent))
-
-        def strongest(v: tuple) -> tuple[int, int]:
-            often = self.column[v[2]] >= 0
-            return (int(v[2][often][v[3][often].argmax()]) if often.any() else -1, v[0])
-
-        # Examples with the same strongest frequent term lie side by side, which keeps block maxima tight.
-        vectors.sort(key=strongest)
-        self.ids = np.array([v[0] for v in vectors], np.int64)
-        self.toxic = np.array([v[1] for v in vectors], float)
-        self.blocks = -(-len(vectors) // BLOCK)
-        table = np.zeros((len(frequent), self.blocks * BLOCK), np.float32)
-        for row, v in enumerate(vectors):
-            columns = self.column[v[2]]
-            table[columns[columns >= 0], row] = v[3][columns >= 0]
-        self.table = table.reshape(len(frequent), self.blocks, BLOCK)
-        self.highest = self.table.max(axis=2)
-        terms = np.concatenate([v[2] for v in vectors]) if vectors else np.zeros(0, np.int32)
-        by_term = np.argsort(terms, kind="stable")
-        by_term = by_term[self.column[terms[by_term]] < 0]
-        self.rows = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[2]) for v in vectors])[by_term]
-        self.weights = (np.concatenate([v[3] for v in vectors]) if vectors else np.zeros(0, np.float32))[by_term]
-        self.starts = np.searchsorted(terms[by_term], np.arange(len(idf) + 1))
-
-    def vector(self, counts: dict[str, float] | tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights, of length 1 together; both empty without known terms.
-
-        ``counts`` is by term, or the numbers of known terms in order and their counts.
-        """
-        if isinstance(counts, dict):
-            known = sorted((self.term_no[t], n) for t, n in counts.items() if t in self.term_no)
-            counts = np.array([t for t, _ in known], np.int32), np.array([n for _, n in known], float)
-        terms, n = counts
-        if not len(terms):
-            return terms, np.zeros(0)
-        weights = (1 + np.log(n)) * self.weight_of[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def nearest(self, counts: dict[str, float] | tuple[np.ndarray, np.ndarray], k: int = NEIGHBOURS, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` examples most like a text; ``but`` is left out."""
-        terms, weights = self.vector(counts)
-        if not len(terms) or not self.blocks:
-            return np.zeros(0, np.int64), np.zeros(0)
-        columns = self.column[terms]
-        often = columns >= 0
-        columns, heavy = columns[often], weights[often].astype(np.float32)
-        rare = self._rare_part(terms[~often], weights[~often]).reshape(self.blocks, BLOCK)
-        limit = rare.max(axis=1) + heavy @ self.highest[columns]
+    """Labelled examples by word, for exact top-k search by cosine."""
+
+    words: np.ndarray
+    weight_of: np.ndarray
+    examples: Examples
+    ids: np.ndarray = field(init=False)
+
+    def __post_init__(self):
+        e = self.examples
+        rows = np.repeat(np.arange(len(e.ids)), e.sizes)
+        terms = np.searchsorted(self.words, e.words)
+        weights = (1 + np.log(e.counts)) * self.weight_of[terms]
+        # Examples with the same heaviest word lie side by side, which keeps block maxima tight.
+        order = np.lexsort((terms, weights, rows))
+        last = np.cumsum(e.sizes)[e.sizes > 0] - 1
+        heaviest = np.full(len(e.ids), -1)
+        heaviest[e.sizes > 0] = terms[order][last]
+        place = np.empty(len(e.ids), np.int64)
+        by_word = np.lexsort((e.ids, heaviest))
+        place[by_word] = np.arange(len(e.ids))
+        self.ids, self.texts, self.toxic = e.ids[by_word], e.texts[by_word], e.toxic[by_word]
+        weights = weights / np.sqrt(np.bincount(rows, weights**2, len(e.ids)))[rows]
+        # Lists by word, each in the order of the examples, and cut where a new block begins.
+        rows = place[rows]
+        order = np.lexsort((rows, terms))
+        self.rows, self.weights = rows[order], weights[order]
+        cells = terms[order] * (len(e.ids) // BLOCK + 1) + self.rows // BLOCK
+        self.cell_start = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.cell_size = np.diff(np.append(self.cell_start, len(cells)))
+        self.cell_block = self.rows[self.cell_start] // BLOCK
+        self.cell_most = np.maximum.reduceat(self.weights, self.cell_start) if len(cells) else np.zeros(0)
+        self.cells_of = np.searchsorted(terms[order][self.cell_start], np.arange(len(self.words) + 1))
+        self.blocks = -(-len(e.ids) // BLOCK)
+        self.examples = None
+
+    def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and weights, of length 1 together, of the known words of a text given word by word."""
+        words, counts = np.unique(np.asarray(words, np.int64), return_counts=True)
+        at = np.searchsorted(self.words, words)
+        known = at < len(self.words)
+        known[known] = self.words[at[known]] == words[known]
+        weights = (1 + np.log(counts[known])) * self.weight_of[at[known]]
+        return at[known], weights / np.linalg.norm(weights) if len(weights) else weights
+
+    def nearest(self, words: np.ndarray, k: int = NEIGHBOURS, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` examples most like a text; examples of the text ``but`` are left out."""
+        terms, weights = self.vector(words)
+        sizes = self.cells_of[terms + 1] - self.cells_of[terms]
+        cells, heavy = _ranges(self.cells_of[terms], sizes), np.repeat(weights, sizes)
+        blocks = self.cell_block[cells]
+        limit = np.bincount(blocks, heavy * self.cell_most[cells], self.blocks)
         order = np.argsort(-limit, kind="stable")
-        like = np.zeros((self.blocks, BLOCK))
-
-        def read(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            part = self.table[columns[:, None], blocks].reshape(len(columns), len(blocks) * BLOCK)
-            like[blocks] = rare[blocks] + (heavy @ part).reshape(len(blocks), BLOCK)
-            cosines = like.ravel()[: len(self.ids)]
-            places = self._best(cosines, k, but)
-            return places, cosines[places]
+        like = np.zeros(len(self.ids))
+
+        def read(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            wanted = np.zeros(self.blocks, bool)
+            wanted[chosen] = True
+            inside = wanted[blocks]
+            n = self.cell_size[cells[inside]]
+            postings = _ranges(self.cell_start[cells[inside]], n)
+            like[:] += np.bincount(self.rows[postings], self.weights[postings] * np.repeat(heavy[inside], n), len(like))
+            if but is not None:
+                like[self.texts == but] = 0.0
+            bar = np.partition(like, len(like) - k)[len(like) - k] if len(like) > k else 0.0
+            found = np.flatnonzero((like >= bar) & (like > 0))
+            found = found[np.lexsort((found, -like[found]))][:k]
+            return found, like[found]
 
         places, cosines = read(order[:BLOCKS_AT_FIRST])
-        bar = cosines[-1] - 1e-5 if len(places) == k else 0.0
+        bar = cosines[-1] - 1e-9 if len(places) == k else 0.0
         rest = order[BLOCKS_AT_FIRST:]
         rest = rest[(limit[rest] >= bar) & (limit[rest] > 0)]
         return read(rest) if len(rest) else (places, cosines)
 
-    def _best(self, like: np.ndarray, k: int, but: int | None) -> np.ndarray:
-        if but is not None:
-            like = np.where(self.ids == but, 0.0, like)
-        bar = np.partition(like, len(like) - k)[len(like) - k] if len(like) > k else 0.0
-        found = np.flatnonzero((like >= bar) & (like > 0))
-        return found[np.lexsort((found, -like[found]))][:k]
-
-    def _rare_part(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What rare terms add to the cosine of a text with every example."""
-        starts = self.starts[terms]
-        sizes = self.starts[terms + 1] - starts
-        ends = np.cumsum(sizes)
-        postings = np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.rows[postings], self.weights[postings] * np.repeat(weights, sizes), self.blocks * BLOCK)
-
 
 @dataclass
 class ToxicityModel:
@@ -186,73 +163,58 @@ class ToxicityModel:
         return float((weight @ self.index.toxic[places] + self.base) / (weight.sum() + 1))
 
 
-def document_frequencies(docs: DataFrame, term_no: dict[str, int]) -> tuple[np.ndarray, int]:
-    """In how many of all documents each term occurs, and how many documents there are."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, found = TermNumbers(term_no), np.zeros(len(term_no) + 1, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found[numbers.counts(dict.fromkeys(LETTERS.findall((text or "").lower()), 1))[0]] += 1
-            found[-1] += len(batch)
-        seen = np.flatnonzero(found)
-        yield pd.DataFrame({"term": seen, "n": found[seen]})
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"term": [batch["term"].to_numpy().tobytes()], "n": [batch["n"].to_numpy().tobytes()]})
+def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all documents each of ``words`` occurs, and how many documents there are."""
+    spark = docs.sparkSession
+    known = stage(spark.createDataFrame(pd.DataFrame({"word": words}), "word long"), "toxicity")
+    found = docs.select(F.explode(F.array_distinct(text_words(F.col("text")))).alias("word"))
+    counts = found.join(known, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    total = np.zeros(len(words), np.int64)
+    total[np.searchsorted(words, counts["word"].to_numpy(np.int64))] = counts["n"]
+    return total, docs.count()
 
-    counts = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    total = np.zeros(len(term_no) + 1, np.int64)
-    for part in counts.mapInPandas(pack, "term binary, n binary").collect():
-        total[np.frombuffer(part["term"], np.int64)] = np.frombuffer(part["n"], np.int64)
-    return total[:-1], int(total[-1])
 
-
-def telling_terms(toxic: np.ndarray, clean: np.ndarray, toxic_all: int, clean_all: int) -> np.ndarray:
-    """Which terms clearly mark toxic examples, by the numbers of examples of either label that have them."""
+def telling_words(toxic: np.ndarray, clean: np.ndarray, toxic_all: int, clean_all: int) -> np.ndarray:
+    """Which words clearly mark toxic examples, by the numbers of examples of either label that have them."""
     pooled = (toxic + clean) / (toxic_all + clean_all)
     error = np.sqrt(pooled * (1.0000001 - pooled) * (1 / toxic_all + 1 / clean_all))
-    return (toxic >= LEAST_EXAMPLES_OF_TERM) & (toxic / toxic_all - clean / clean_all > 3 * error)
+    return (toxic >= LEAST_EXAMPLES_OF_WORD) & (toxic / toxic_all - clean / clean_all > 3 * error)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> ToxicityModel | None:
-    """Learn from labelled documents that are not held out; None if both labels do not occur."""
-    texts = stage(labelled_texts(docs, labels, "toxic", examples_per_label).select("doc_id", "text", "y", (share_of(F.col("doc_id"), 29) < 0.75).alias("fit")), "toxicity")
-    size = {(r["y"], r["fit"]): r["n"] for r in texts.groupBy("y", "fit").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, clean = size.get((1, True), 0), size.get((0, True), 0)
-    if not toxic or not clean:
+    """Learn from labelled documents that are not held out; None if both labels do not occur.
+
+    A quarter of the examples is kept aside to calibrate votes. If either part
+    lacks a label, all examples vote and the votes themselves are the scores.
+    """
+    texts = labelled_texts(docs, labels, "toxic", examples_per_label)
+    rows = texts.select(
+        "doc_id", F.xxhash64("text").alias("text_id"), "y", "stands_for", text_words(F.col("text")).alias("words"), (share_of(F.col("doc_id"), 29) < 0.75).alias("fit")
+    )
+    rows = stage(rows, "toxicity").toPandas().sort_values("doc_id")
+    if rows["y"].nunique() < 2:
         return None
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [text_words(x) for x in batch["text"]]
-            n = [np.array(list(f.values()), np.int32).tobytes() for f in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"], "fit": batch["fit"], "words": [" ".join(f) for f in found], "n": n})
-
-    counted = texts.mapInPandas(count, "doc_id long, y int, fit boolean, words string, n binary").collect()
-    term_no: dict[str, int] = {}
-    for word in sorted({w for r in counted if r["fit"] for w in r["words"].split()}):
-        for term in word_terms(word):
-            term_no.setdefault(term, len(term_no))
-    numbers = TermNumbers(term_no)
-    rows = [(r["doc_id"], r["y"], numbers.counts(dict(zip(r["words"].split(), np.frombuffer(r["n"], np.int32), strict=True))), r["fit"]) for r in counted]
-    having = np.zeros((2, len(term_no)), np.int64)
-    for _, y, (terms, _), fit in rows:
-        if fit:
-            having[y, terms] += 1
-    frequency, documents = document_frequencies(docs, term_no)
+    fit = rows["fit"].to_numpy(bool)
+    calibrated = rows[fit]["y"].nunique() == rows[~fit]["y"].nunique() == 2
+    examples = Examples.of(rows[fit] if calibrated else rows)
+    words, terms = np.unique(examples.words, return_inverse=True)
+    of_toxic = np.repeat(examples.toxic, examples.sizes)
+    toxic = np.bincount(terms, of_toxic, len(words))
+    frequency, documents = document_frequencies(docs, words)
     idf = np.log((1 + documents) / (1 + frequency)) + 1
-    idf[telling_terms(having[1], having[0], toxic, clean)] *= TELLING
-    model = ToxicityModel(ExampleIndex(dict(zip(term_no, idf.tolist(), strict=True)), (r[:3] for r in rows if r[3])), float(known))
-    aside = [r for r in rows if not r[3]]
-    raw, y = np.array([model.votes(*model.index.nearest(r[2])) for r in aside]), np.array([r[1] for r in aside], float)
-    if len(aside):
-        # The examples hold as many of either label as there are; weigh them back to how common they are.
-        x, share = isotonic_knots(raw, y)
-        odds = share / (1 - share) * (known / max(1e-9, 1 - known)) / (max(y.mean(), 1e-9) / max(1e-9, 1 - y.mean()))
-        model.knots = x, odds / (1 + odds)
+    idf[telling_words(toxic, np.bincount(terms, minlength=len(words)) - toxic, examples.toxic.sum(), (1 - examples.toxic).sum())] *= TELLING
+
+    # The more common label is thinned more; weigh chances back to how common both are.
+    stands_for = rows.groupby("y")["stands_for"].max()
+    share = rows["y"].mean()
+    base = share * stands_for[1] / (share * stands_for[1] + (1 - share) * stands_for[0])
+    model = ToxicityModel(ExampleIndex(words, idf, examples), float(base))
+    x = share = np.linspace(0, 1, 101)
+    if calibrated:
+        aside = rows[~fit]
+        votes = [model.votes(*model.index.nearest(w, but=t)) for w, t in zip(aside["words"], aside["text_id"], strict=True)]
+        x, share = isotonic_knots(np.array(votes), aside["y"].to_numpy(float))
+    model.knots = x, share * stands_for[1] / (share * stands_for[1] + (1 - share) * stands_for[0])
     return model
 
 
@@ -261,30 +223,33 @@ def scored_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``score`` estimates the chance that the text would be labelled toxic,
     ``predicted`` is 1 from 0.3 on, and ``neighbours`` has the nearest labelled
-    examples with their cosine and label. Only the text is looked at; an
-    example never counts as a neighbour of itself. NULL and empty texts have no
-    neighbours. Without examples of both labels each score is 0.
+    examples with their cosine and label. Scores depend on the text alone:
+    equal texts have equal scores, and examples with the same text are no
+    neighbours. NULL and empty texts have no neighbours. Without examples of
+    both labels each score is 0.
     """
+    held = held_out(F.col("doc_id")).alias("held_out")
+    near = "array<struct<doc_id: long, cosine: double, toxic: int>>"
     model = fit_toxicity(docs, labels)
+    if model is None:
+        nothing = F.array().cast(near)
+        return docs.select("doc_id", held, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), nothing.alias("neighbours"))
 
-    @F.pandas_udf("score double, neighbours array<struct<doc_id: long, cosine: double, toxic: int>>")
+    @F.pandas_udf(f"score double, neighbours {near}")
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        numbers = TermNumbers(model.index.term_no if model else {})
-        for ids, texts in batches:
-            votes, near = [], []
-            for doc_id, text in zip(ids, texts, strict=True):
-                if model is None:
-                    votes.append(0.0)
-                    near.append([])
-                    continue
-                places, cosines = model.index.nearest(numbers.counts(text_words(text)), but=None if pd.isna(doc_id) else int(doc_id))
-                votes.append(float(np.interp(model.votes(places, cosines), *model.knots)))
-                near.append([
-                    {"doc_id": int(model.index.ids[p]), "cosine": float(c), "toxic": int(model.index.toxic[p])} for p, c in zip(places, cosines, strict=True)
+        index = model.index
+        for texts, words in batches:
+            votes, neighbours = [], []
+            for text, found in zip(texts, words, strict=True):
+                places, cosines = index.nearest(found, but=text)
+                votes.append(model.votes(places, cosines))
+                neighbours.append([
+                    {"doc_id": i, "cosine": c, "toxic": int(y)} for i, c, y in zip(index.ids[places].tolist(), cosines.tolist(), index.toxic[places].tolist(), strict=True)
                 ])
-            yield pd.DataFrame({"score": votes, "neighbours": near})
+            yield pd.DataFrame({"score": np.interp(votes, *model.knots), "neighbours": neighbours})
 
-    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("doc_id", "text").alias("found"))
+    text = F.coalesce("text", F.lit(""))
+    found = docs.select("doc_id", held, score(F.xxhash64(text), text_words(F.col("text"))).alias("found"))
     predicted = (F.col("found.score") >= TOXIC).cast("int").alias("predicted")
     return found.select("doc_id", "held_out", "found.score", predicted, "found.neighbours")
 
