@@ -124,9 +124,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples_per_label: int = EX
         yield pd.DataFrame({"square": [square.tobytes()], "product": [product.tobytes()]})
 
     parts = examples.where("fit").select("y", "x").coalesce(TRAINING_TASKS).mapInPandas(sums, "square binary, product binary").collect()
-    square = sum(np.frombuffer(p["square"]).reshape(FEATURES + 1, -1) for p in parts)
-    product = sum(np.frombuffer(p["product"]) for p in parts)
-    model.weights = np.linalg.solve(square + RIDGE * np.trace(square) / FEATURES * np.eye(FEATURES + 1), product)
+    square = sum((np.frombuffer(p["square"]).reshape(FEATURES + 1, -1) for p in parts), np.zeros((FEATURES + 1, FEATURES + 1)))
+    product = sum((np.frombuffer(p["product"]) for p in parts), np.zeros(FEATURES + 1))
+    # Where chance put all of a few examples aside, the weights are 0 and the calibration is the share of good ones.
+    ridge = RIDGE * np.trace(square) / FEATURES or 1.0
+    model.weights = np.linalg.solve(square + ridge * np.eye(FEATURES + 1), product)
     aside = examples.where(~F.col("fit")).select("y", "x").toPandas()
     if len(aside):
         # The more common label is thinned more; weigh the odds back to how common both are.

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from canvass.llm import language, quality, toxicity
 from canvass.llm.common import read_table
@@ -59,9 +60,31 @@ def test_rare_words_find_their_toxic_example(spark):
     rows = [(i, f"{letters[i % 20] * 4}{letters[i // 20] * 4}" if i % 2 else "good plain words", i % 2) for i in range(400)]
     learnt = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(learnt.select("doc_id", "text"), learnt.select("doc_id", "toxic"))
-    texts = {i: text for i, text, _ in rows}
+    words = {r["doc_id"]: r["words"] for r in learnt.select("doc_id", toxicity.text_words(F.col("text")).alias("words")).collect()}
     toxic = [int(i) for i, y in zip(model.index.ids, model.index.toxic, strict=True) if y]
     assert len(toxic) > 50
     for i in toxic:
-        places, cosines = model.index.nearest({t: 1 for t in toxicity.word_terms(texts[i])})
+        places, cosines = model.index.nearest(words[i])
         assert model.index.ids[places[0]] == i and cosines[0] > 0.999
+
+
+def test_equal_texts_have_equal_toxicity(spark):
+    # Made up for the test: the same few texts under many ids, labelled both ways.
+    texts = ["you stupid clown", "a calm walk by the sea", "bread and butter", ""]
+    rows = [(i, texts[i % 4], int(i % 4 == 0)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.scored_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).toPandas()
+    assert got.groupby(got["doc_id"] % 4)["score"].nunique().tolist() == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("n", [2, 3, 10])
+def test_few_labels(spark, n):
+    """However few labels there are and wherever chance puts them, scores stay near what the labels say."""
+    # Made up for the test: one bad or toxic text among clean ones.
+    for first in range(0, 60, 10):
+        rows = [(first + i, "vile scum and trash" if i == 0 else f"plain line {i} of a calm text", int(i == 0), int(i > 0)) for i in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+        toxic = toxicity.scored_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).toPandas()
+        assert toxic["score"].between(0, 0.7).all()
+        good = quality.scored_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality")).toPandas()
+        assert good["score"].between(0, 1).all()

@@ -1,6 +1,7 @@
 """Packing as an exact round trip, and searches against brute force, on rows made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,18 @@ def test_token_rows_give_the_texts_back(docs, spark):
     assert token_matrices.token_rows(docs.limit(0), tokenizer).count() == 0
 
 
+def test_long_blanks(spark):
+    """Runs of blanks that the split pattern has no stack for are encoded like shorter ones."""
+    tokenizer = Tokenizer.load()
+    text = "a" + " " * 3_000_000 + "b \n" + "\n" * 1_000_000
+    ids = tokenizer.encode(text)
+    assert tokenizer.encoder.decode(ids) == text
+    assert tokenizer.encode("a" + " " * 12_000 + "b") == tokenizer.encoder.encode_ordinary("a" + " " * 12_000 + "b")
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    assert sum(r["tokens"] for r in token_matrices.token_rows(docs, tokenizer).select("tokens").collect()) == len(ids) + 3
+    assert sum(r["tokens"] for r in sequence_bins.packed_documents(docs, tokenizer).collect()) == len(ids) + 3
+
+
 def test_best_fit_takes_the_fullest_row():
     assert sorted(map(sorted, token_matrices.best_fit_decreasing([6, 5, 4, 3, 2], 10))) == [[0, 2], [1, 3, 4]]
 
@@ -71,17 +84,21 @@ def test_vector_search_recall_and_odd_vectors(spark):
 
 def test_block_search_is_exact():
     draw = np.random.default_rng(2)
-    terms = [f"t{i}" for i in range(60)]
-    texts = [{terms[j]: int(draw.integers(1, 5)) for j in draw.integers(0, 60, draw.integers(0, 9))} for _ in range(700)]
-    index = toxicity.ExampleIndex({t: 1 + i / 20 for i, t in enumerate(terms)}, [(i, i % 2, t) for i, t in enumerate(texts)])
-    dense = np.zeros((len(index.ids), 60))
+    texts = [draw.integers(0, 60, draw.integers(0, 30)) ** 2 for _ in range(700)]
+    rows = pd.DataFrame({"doc_id": range(700), "text_id": range(700), "y": [i % 2 for i in range(700)], "words": texts})
+    words = np.unique(np.concatenate(texts))
+    index = toxicity.ExampleIndex(words, 1 + words / 900, toxicity.Examples.of(rows))
+    dense = np.zeros((700, len(words)))
     for row, doc_id in enumerate(index.ids):
         at, weights = index.vector(texts[doc_id])
         dense[row, at] = weights
-    for text in texts[:200]:
-        at, weights = index.vector(text)
-        every = np.sort(dense[:, at] @ weights)[::-1] if len(at) else np.zeros(0)
-        assert np.allclose(index.nearest(text, 10)[1], every[every > 1e-12][:10])
+    for i, text in enumerate(texts[:200]):
+        at, weights = index.vector(np.append(text, 7))
+        every = dense[:, at] @ weights
+        every[index.ids == i] = 0
+        places, cosines = index.nearest(np.append(text, 7), 10, but=i)
+        every_first = np.sort(every)[::-1]
+        assert np.allclose(cosines, every_first[every_first > 1e-12][:10]) and np.allclose(every[places], cosines)
 
 
 def test_only_vectors_of_visited_cells_are_scored():
