@@ -39,6 +39,11 @@ class OutreachConfig:
     call_channel: str = "Phone"
     # Result label of a contact that reached the person.
     reached_result: str = "Canvassed"
+    # Result labels after which nobody of the program contacts the person again, or texts them again.
+    blocked_results: tuple[str, ...] = ("Do Not Contact", "Deceased")
+    opted_out_result: str = "Opted Out"
+    # Body of an inbound platform message that opts out of texts.
+    opt_out_body: str = "stop"
     # Label given to a texting-platform answer that pledges support.
     pledge_label: str = "pledge"
     pledge_question: str = "Will you pledge to vote for our endorsed ticket this November?"

@@ -58,6 +58,11 @@ def equals_ignoring_case(col: Column, text: str) -> Column:
     return F.lower(col) == F.lit(text.lower())
 
 
+def folded(col: str | Column) -> Column:
+    """Text in lower case without surrounding white space, to compare what people typed."""
+    return F.lower(F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", ""))
+
+
 def local_wall_clock(instant_utc: datetime, zone: str) -> Column:
     """Wall-clock time in ``zone`` (daylight saving applied) of a UTC instant, as timestamp_ntz."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz(instant_utc))

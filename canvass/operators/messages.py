@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.config import OutreachConfig
-from canvass.functions.expressions import equals_ignoring_case, first_token, on_or_after
+from canvass.functions.expressions import equals_ignoring_case, first_token, folded, on_or_after
 
 TEXT_COLUMNS = ["person_id", "result", "contacted_at", "state"]
 
@@ -72,6 +72,11 @@ def organisation_messages(messages: DataFrame, cfg: OutreachConfig, since_cutoff
     return messages.where(cond)
 
 
+def is_opt_out(cfg: OutreachConfig) -> F.Column:
+    """Whether a message asks for no more texts."""
+    return F.coalesce((F.col("direction") == "inbound") & (folded("body") == F.lit(cfg.opt_out_body)), F.lit(False))
+
+
 def message_answers(messages: DataFrame, fields: DataFrame, surveys: DataFrame, contact_field: str = "contact_id") -> DataFrame:
     """Platform answers of each message's contact: contact id among the message's
     ``contact_id`` values and first name equal to the message's (NULL matches nothing).
