@@ -13,6 +13,7 @@ takes in the same files again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,11 @@ SUMMARY_SCHEMA = (
     "person_id bigint, state string, texted boolean, t_canvassed boolean, called boolean, c_canvassed boolean, "
     "t_id boolean, c_id boolean"
 )
+FLAGS_SCHEMA = "person_id bigint, state string, segment string, " + ", ".join(f"{flag} boolean" for flag in funnel.FLAGS)
+FILE = ["path", "modificationTime", "length"]
 PAIR = ["person_id", "state"]
+# Tables that the flags depend on as a whole.
+WHOLE_TABLES = ("target_voters", "sms_messages", "sms_message_fields", "sms_survey_responses", "contact_result_codes", "contact_type_codes")
 
 
 def upsert_by_key(target: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
@@ -60,17 +65,25 @@ class _Deliveries:
         paths = self._versions(part)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def new_files(self, data_dir: str, *tables: str) -> DataFrame:
-        """Files of the tables that are new or were written again; their contents are not read."""
-        columns = ["path", "modificationTime", "length"]
+    def files(self, data_dir: str, *tables: str) -> DataFrame:
+        """The tables' files; their contents are not read."""
         files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-        found = reduce(DataFrame.unionByName, [files.load(table_path(data_dir, t)).select(*columns) for t in tables])
-        return found.join(self.all("files", FILES_SCHEMA), columns, "left_anti")
+        return reduce(DataFrame.unionByName, [files.load(table_path(data_dir, t)).select(*FILE) for t in tables])
+
+    def new_files(self, data_dir: str, *tables: str) -> DataFrame:
+        """Files of the tables that are new or were written again."""
+        return self.files(data_dir, *tables).join(self.all("files", FILES_SCHEMA), FILE, "left_anti")
 
-    def commit(self, files: DataFrame, **parts: DataFrame) -> None:
+    def commit(self, files: DataFrame, **parts: DataFrame | Callable[[], DataFrame]) -> None:
+        """Write the parts in turn, the list of files last. A part may be a function that reads those before it."""
         name = next_version_path(self.spark, f"{self.folder}/files").rsplit("/", 1)[1]
+        self.writing = name
         for part, df in (parts | {"files": files}).items():
-            df.write.mode("errorifexists").parquet(f"{self.folder}/{part}/{name}")
+            (df() if callable(df) else df).write.mode("errorifexists").parquet(f"{self.folder}/{part}/{name}")
+
+    def written(self, part: str, schema: str) -> DataFrame:
+        """A part that the commit under way has already written."""
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}/{self.writing}")
 
 
 def _rows_of(spark: SparkSession, data_dir: str, table: str, paths: list[str]) -> DataFrame:
@@ -107,17 +120,21 @@ def _pair_summary(events: DataFrame, platform: DataFrame, cfg: OutreachConfig) -
 def voter_flags_upsert(spark: SparkSession, data_dir: str, cfg: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bring the stored funnel flags up to date, and return them for the current target list.
 
-    Flags are stored per (person, state), for everyone ever contacted. A run
+    What each (person, state) did is stored for everyone ever contacted. A run
     adds the events of new contact and answer files, and works out anew the
     pairs that these touch or whose platform texts have changed, from all their
     stored events. An answer that arrives long after its text thus still earns
-    the credit. New targets find the flags of contacts made before they were
-    listed, because the target list is joined at the end.
+    the credit. The flag table, keyed by (person_id, state, segment), joins this
+    to the target list, so new targets find the flags of contacts made before
+    they were listed. A run that finds no table changed writes nothing.
     """
     t = OutreachTables(spark, data_dir)
     store = _Deliveries(spark, job_folder(spark, "voter_flags_upsert", data_dir))
     files = spark.createDataFrame(store.new_files(data_dir, "contact_log", "survey_answers").collect(), FILES_SCHEMA)
     paths = [r["path"] for r in files.collect()]
+    whole, seen = store.files(data_dir, *WHOLE_TABLES), store.latest("whole", FILES_SCHEMA)
+    if not paths and whole.exceptAll(seen).isEmpty() and seen.exceptAll(whole).isEmpty():
+        return store.latest("flags", FLAGS_SCHEMA)
     events = contact_events(_rows_of(spark, data_dir, "contact_log", paths), t, cfg).unionByName(
         answer_events(_rows_of(spark, data_dir, "survey_answers", paths), cfg)
     )
@@ -132,9 +149,12 @@ def voter_flags_upsert(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
     )
     columns = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
     summary = store.latest("summary", SUMMARY_SCHEMA).join(touched, PAIR, "left_anti").unionByName(anew.select(*columns))
-    store.commit(files, events=events, platform=platform, summary=summary)
     targets = audience.eligible_voters(t.target_voters, cfg).where(F.col("person_id").isNotNull())
-    return funnel.voter_flags(targets, store.latest("summary", SUMMARY_SCHEMA))
+    store.commit(
+        files, whole=whole, events=events, platform=platform, summary=summary,
+        flags=lambda: funnel.voter_flags(targets, store.written("summary", SUMMARY_SCHEMA)),
+    )
+    return store.latest("flags", FLAGS_SCHEMA)
 
 
 # Result SQL (DuckDB dialect, input tables registered as views under their

@@ -140,8 +140,8 @@ def member_progress_by_day(spark: SparkSession, data_dir: str, cfg: OutreachConf
     rows = member_report_rows(t, cfg, None, flags=flags, by=["snapshot_day"])
     folder = job_folder(spark, "member_progress_by_day", data_dir)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_day").parquet(folder)
-    # A day withdrawn from the export keeps its partition, but is no longer reported.
-    days = t.member_daily_targets.select(F.col("snapshot_date").alias("snapshot_day")).distinct()
+    # A day that no longer has targets keeps its partition, but is no longer reported.
+    days = rows.select("snapshot_day").distinct()
     stored = spark.read.schema(MEMBER_BY_DAY_SCHEMA).parquet(folder).join(days, "snapshot_day", "left_semi")
     return stored.select("snapshot_day", "state", "segment", *funnel.REPORT_COUNTS)
 

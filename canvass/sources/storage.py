@@ -46,7 +46,7 @@ def storage_root(spark: SparkSession) -> str:
 # Version of the stored state layout. A streaming checkpoint cannot be resumed by a
 # query whose sources or stateful operators changed, so changing a stateful job's
 # plan comes with a new version, and its state starts afresh in a new folder.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -8,25 +8,30 @@ and (3) stores those credits as a partition of a credit log. The published
 credits are the credit log folded per pair. A replayed batch rewrites the
 same partitions, and every credit is an existence test over all evidence,
 so an answer keyed days after its text still earns the credit and no credit
-is lost or withdrawn.
+is lost or withdrawn. Platform texts come from tables read whole; each run
+also works out the pairs whose platform texts are new since the last one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_CONFIG, OutreachConfig
 from canvass.functions.expressions import on_or_after
 from canvass.operators import attribution, messages
+from canvass.operators.joins import null_safe_join
 from canvass.operators.lookup import channel_type_ids
 from canvass.sources import OutreachTables, stream_table
-from canvass.sources.storage import job_folder, path_exists, write_version
+from canvass.sources.storage import committed_versions, job_folder, path_exists, read_latest, stage, write_version
 from canvass.streaming.common import prefer_rocksdb_state
 
 PAIR = ["person_id", "state"]
 EVIDENCE_SCHEMA = "kind string, person_id bigint, state string, at timestamp_ntz, result string, batch bigint"
 EVENT_SCHEMA = "kind string, person_id bigint, state string, at timestamp_ntz, result string"
+PLATFORM_SCHEMA = "person_id bigint, result string, contacted_at timestamp_ntz, state string"
 CREDITS_SCHEMA = "person_id bigint, state string, t_id boolean, c_id boolean, batch bigint"
 
 
@@ -80,11 +85,9 @@ def streaming_id_credits(
     t = OutreachTables(spark, data_dir)
 
     # Platform texts come from tables read whole; stored once per run so each batch reads them cheaply.
-    platform_path = write_version(
-        messages.platform_texts(t.sms_messages, t.sms_message_fields, t.sms_survey_responses, t.target_voters, cfg),
-        f"{folder}/platform",
+    platform_rows = stage(
+        messages.platform_texts(t.sms_messages, t.sms_message_fields, t.sms_survey_responses, t.target_voters, cfg), "platform_texts"
     )
-    platform_rows = spark.read.parquet(platform_path)
 
     contacts = contact_events(stream_table(spark, data_dir, "contact_log", max_files_per_trigger), t, cfg)
     answers = answer_events(stream_table(spark, data_dir, "survey_answers", max_files_per_trigger), cfg)
@@ -112,13 +115,18 @@ def streaming_id_credits(
         .start()
     )
     query.awaitTermination()
-    logged = (
-        spark.read.schema(CREDITS_SCHEMA).parquet(credit_dir)
-        if path_exists(spark, credit_dir)
-        else spark.createDataFrame([], CREDITS_SCHEMA)
-    )
-    # Pledge credits need no logged row at all; they come from the platform texts alone.
-    pledges = credits_from_evidence(spark.createDataFrame([], EVIDENCE_SCHEMA), platform_rows, cfg)
-    allc = logged.select(*PAIR, "t_id", "c_id").unionByName(pledges)
-    return allc.groupBy(*PAIR).agg(F.bool_or("t_id").alias("t_id"), F.bool_or("c_id").alias("c_id"))
-
+    # Platform texts that are new since the last run may earn credits for contacts and answers of earlier batches.
+    arrived = platform_rows.exceptAll(read_latest(spark, f"{folder}/platform", PLATFORM_SCHEMA))
+    if not arrived.isEmpty():
+        touched = arrived.select(*PAIR).distinct()
+        stored = spark.read.schema(EVIDENCE_SCHEMA).parquet(evidence_dir) if path_exists(spark, evidence_dir) else spark.createDataFrame([], EVIDENCE_SCHEMA)
+        earned = credits_from_evidence(null_safe_join(stored, touched, PAIR, "left_semi"), null_safe_join(platform_rows, touched, PAIR, "left_semi"), cfg)
+        write_version(earned, f"{folder}/platform_credits")
+        # Written last: a run that stops before looks at the same texts again.
+        write_version(platform_rows, f"{folder}/platform")
+
+    found = [credit_dir] if path_exists(spark, credit_dir) else []
+    found += committed_versions(spark, f"{folder}/platform_credits").values()
+    logged = [spark.read.schema(CREDITS_SCHEMA).parquet(path).select(*PAIR, "t_id", "c_id") for path in found]
+    credits = reduce(DataFrame.unionByName, logged, spark.createDataFrame([], "person_id bigint, state string, t_id boolean, c_id boolean"))
+    return credits.groupBy(*PAIR).agg(F.bool_or("t_id").alias("t_id"), F.bool_or("c_id").alias("c_id"))

@@ -15,7 +15,8 @@ from canvass.operators import attribution
 from canvass.operators.components import connected_components
 from canvass.plans import activity, incremental, member, platform, reports, voter
 from canvass.schemas import SCHEMAS
-from canvass.sources.storage import storage_root
+from canvass.sources.storage import committed_versions, job_folder, read_latest, storage_root
+from canvass.streaming import id_credits
 from tests.oracle import assert_same_rows
 
 OUTREACH = ["target_voters", "contact_log", "contact_result_codes", "contact_type_codes", "survey_answers",
@@ -57,6 +58,40 @@ def test_flags_follow_late_contacts_new_targets_and_late_platform_answers(spark,
         assert rows(incremental.voter_flags_upsert(spark, d)) == rows(fresh), name
 
 
+def test_flag_table_is_stored_by_segment_and_only_written_when_something_changed(spark, small, tmp_path):
+    d = str(tmp_path)
+    for name in OUTREACH:
+        deliver(spark, small, d, name)
+    first = incremental.voter_flags_upsert(spark, d)
+    folder = f"{job_folder(spark, 'voter_flags_upsert', d)}/flags"
+    assert rows(read_latest(spark, folder, incremental.FLAGS_SCHEMA)) == rows(voter.voter_funnel_flags(spark, d)) == rows(first)
+    incremental.voter_flags_upsert(spark, d)
+    assert len(committed_versions(spark, folder)) == 1
+
+
+def test_platform_fields_that_arrive_after_contacts_and_answers(spark, small, tmp_path):
+    """Credits that only a late platform text makes possible are found without new contacts or answers."""
+    d = str(tmp_path)
+    for name in OUTREACH:
+        deliver(spark, small, d, name, "false" if name == "sms_message_fields" else "true")
+    before = rows(id_credits.streaming_id_credits(spark, d))
+    deliver(spark, small, d, "sms_message_fields")
+    expected = rows(voter.voter_id_attribution(spark, d))
+    assert rows(id_credits.streaming_id_credits(spark, d)) == expected != before
+    assert rows(id_credits.streaming_id_credits(spark, d)) == expected
+
+
+def test_export_day_that_loses_only_its_gotv_targets(spark, small, tmp_path):
+    d = str(tmp_path)
+    for name in ("member_contact_log", "member_survey_answers", "contact_result_codes", "contact_type_codes", "member_daily_targets"):
+        deliver(spark, small, d, name)
+    last = reports.member_progress_by_day(spark, d).agg(F.max("snapshot_day")).first()[0]
+    shutil.rmtree(f"{d}/member_daily_targets.parquet")
+    deliver(spark, small, d, "member_daily_targets", f"snapshot_date <> date '{last}' or subgroup <> 'Tier 5: GOTV'")
+    after = reports.member_progress_by_day(spark, d)
+    assert after.count() > 0 and after.where(F.col("snapshot_day") == last).count() == 0
+
+
 def test_withdrawn_export_day_is_no_longer_reported(spark, small, tmp_path):
     d = str(tmp_path)
     for name in ("member_contact_log", "member_survey_answers", "contact_result_codes", "contact_type_codes", "member_daily_targets"):
