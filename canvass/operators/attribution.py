@@ -27,17 +27,49 @@ def qualifying_responses(answers: DataFrame, cfg: OutreachConfig) -> DataFrame:
     )
 
 
+EVENT_KINDS = ["t", "t_reached", "t_pledge", "c", "c_reached", "r", "a"]
+
+
+def _events(df: DataFrame, time_col: str, **tags: F.Column) -> DataFrame:
+    """Rows as events: ``at``, and for each kind whether the event is of it."""
+    no = F.lit(False)
+    return df.select(*PAIR, F.col(time_col).alias("at"), *[F.coalesce(tags.get(k, no), no).alias(k) for k in EVENT_KINDS])
+
+
+def text_and_call_events(contacts: DataFrame, is_text: F.Column, cfg: OutreachConfig) -> DataFrame:
+    """Texts (t) and calls (c) of one history, whether they reached the person, and pledges."""
+    pledge, reached = F.col("result") == F.lit(cfg.pledge_label), F.col("result") == F.lit(cfg.reached_result)
+    return _events(
+        contacts, "contacted_at", t=is_text, t_reached=is_text & (reached | pledge), t_pledge=is_text & pledge, c=~is_text, c_reached=~is_text & reached
+    )
+
+
+def answer_events(answers: DataFrame, cfg: OutreachConfig) -> DataFrame:
+    """Answers since the cutoff (a), those that identify a supporter marked (r)."""
+    supportive = (F.col("question_id") == F.lit(cfg.support_question_id)) & F.col("response_id").isin(*cfg.support_response_ids)
+    return _events(answers.where(on_or_after("responded_at", cfg.cutoff)), "responded_at", r=supportive, a=F.lit(True))
+
+
 def voter_pair_summary(
     texts: DataFrame, calls: DataFrame, responses: DataFrame, answers: DataFrame, cfg: OutreachConfig
 ) -> DataFrame:
+    """``summarised_events`` of unified voter texts, logged calls, qualifying answers and all survey answers."""
+    stacked = (
+        text_and_call_events(texts, F.lit(True), cfg)
+        .unionByName(text_and_call_events(calls, F.lit(False), cfg))
+        .unionByName(_events(responses.where(F.col("responded_at").isNotNull()), "responded_at", r=F.lit(True)))
+        .unionByName(_events(answers.where(on_or_after("responded_at", cfg.cutoff)), "responded_at", a=F.lit(True)))
+    )
+    return summarised_events(stacked, cfg)
+
+
+def summarised_events(stacked: DataFrame, cfg: OutreachConfig) -> DataFrame:
     """Funnel flags and ID credits of every voter (person_id, state) in two aggregations.
 
-    ``texts`` are unified voter texts, ``calls`` logged calls, ``responses``
-    qualifying answers and ``answers`` all survey answers. All four are
-    stacked as tagged events and grouped first by (person, state, time) —
-    which answers every "at the same instant" test without a join — and then
-    by (person, state). A person with a huge history is combined map-side in
-    both steps.
+    Events of all kinds are grouped first by (person, state, time) — which
+    answers every "at the same instant" test without a join — and then by
+    (person, state). A person with a huge history is combined map-side in both
+    steps, and repeated events change nothing.
 
     Text credit: a text at the same instant as a qualifying answer; or a
     pledge text dated since the cutoff; or a pledge text of any date when the
@@ -46,23 +78,8 @@ def voter_pair_summary(
     that is undated or dated otherwise.
     """
     no = F.lit(False)
-    pledge = F.coalesce(F.col("result") == F.lit(cfg.pledge_label), no)
-    reached_text = F.coalesce(F.col("result").isin(cfg.reached_result, cfg.pledge_label), no)
-    reached_call = F.coalesce(F.col("result") == F.lit(cfg.reached_result), no)
-
-    def events(df: DataFrame, time_col: str | None, **tags: F.Column) -> DataFrame:
-        kinds = ["t", "t_reached", "t_pledge", "c", "c_reached", "r", "a"]
-        at = F.col(time_col) if time_col else F.lit(None).cast("timestamp_ntz")
-        return df.select(*PAIR, at.alias("at"), *[tags.get(k, no).alias(k) for k in kinds])
-
-    stacked = (
-        events(texts, "contacted_at", t=F.lit(True), t_reached=reached_text, t_pledge=pledge)
-        .unionByName(events(calls, "contacted_at", c=F.lit(True), c_reached=reached_call))
-        .unionByName(events(responses.where(F.col("responded_at").isNotNull()), "responded_at", r=F.lit(True)))
-        .unionByName(events(answers.where(on_or_after("responded_at", cfg.cutoff)), None, a=F.lit(True)))
-    )
     instants = stacked.groupBy(*PAIR, "at").agg(
-        *[F.bool_or(k).alias(k) for k in ["t", "t_reached", "t_pledge", "c", "c_reached", "r", "a"]],
+        *[F.bool_or(k).alias(k) for k in EVENT_KINDS],
         F.bool_or(F.col("t") & ~F.col("t_pledge")).alias("t_other"),
     )
     at = F.col("at")

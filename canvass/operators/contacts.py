@@ -40,6 +40,17 @@ def voter_channel_contacts(tables, cfg: OutreachConfig, channel: str) -> DataFra
     ).select(*CONTACT_COLUMNS)
 
 
+def voter_contacts(tables, cfg: OutreachConfig) -> DataFrame:
+    """Voter texts and calls since the cutoff in one scan, with ``is_text`` and result label."""
+    types = tables.contact_type_codes.where(F.col("channel").isin(cfg.text_channel, cfg.call_channel)).select(
+        "contact_type_id", (F.col("channel") == F.lit(cfg.text_channel)).alias("is_text")
+    )
+    log = tables.contact_log.where(on_or_after("contacted_at", cfg.cutoff))
+    return log.join(types, "contact_type_id").join(tables.contact_result_codes, "result_id", "left").select(
+        "person_id", "state", "contacted_at", "is_text", "result"
+    )
+
+
 def with_committee_state(member_contacts: DataFrame, cfg: OutreachConfig) -> DataFrame:
     """Add ``state`` (the committee's state, 'DIST' or 'OTHER') and ``audience_state``.
 

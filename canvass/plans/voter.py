@@ -29,13 +29,12 @@ def unified_rows(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
 
 def pair_summary(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:
     """Flags and ID credits per voter (person_id, state), from every text, call and answer."""
-    return attribution.voter_pair_summary(
-        unified_rows(t, cfg),
-        voter_calls_logged(t, cfg),
-        attribution.qualifying_responses(t.survey_answers, cfg),
-        t.survey_answers,
-        cfg,
+    events = (
+        attribution.text_and_call_events(contacts.voter_contacts(t, cfg), F.col("is_text"), cfg)
+        .unionByName(attribution.text_and_call_events(platform_rows(t, cfg), F.lit(True), cfg))
+        .unionByName(attribution.answer_events(t.survey_answers, cfg))
     )
+    return attribution.summarised_events(events, cfg)
 
 
 def credits(t: OutreachTables, cfg: OutreachConfig) -> DataFrame:

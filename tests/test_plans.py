@@ -29,3 +29,10 @@ def test_cutoff_reaches_the_scan(spark, sf):
     df = voter.voter_text_contacts(spark, sf)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(contacted_at,2020-09-11T00:00)" in text
+
+
+def test_each_history_is_scanned_once(spark, sf):
+    plan = _plan(voter.voter_funnel_flags(spark, sf))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    for table in ("contact_log", "survey_answers"):
+        assert sum(f"/{table}.parquet" in line for line in scans) == 1, table
