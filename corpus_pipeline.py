@@ -7,15 +7,13 @@ group of near copies, mix the sources by weight, pack into sequences.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import exact_copies, mixing, near_copies, quality, sequence_bins
 from canvass.llm.common import read_table
 from canvass.llm.tokens import Tokenizer
-from canvass.sources.storage import storage_root
+from canvass.sources.storage import stage, unstage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written before the next reads it."""
-    folder = f"{storage_root(spark)}/canvass/corpus/{uuid.uuid4().hex}"
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}_{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply all stages to the documents table.
+
+    Each stage's result is written before the next reads it, and removed once
+    the next is written. The last one stays until the session ends. An empty
+    table, and documents without text, go through like any others.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        docs = stage(apply(spark, docs, sf_dir), f"corpus_{name}")
+        if before is not None:
+            unstage(before)
+        before = docs
     return docs
