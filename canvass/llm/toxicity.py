@@ -17,8 +17,9 @@ index holds the bounded sample of examples, whatever the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,14 +37,22 @@ LEAST_EXAMPLES_OF_WORD = 5
 TELLING = 5.0
 NEIGHBOURS = 15
 BLOCK = 64
+# Words in more than this share of the examples count as frequent.
+FREQUENT = 1 / 16
 # Blocks with the highest bounds, which set the bar for all others.
 BLOCKS_AT_FIRST = 8
+# More than rounding can change a cosine by.
+SLACK = 1e-5
+TEXTS_AT_ONCE = 128
 
 
 def text_words(text: Column) -> Column:
     """The words of a whole text in turn, lower-cased, as hashes; none for NULL."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(_split(text), lambda word: F.xxhash64(word))
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -73,40 +82,48 @@ class Examples:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by word, for exact top-k search by cosine."""
+    """Labelled examples by word, for exact top-k search by cosine.
+
+    Words that few examples have keep plain lists of them. The lists of the
+    others lie side by side in blocks of examples, each with the largest weight
+    of every word in it.
+    """
 
     words: np.ndarray
     weight_of: np.ndarray
-    examples: Examples
+    examples: Examples | None
     ids: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        e = self.examples
-        rows = np.repeat(np.arange(len(e.ids)), e.sizes)
+        e, self.examples = self.examples, None
+        n = len(e.ids)
+        rows = np.repeat(np.arange(n), e.sizes)
         terms = np.searchsorted(self.words, e.words)
         weights = (1 + np.log(e.counts)) * self.weight_of[terms]
-        # Examples with the same heaviest word lie side by side, which keeps block maxima tight.
-        order = np.lexsort((terms, weights, rows))
-        last = np.cumsum(e.sizes)[e.sizes > 0] - 1
-        heaviest = np.full(len(e.ids), -1)
-        heaviest[e.sizes > 0] = terms[order][last]
-        place = np.empty(len(e.ids), np.int64)
+        weights /= np.sqrt(np.bincount(rows, weights**2, n))[rows]
+        frequent = np.flatnonzero(np.bincount(terms, minlength=len(self.words)) > FREQUENT * n)
+        self.column = np.full(len(self.words), -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+
+        # Examples with the same heaviest frequent word are mostly of one language; they lie side by side.
+        often = np.flatnonzero(self.column[terms] >= 0)
+        by_weight = often[np.lexsort((weights[often], rows[often]))]
+        heaviest = np.full(n, -1)
+        heaviest[rows[by_weight]] = terms[by_weight]
         by_word = np.lexsort((e.ids, heaviest))
-        place[by_word] = np.arange(len(e.ids))
         self.ids, self.texts, self.toxic = e.ids[by_word], e.texts[by_word], e.toxic[by_word]
-        weights = weights / np.sqrt(np.bincount(rows, weights**2, len(e.ids)))[rows]
-        # Lists by word, each in the order of the examples, and cut where a new block begins.
-        rows = place[rows]
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order], weights[order]
-        cells = terms[order] * (len(e.ids) // BLOCK + 1) + self.rows // BLOCK
-        self.cell_start = np.flatnonzero(np.diff(cells, prepend=-1))
-        self.cell_size = np.diff(np.append(self.cell_start, len(cells)))
-        self.cell_block = self.rows[self.cell_start] // BLOCK
-        self.cell_most = np.maximum.reduceat(self.weights, self.cell_start) if len(cells) else np.zeros(0)
-        self.cells_of = np.searchsorted(terms[order][self.cell_start], np.arange(len(self.words) + 1))
-        self.blocks = -(-len(e.ids) // BLOCK)
-        self.examples = None
+        place = np.empty(n, np.int64)
+        place[by_word] = np.arange(n)
+        self.blocks = -(-n // BLOCK)
+        self.table = np.zeros((self.blocks, len(frequent), BLOCK), np.float32)
+        at = place[rows[often]]
+        self.table[at // BLOCK, self.column[terms[often]], at % BLOCK] = weights[often]
+        self.most = self.table.max(axis=2).T
+
+        rare = np.flatnonzero(self.column[terms] < 0)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.rows, self.weights = place[rows[rare]], weights[rare]
+        self.starts = np.searchsorted(terms[rare], np.arange(len(self.words) + 1))
 
     def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights, of length 1 together, of the known words of a text given word by word."""
@@ -117,35 +134,52 @@ class ExampleIndex:
         weights = (1 + np.log(counts[known])) * self.weight_of[at[known]]
         return at[known], weights / np.linalg.norm(weights) if len(weights) else weights
 
-    def nearest(self, words: np.ndarray, k: int = NEIGHBOURS, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` examples most like a text; examples of the text ``but`` are left out."""
-        terms, weights = self.vector(words)
-        sizes = self.cells_of[terms + 1] - self.cells_of[terms]
-        cells, heavy = _ranges(self.cells_of[terms], sizes), np.repeat(weights, sizes)
-        blocks = self.cell_block[cells]
-        limit = np.bincount(blocks, heavy * self.cell_most[cells], self.blocks)
-        order = np.argsort(-limit, kind="stable")
-        like = np.zeros(len(self.ids))
-
-        def read(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            wanted = np.zeros(self.blocks, bool)
-            wanted[chosen] = True
-            inside = wanted[blocks]
-            n = self.cell_size[cells[inside]]
-            postings = _ranges(self.cell_start[cells[inside]], n)
-            like[:] += np.bincount(self.rows[postings], self.weights[postings] * np.repeat(heavy[inside], n), len(like))
-            if but is not None:
-                like[self.texts == but] = 0.0
-            bar = np.partition(like, len(like) - k)[len(like) - k] if len(like) > k else 0.0
-            found = np.flatnonzero((like >= bar) & (like > 0))
-            found = found[np.lexsort((found, -like[found]))][:k]
-            return found, like[found]
-
-        places, cosines = read(order[:BLOCKS_AT_FIRST])
-        bar = cosines[-1] - 1e-9 if len(places) == k else 0.0
-        rest = order[BLOCKS_AT_FIRST:]
-        rest = rest[(limit[rest] >= bar) & (limit[rest] > 0)]
-        return read(rest) if len(rest) else (places, cosines)
+    def nearest(self, texts: Sequence[np.ndarray], but: Sequence[int | None], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, given word by word, the places and cosines of the ``k`` examples most like it.
+
+        Examples of the text that ``but`` names are left out. Texts are searched
+        together, block by block: a block is read for those texts only whose
+        bound for it reaches their k-th best example so far.
+        """
+        size = self.blocks * BLOCK
+        rare_part, heavy = np.zeros((len(texts), size)), np.zeros((len(texts), self.table.shape[1]), np.float32)
+        for i, words in enumerate(texts):
+            terms, weights = self.vector(words)
+            columns = self.column[terms]
+            often = columns >= 0
+            heavy[i, columns[often]] = weights[often]
+            first, last = self.starts[terms[~often]], self.starts[terms[~often] + 1]
+            postings = _ranges(first, last - first)
+            rare_part[i] = np.bincount(self.rows[postings], self.weights[postings] * np.repeat(weights[~often], last - first), size)
+        limit = rare_part.reshape(-1, self.blocks, BLOCK).max(axis=2) + heavy @ self.most
+        like, done = np.zeros((len(texts), size), np.float32), np.zeros(limit.shape, bool)
+
+        def read(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                these, at = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                like[these, at] = rare_part[these, at] + heavy[these] @ self.table[block]
+            done[wanted] = True
+            for i, text in enumerate(but):
+                if text is not None:
+                    like[i, : len(self.ids)][self.texts == text] = 0
+
+        def bars() -> np.ndarray:
+            return np.partition(like, size - k, axis=1)[:, size - k] if size > k else np.zeros(len(texts), np.float32)
+
+        first = np.argsort(-limit, axis=1)[:, :BLOCKS_AT_FIRST]
+        wanted = np.zeros(limit.shape, bool)
+        np.put_along_axis(wanted, first, True, axis=1)
+        read(wanted)
+        read(~done & (limit > 0) & (limit >= bars()[:, None] - SLACK))
+        found = []
+        for i, bar in enumerate(bars()):
+            # Sums in the table are rounded; what decides is worked out again in full precision.
+            near = np.flatnonzero((like[i] >= bar - SLACK) & (like[i] > 0))
+            columns = np.flatnonzero(heavy[i])
+            exact = rare_part[i, near] + (self.table[near // BLOCK, :, near % BLOCK][:, columns] * heavy[i, columns].astype(float)).sum(axis=1)
+            order = np.lexsort((near, -exact.round(12)))[:k]
+            found.append((near[order], exact[order]))
+        return found
 
 
 @dataclass
@@ -163,15 +197,15 @@ class ToxicityModel:
         return float((weight @ self.index.toxic[places] + self.base) / (weight.sum() + 1))
 
 
-def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many of all documents each of ``words`` occurs, and how many documents there are."""
-    spark = docs.sparkSession
-    known = stage(spark.createDataFrame(pd.DataFrame({"word": words}), "word long"), "toxicity")
-    found = docs.select(F.explode(F.array_distinct(text_words(F.col("text")))).alias("word"))
+def document_frequencies(docs: DataFrame, examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all documents each of the examples' ``words`` occurs, and how many documents there are."""
+    known = stage(examples.select(F.explode("words").alias("word")).distinct(), "toxicity")
+    found = docs.select(F.explode(F.array_distinct(_split(F.col("text")))).alias("word")).select(F.xxhash64("word").alias("word"))
     counts = found.join(known, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n")).toPandas()
-    total = np.zeros(len(words), np.int64)
-    total[np.searchsorted(words, counts["word"].to_numpy(np.int64))] = counts["n"]
-    return total, docs.count()
+    total = np.zeros(len(words) + 1, np.int64)
+    at = np.searchsorted(words, counts["word"].to_numpy(np.int64))
+    total[np.where(np.append(words, 0)[at] == counts["word"], at, len(words))] = counts["n"]
+    return total[:-1], docs.count()
 
 
 def telling_words(toxic: np.ndarray, clean: np.ndarray, toxic_all: int, clean_all: int) -> np.ndarray:
@@ -191,29 +225,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
     rows = texts.select(
         "doc_id", F.xxhash64("text").alias("text_id"), "y", "stands_for", text_words(F.col("text")).alias("words"), (share_of(F.col("doc_id"), 29) < 0.75).alias("fit")
     )
-    rows = stage(rows, "toxicity").toPandas().sort_values("doc_id")
-    if rows["y"].nunique() < 2:
+    rows = stage(rows, "toxicity")
+    sizes = {(r["y"], r["fit"]): r for r in rows.groupBy("y", "fit").agg(F.count(F.lit(1)).alias("n"), F.max("stands_for").alias("stands_for")).collect()}
+    if len({y for y, _ in sizes}) < 2:
         return None
-    fit = rows["fit"].to_numpy(bool)
-    calibrated = rows[fit]["y"].nunique() == rows[~fit]["y"].nunique() == 2
-    examples = Examples.of(rows[fit] if calibrated else rows)
+    calibrated = len(sizes) == 4
+    fit = rows.where("fit") if calibrated else rows
+    examples = Examples.of(fit.toPandas().sort_values("doc_id"))
     words, terms = np.unique(examples.words, return_inverse=True)
-    of_toxic = np.repeat(examples.toxic, examples.sizes)
-    toxic = np.bincount(terms, of_toxic, len(words))
-    frequency, documents = document_frequencies(docs, words)
+    toxic = np.bincount(terms, np.repeat(examples.toxic, examples.sizes), len(words))
+    clean = np.bincount(terms, minlength=len(words)) - toxic
+    frequency, documents = document_frequencies(docs, fit, words)
     idf = np.log((1 + documents) / (1 + frequency)) + 1
-    idf[telling_words(toxic, np.bincount(terms, minlength=len(words)) - toxic, examples.toxic.sum(), (1 - examples.toxic).sum())] *= TELLING
+    idf[telling_words(toxic, clean, examples.toxic.sum(), (1 - examples.toxic).sum())] *= TELLING
 
     # The more common label is thinned more; weigh chances back to how common both are.
-    stands_for = rows.groupby("y")["stands_for"].max()
-    share = rows["y"].mean()
+    stands_for = [max(r["stands_for"] for (y, _), r in sizes.items() if y == label) for label in (0, 1)]
+    share = sum(r["n"] for (y, _), r in sizes.items() if y) / sum(r["n"] for r in sizes.values())
     base = share * stands_for[1] / (share * stands_for[1] + (1 - share) * stands_for[0])
     model = ToxicityModel(ExampleIndex(words, idf, examples), float(base))
     x = share = np.linspace(0, 1, 101)
     if calibrated:
-        aside = rows[~fit]
-        votes = [model.votes(*model.index.nearest(w, but=t)) for w, t in zip(aside["words"], aside["text_id"], strict=True)]
-        x, share = isotonic_knots(np.array(votes), aside["y"].to_numpy(float))
+        votes, labels_aside = [], []
+        aside = rows.where("not fit").select("words", "text_id", "y").toLocalIterator()
+        while some := list(islice(aside, TEXTS_AT_ONCE)):
+            votes += [model.votes(*found) for found in model.index.nearest([r["words"] for r in some], [r["text_id"] for r in some])]
+            labels_aside += [r["y"] for r in some]
+        x, share = isotonic_knots(np.array(votes), np.array(labels_aside, float))
     model.knots = x, share * stands_for[1] / (share * stands_for[1] + (1 - share) * stands_for[0])
     return model
 
@@ -229,23 +267,22 @@ def scored_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     both labels each score is 0.
     """
     held = held_out(F.col("doc_id")).alias("held_out")
-    near = "array<struct<doc_id: long, cosine: double, toxic: int>>"
+    evidence = "array<struct<doc_id: long, cosine: double, toxic: int>>"
     model = fit_toxicity(docs, labels)
     if model is None:
-        nothing = F.array().cast(near)
+        nothing = F.array().cast(evidence)
         return docs.select("doc_id", held, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), nothing.alias("neighbours"))
 
-    @F.pandas_udf(f"score double, neighbours {near}")
+    @F.pandas_udf(f"score double, neighbours {evidence}")
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         index = model.index
         for texts, words in batches:
             votes, neighbours = [], []
-            for text, found in zip(texts, words, strict=True):
-                places, cosines = index.nearest(found, but=text)
-                votes.append(model.votes(places, cosines))
-                neighbours.append([
-                    {"doc_id": i, "cosine": c, "toxic": int(y)} for i, c, y in zip(index.ids[places].tolist(), cosines.tolist(), index.toxic[places].tolist(), strict=True)
-                ])
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for places, cosines in index.nearest(words.iloc[at : at + TEXTS_AT_ONCE].tolist(), texts.iloc[at : at + TEXTS_AT_ONCE].tolist()):
+                    votes.append(model.votes(places, cosines))
+                    near = zip(index.ids[places].tolist(), cosines.tolist(), index.toxic[places].tolist(), strict=True)
+                    neighbours.append([{"doc_id": i, "cosine": c, "toxic": int(y)} for i, c, y in near])
             yield pd.DataFrame({"score": np.interp(votes, *model.knots), "neighbours": neighbours})
 
     text = F.coalesce("text", F.lit(""))
