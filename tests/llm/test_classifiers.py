@@ -64,7 +64,7 @@ def test_rare_words_find_their_toxic_example(spark):
     toxic = [int(i) for i, y in zip(model.index.ids, model.index.toxic, strict=True) if y]
     assert len(toxic) > 50
     for i in toxic:
-        places, cosines = model.index.nearest(words[i])
+        ((places, cosines),) = model.index.nearest([words[i]], [None])
         assert model.index.ids[places[0]] == i and cosines[0] > 0.999
 
 

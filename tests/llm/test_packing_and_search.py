@@ -84,7 +84,7 @@ def test_vector_search_recall_and_odd_vectors(spark):
 
 def test_block_search_is_exact():
     draw = np.random.default_rng(2)
-    texts = [draw.integers(0, 60, draw.integers(0, 30)) ** 2 for _ in range(700)]
+    texts = [np.append(draw.integers(0, 60, draw.integers(0, 30)) ** 2, draw.integers(5000, 5300, 6)) if i % 9 else np.zeros(0, int) for i in range(700)]
     rows = pd.DataFrame({"doc_id": range(700), "text_id": range(700), "y": [i % 2 for i in range(700)], "words": texts})
     words = np.unique(np.concatenate(texts))
     index = toxicity.ExampleIndex(words, 1 + words / 900, toxicity.Examples.of(rows))
@@ -92,13 +92,13 @@ def test_block_search_is_exact():
     for row, doc_id in enumerate(index.ids):
         at, weights = index.vector(texts[doc_id])
         dense[row, at] = weights
-    for i, text in enumerate(texts[:200]):
-        at, weights = index.vector(np.append(text, 7))
+    asked = [np.append(text, 7) for text in texts[:200]]
+    for i, (places, cosines) in enumerate(index.nearest(asked, range(200), 10)):
+        at, weights = index.vector(asked[i])
         every = dense[:, at] @ weights
         every[index.ids == i] = 0
-        places, cosines = index.nearest(np.append(text, 7), 10, but=i)
-        every_first = np.sort(every)[::-1]
-        assert np.allclose(cosines, every_first[every_first > 1e-12][:10]) and np.allclose(every[places], cosines)
+        best = np.sort(every)[::-1]
+        assert np.allclose(cosines, best[best > 1e-12][:10]) and np.allclose(every[places], cosines)
 
 
 def test_only_vectors_of_visited_cells_are_scored():
