@@ -15,7 +15,6 @@ from collections import Counter
 from collections.abc import Iterator
 from math import log
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +37,8 @@ TELLING_WORDS = (
 )
 # Words of addresses that texts rarely hold.
 HOST_WORDS = ("blog", "com", "example", "free", "mail", "net", "news", "online", "org", "shop", "site", "web", "www")
-WORDS_IN_MODEL = 50_000
-LONGEST_WORD = 24
-NAMES_KEPT = 100_000
+# No part of a host name may be longer.
+LONGEST_WORD = 63
 LETTERS = re.compile(r"[a-z]+")
 
 
@@ -85,10 +83,12 @@ def split_name(name: str, cost: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def word_costs(pages: DataFrame, extra: tuple[str, ...] = TELLING_WORDS, limit: int = WORDS_IN_MODEL) -> tuple[dict[str, float], float]:
-    """Costs of the most frequent words of all pages, of usual host words and the telling words; and of an unknown one.
+def word_counts(pages: DataFrame, extra: tuple[str, ...] = TELLING_WORDS) -> DataFrame:
+    """``(word, n)``: how often each word occurs in all pages' texts.
 
-    Addresses are not counted: their names without blanks would pass for words.
+    Usual host words and the telling words count as often as the average word
+    at least. Addresses are not counted: their names without blanks would pass
+    for words.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,32 +101,38 @@ def word_costs(pages: DataFrame, extra: tuple[str, ...] = TELLING_WORDS, limit:
 
     counts = pages.select("html").mapInPandas(count, "word string, n long").where(F.length("word").between(2, LONGEST_WORD))
     counts = stage(counts.groupBy("word").agg(F.sum("n").alias("n")), "page_words")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    top = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()}
-    usual = float(np.median(list(top.values()))) if top else 1.0
-    for word in (*HOST_WORDS, *extra):
-        top[word] = max(top.get(word, 0), usual)
-    return {w: log(total / n) if n < total else 0.0 for w, n in top.items()}, log(total)
+    usual = counts.agg(F.ceil(F.avg("n"))).first()[0] or 1
+    known = pages.sparkSession.createDataFrame([(w, usual) for w in dict.fromkeys((*HOST_WORDS, *extra))], "word string, n long")
+    return stage(counts.unionByName(known).groupBy("word").agg(F.max("n").alias("n")), "page_words")
+
 
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(host, words)``: the names in each distinct host, split into words.
+
+    All words of the pages may be part of a name. Each name's stretches of
+    letters are looked up in the counts by a join, so a task only gets the
+    words that can occur in its names.
+    """
+    names = hosts.distinct().select("host", F.posexplode(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0))).alias("place", "name"))
+    names = stage(names, "host_names")
+    starts = names.select("name").distinct().select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    most = F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1)
+    sizes = starts.where(most >= 2).select("name", "start", F.explode(F.sequence(F.lit(2), most)).alias("size"))
+    stretches = sizes.select("name", F.substr("name", F.col("start"), F.col("size")).alias("word")).distinct()
+    inside = stretches.join(counts, "word").groupBy("name").agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 1
 
-def _address_words(cost: dict[str, float], unknown: float):
     @F.pandas_udf(ArrayType(StringType()))
-    def words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[str, list[str]] = {}
-        for hosts, paths in batches:
-            out = []
-            for host, path in zip(hosts, paths, strict=True):
-                found = []
-                for name in LETTERS.findall(host):
-                    if name not in known:
-                        if len(known) >= NAMES_KEPT:
-                            known.clear()
-                        known[name] = split_name(name, cost, unknown)
-                    found += known[name]
-                out.append(found + LETTERS.findall(path.lower()))
-            yield pd.Series(out)
-
-    return words
+    def split(name: pd.Series, known: pd.Series, n: pd.Series) -> pd.Series:
+        def words(name: str, known: list[str] | None, n: list[int] | None) -> list[str]:
+            cost = {} if known is None else {w: log(total / k) for w, k in zip(known, n, strict=True)}
+            return split_name(name, cost, log(total))
+
+        return pd.Series([words(*row) for row in zip(name, known, n, strict=True)])
+
+    parts = names.select("name").distinct().join(inside, "name", "left").select("name", split("name", "known", "n").alias("words"))
+    parts = names.join(stage(parts, "host_names"), "name").groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "words"))).alias("parts"))
+    return parts.select("host", F.flatten("parts.words").alias("words"))
 
 
 def judged_urls(pages: DataFrame, rules=RULES, telling: tuple[str, ...] = TELLING_WORDS) -> DataFrame:
@@ -137,9 +143,12 @@ def judged_urls(pages: DataFrame, rules=RULES, telling: tuple[str, ...] = TELLIN
     for every page and ``words`` what it looked at. Addresses that are NULL or
     have no ``://`` have an empty host and path and are allowed.
     """
-    cost, unknown = word_costs(pages, telling)
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    split = stage(split.withColumn("words", _address_words(cost, unknown)("host", "path")), "url_words")
+    # Written first, so that the join has a shuffle of its own, in which a very common host is split.
+    hosts = stage(host_words(split.select("host"), word_counts(pages, telling)), "url_words").withColumnRenamed("words", "in_host")
+    in_path = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))
+    split = split.join(hosts, "host", "left").withColumn("words", F.concat(F.coalesce("in_host", F.array().cast("array<string>")), in_path))
+    split = stage(split.drop("in_host"), "url_words")
     marked = F.arrays_overlap("words", F.array(*[F.lit(w) for w in telling]))
     counts = split.select(F.coalesce(marked, F.lit(False)).alias("bad"), F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")
