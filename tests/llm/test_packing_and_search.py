@@ -1,5 +1,8 @@
 """Packing as an exact round trip, and searches against brute force, on rows made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -137,3 +140,25 @@ def test_url_parts_and_rules(spark):
 def test_names_split_into_likely_words():
     costs = {"free": 3.0, "casino": 5.0, "cas": 6.0, "in": 2.0}
     assert url_filter.split_name("freecasino", costs, 12.0) == ["free", "casino"]
+
+
+def test_words_learned_beside_telling_ones_decide(spark):
+    """Naive Bayes against a plain version, and an address blocked for words that no list has."""
+    # Made up for the test: hosts about games of chance, of which the last has no telling word.
+    hosts = ["casinojackpot", "jackpotpoker", "jackpotroulette", "roulettebets", *["gardennews"] * 12, "jackpotroulette"]
+    text = "jackpot roulette garden news casino poker bets " * 3
+    urls = [f"http://{h}.example.com/{'play' if 'jack' in h or 'rou' in h else 'read'}" for h in hosts]
+    pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["page_id"]: r for r in url_filter.judged_urls(pages, rules=()).collect()}
+    assert not set(got[16]["words"]) & set(url_filter.TELLING_WORDS) and got[16]["verdict"] == "block"
+    assert got[16]["words"] == ["jackpot", "roulette", "example", "com", "play"] and got[5]["verdict"] == "allow"
+
+    bad = {i for i, r in got.items() if set(r["words"]) & set(url_filter.TELLING_WORDS)}
+    kinds = {w for r in got.values() for w in r["words"]}
+    counts = [Counter(w for i, r in got.items() if (i in bad) == side for w in r["words"]) for side in (False, True)]
+    for r in got.values():
+        odds = math.log((len(bad) + 1) / (len(got) - len(bad) + 1))
+        for w in r["words"]:
+            good_share, bad_share = ((c[w] + 1) / (sum(c.values()) + len(kinds)) for c in counts)
+            odds += math.log(bad_share / good_share)
+        assert r["score"] == pytest.approx(1 / (1 + math.exp(-odds)))
