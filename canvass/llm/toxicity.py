@@ -17,7 +17,7 @@ index holds the bounded sample of examples, whatever the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
@@ -73,11 +73,18 @@ class Examples:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame) -> Examples:
-        found = [np.unique(np.asarray(w, np.int64), return_counts=True) for w in rows["words"]]
-        words, counts = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*found) if found else ((), ())))
-        ids = pd.array(rows["doc_id"], "Int64").to_numpy(np.int64, na_value=-1)
-        return cls(ids, rows["text_id"].to_numpy(np.int64), rows["y"].to_numpy(float), words, counts, np.array([len(w) for w, _ in found], np.int64))
+    def of(cls, rows: Iterable[tuple[int | None, int, int, Sequence[int]]]) -> Examples:
+        """From ``(doc_id, text_id, label, words)`` rows, reduced to word counts one by one."""
+        ids, texts, toxic, words, counts = [], [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for doc_id, text_id, label, found in rows:
+            kinds, times = np.unique(np.asarray(found, np.int64), return_counts=True)
+            ids.append(-1 if doc_id is None else doc_id)
+            texts.append(text_id)
+            toxic.append(label)
+            words.append(kinds)
+            counts.append(times.astype(np.int32))
+        sizes = np.array([len(w) for w in words[1:]], np.int64)
+        return cls(np.array(ids, np.int64), np.array(texts, np.int64), np.array(toxic, float), np.concatenate(words), np.concatenate(counts), sizes)
 
 
 @dataclass
@@ -122,7 +129,7 @@ class ExampleIndex:
 
         rare = np.flatnonzero(self.column[terms] < 0)
         rare = rare[np.argsort(terms[rare], kind="stable")]
-        self.rows, self.weights = place[rows[rare]], weights[rare]
+        self.rows, self.weights = place[rows[rare]].astype(np.int32), weights[rare].astype(np.float32)
         self.starts = np.searchsorted(terms[rare], np.arange(len(self.words) + 1))
 
     def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,10 +208,12 @@ def document_frequencies(docs: DataFrame, examples: DataFrame, words: np.ndarray
     """In how many of all documents each of the examples' ``words`` occurs, and how many documents there are."""
     known = stage(examples.select(F.explode("words").alias("word")).distinct(), "toxicity")
     found = docs.select(F.explode(F.array_distinct(_split(F.col("text")))).alias("word")).select(F.xxhash64("word").alias("word"))
-    counts = found.join(known, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    # Counted before the join, so that each task sends a word once however many documents have it.
+    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(known, "word", "left_semi").toArrow()
+    found_words, n = counts.column("word").to_numpy(), counts.column("n").to_numpy()
     total = np.zeros(len(words) + 1, np.int64)
-    at = np.searchsorted(words, counts["word"].to_numpy(np.int64))
-    total[np.where(np.append(words, 0)[at] == counts["word"], at, len(words))] = counts["n"]
+    at = np.searchsorted(words, found_words)
+    total[np.where(np.append(words, 0)[at] == found_words, at, len(words))] = n
     return total[:-1], docs.count()
 
 
@@ -231,10 +240,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_label: int = E
         return None
     calibrated = len(sizes) == 4
     fit = rows.where("fit") if calibrated else rows
-    examples = Examples.of(fit.toPandas().sort_values("doc_id"))
-    words, terms = np.unique(examples.words, return_inverse=True)
+    examples = Examples.of(fit.select("doc_id", "text_id", "y", "words").toLocalIterator())
+    words = np.unique(examples.words)
+    terms = np.searchsorted(words, examples.words)
     toxic = np.bincount(terms, np.repeat(examples.toxic, examples.sizes), len(words))
     clean = np.bincount(terms, minlength=len(words)) - toxic
+    del terms
     frequency, documents = document_frequencies(docs, fit, words)
     idf = np.log((1 + documents) / (1 + frequency)) + 1
     idf[telling_words(toxic, clean, examples.toxic.sum(), (1 - examples.toxic).sum())] *= TELLING
