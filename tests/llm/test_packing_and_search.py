@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,7 +87,7 @@ def test_vector_search_recall_and_odd_vectors(spark):
 def test_block_search_is_exact():
     draw = np.random.default_rng(2)
     texts = [np.append(draw.integers(0, 60, draw.integers(0, 30)) ** 2, draw.integers(5000, 5300, 6)) if i % 9 else np.zeros(0, int) for i in range(700)]
-    rows = pd.DataFrame({"doc_id": range(700), "text_id": range(700), "y": [i % 2 for i in range(700)], "words": texts})
+    rows = [(i, i, i % 2, text) for i, text in enumerate(texts)]
     words = np.unique(np.concatenate(texts))
     index = toxicity.ExampleIndex(words, 1 + words / 900, toxicity.Examples.of(rows))
     dense = np.zeros((700, len(words)))
