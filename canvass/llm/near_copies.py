@@ -123,7 +123,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     clusters = connected_components(distinct.select(F.col("fp").alias("node")), linked_fingerprints(distinct, max_bits))
     clusters = clusters.join(distinct.withColumnRenamed("fp", "node"), "node")
     clusters = stage(clusters, "fingerprints")
-    smallest = clusters.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that the join has a shuffle of its own, in which a very large component is split.
+    smallest = stage(clusters.groupBy("cluster").agg(F.min("first_id").alias("component_id")), "fingerprints")
     named = clusters.join(smallest, "cluster").select(F.col("node").alias("fp"), "component_id")
     return rows.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 

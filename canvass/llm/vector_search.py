@@ -11,13 +11,17 @@ The share is measured, not guessed: a few hundred queries are first held
 against all vectors, and the share is set so that their true neighbours would
 have been visited in at least ``recall`` of the cases.
 
-Vectors are dealt out to shelves by a hash of their id, so a cell that holds
-very many of them, such as copies of one vector, is spread over all shelves.
+Each vector is stored once, on a shelf of neighbouring cells. A query is sent
+only to shelves with a cell that it visits. A cell that holds very many vectors,
+such as copies of one, is spread over several shelves. A task keeps the vectors
+of one shelf and reads the queries past them, however many there are.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,18 +29,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from canvass.llm.common import read_table, share_of
 from canvass.sources.storage import stage
 
+# Centroids of each half: 16 at least, and so many that a cell holds about CELL_VECTORS.
 CENTROIDS = 16
+CELL_VECTORS = 4_000
 # Vectors from which centroids are learned, and queries from which the visited share is measured.
 SAMPLE_VECTORS = 20_000
 SAMPLE_QUERIES = 200
 RECALL = 0.97
-SHELF_VECTORS = 16_000
-SHELF_QUERIES = 4_000
+# Most vectors of a shelf, and the number of shelves over which a small table is spread.
+SHELF_VECTORS = 32_000
+SHELVES = 16
 QUERIES_AT_ONCE = 256
 
 
@@ -97,6 +104,22 @@ class MultiIndex:
             seen += self.held[cell]
         return mask
 
+    def shelves(self, size: int) -> list[tuple[int, int]]:
+        """Cells of each shelf, as (first, one after the last), with about ``size`` vectors each.
+
+        A cell with more than that gets several shelves of its own.
+        """
+        shelves, first, filled = [], 0, 0
+        for cell, held in enumerate(self.held.astype(int).tolist()):
+            if filled and filled + held > size:
+                shelves.append((first, cell))
+                first, filled = cell, 0
+            filled += held
+            if filled > size:
+                shelves += [(first, cell + 1)] * -(-filled // size)
+                first, filled = cell + 1, 0
+        return shelves if first == self.cells else [*shelves, (first, self.cells)]
+
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, allowed=None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its ``k`` best other vectors, ties to the smaller id: (query's place, their places, scores).
@@ -134,13 +157,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, v)`` with vectors as doubles, without those that are NULL, zero, or not finite throughout.
 
     Vectors of another length than most are left out too, since no inner product exists.
+    Of rows that repeat a vec_id the one with the smallest vector counts.
     """
     v = F.col("v")
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(F.col("vec_id").isNotNull() & v.isNotNull())
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(finite & F.exists(v, lambda x: x != 0))
     usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (usual["n"] if usual else 0))
+    return rows.where(F.size("v") == (usual["n"] if usual else 0)).groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
 def _fitted(rows: DataFrame, is_query: Column, k: int, recall: float) -> MultiIndex | None:
@@ -150,7 +174,7 @@ def _fitted(rows: DataFrame, is_query: Column, k: int, recall: float) -> MultiIn
     sample = rows.where(share_of(F.col("vec_id"), 17) < SAMPLE_VECTORS / total).select("v").toPandas()
     if not len(sample):
         sample = rows.select("v").limit(1).toPandas()
-    index = MultiIndex.fit(np.stack(sample["v"]))
+    index = MultiIndex.fit(np.stack(sample["v"]), max(CENTROIDS, round((total / CELL_VECTORS) ** 0.5)))
 
     @F.pandas_udf(IntegerType())
     def cell_of(v: pd.Series) -> pd.Series:
@@ -190,41 +214,61 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
     """``(query_id, rank, vec_id, score)``: for each query the nearest ``k`` vectors found, the query's own row aside.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the
-    queries among them. Nearness is the inner product in double precision,
-    ties go to the smaller vec_id. NULL, zero and non-finite vectors take no
-    part. With ``k`` or fewer candidates all are returned.
+    queries among them by ``vec_id``. Nearness is the inner product in double
+    precision, ties go to the smaller vec_id. NULL, zero and non-finite vectors
+    take no part, and a repeated vec_id counts once. With ``k`` or fewer
+    candidates all are returned.
     """
-    out = "query_id long, vec_id long, score double"
     rows = stage(usable_vectors(vectors), "vectors")
     index = _fitted(rows, is_query, k, recall)
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    shelves = index.shelves(1 + min(SHELF_VECTORS, int(index.held.sum()) // SHELVES))
+    first_shelf = np.array([bisect_left(shelves, cell, key=lambda shelf: shelf[1] - 1) for cell in range(index.cells)])
+    alike = Counter(shelves)
+    spread = np.array([alike[shelves[shelf]] for shelf in first_shelf], np.uint64)
 
-    @F.pandas_udf(BinaryType())
+    @F.pandas_udf(IntegerType())
+    def shelf_of(vec_id: pd.Series, v: pd.Series) -> pd.Series:
+        if not len(v):
+            return pd.Series([], dtype="int32")
+        cells = index.cell(np.stack(v))
+        place = pd.util.hash_array(vec_id.to_numpy()) % spread[cells]
+        return pd.Series(first_shelf[cells] + place.astype(int)).astype("int32")
+
+    @F.pandas_udf(ArrayType(BinaryType()))
     def visited(v: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(index.visited(x, k + 1)).tobytes() for x in v], dtype=object)
+        """For each shelf the visited ones among its cells, or NULL if there are none."""
+        masks = (index.visited(x, k + 1) for x in v)
+        return pd.Series([[np.packbits(m[a:b]).tobytes() if m[a:b].any() else None for a, b in shelves] for m in masks], dtype=object)
 
-    queries = rows.where(is_query)
-    shelves = 1 + rows.count() // SHELF_VECTORS
-    groups = 1 + queries.count() // SHELF_QUERIES
-    shelf = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(shelves)).alias("shelf")
-    group = F.pmod(F.xxhash64(F.lit(2), "vec_id"), F.lit(groups)).alias("part")
-    every = lambda n, name: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias(name)
-    stored = rows.select("vec_id", "v", shelf, every(groups, "part"))
-    asked = queries.select("vec_id", "v", visited("v").alias("cells"), group, every(shelves, "shelf"))
-
-    def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(stored):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        x, ids, q_ids = np.stack(stored["v"]), stored["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        masks = np.unpackbits(np.stack([np.frombuffer(m, np.uint8) for m in asked["cells"]]), axis=1).astype(bool)
-        found = [
-            (np.full(len(places), q_ids[i]), ids[places], scores)
-            for i, places, scores in _best(np.stack(asked["v"]), q_ids, x, ids, k, (index.cell(x), masks))
-        ]
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-
-    near = asked.groupBy("shelf", "part").cogroup(stored.groupBy("shelf", "part")).applyInPandas(search, out)
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shelf, parts, stored = None, [], None
+        for batch in batches:
+            for number, rows in batch.groupby("shelf", sort=False):
+                if number != shelf:
+                    shelf, parts, stored = number, [], None
+                is_stored = rows["cells"].isna()
+                if is_stored.any():
+                    parts.append((np.stack(rows["v"][is_stored]), rows["vec_id"][is_stored].to_numpy()))
+                asked = rows[~is_stored]
+                if not len(asked) or not parts:
+                    continue
+                first, end = shelves[shelf]
+                if stored is None:
+                    x, ids = map(np.concatenate, zip(*parts, strict=True))
+                    stored = x, ids, index.cell(x) - first
+                x, ids, cells = stored
+                masks = np.unpackbits(np.stack([np.frombuffer(m, np.uint8) for m in asked["cells"]]), axis=1, count=end - first).astype(bool)
+                q_ids = asked["vec_id"].to_numpy()
+                for i, places, scores in _best(np.stack(asked["v"]), q_ids, x, ids, k, (cells, masks)):
+                    yield pd.DataFrame({"query_id": q_ids[i], "vec_id": ids[places], "score": scores})
+
+    stored = rows.select(shelf_of("vec_id", "v").alias("shelf"), "vec_id", "v", F.lit(None).cast("binary").alias("cells"))
+    asked = rows.where(is_query).select(F.posexplode(visited("v")).alias("shelf", "cells"), "vec_id", "v").where(F.col("cells").isNotNull())
+    # On each shelf the vectors come first, then the queries.
+    placed = stored.unionByName(asked).repartition("shelf").sortWithinPartitions("shelf", F.col("cells").isNotNull())
+    near = placed.mapInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

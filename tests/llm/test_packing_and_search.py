@@ -68,7 +68,8 @@ def test_vector_search_recall_and_odd_vectors(spark):
     x[1000:1900] = x[0]  # a third of all rows are copies of one vector
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     odd = [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16), (5080, [1.0]), (5100, [float("inf")] * 16), (None, [1.0] * 16)]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    # The first 40 rows, two queries among them, occur twice.
+    vectors = spark.createDataFrame(rows + odd + rows[:40], "vec_id long, embedding array<float>")
     got = vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0).toPandas()
     assert got["query_id"].nunique() == 150 and got["vec_id"].max() < 3000
     d, hits = x.astype(float), 0
@@ -77,7 +78,7 @@ def test_vector_search_recall_and_odd_vectors(spark):
         score[q] = -np.inf
         hits += len(set(np.lexsort((np.arange(3000), -score))[:20]) & set(found["vec_id"]))
         found = found.sort_values("rank")
-        assert found["rank"].tolist() == list(range(1, 21)) and np.allclose(found["score"], score[found["vec_id"]], atol=1e-12)
+        assert found["rank"].tolist() == list(range(1, 21)) and found["vec_id"].is_unique and np.allclose(found["score"], score[found["vec_id"]], atol=1e-12)
     assert hits / (150 * 20) >= 0.9
     few = vector_search.nearest_vectors(vectors.where("vec_id < 5"), F.col("vec_id") % 20 == 0)
     assert sorted(r["vec_id"] for r in few.collect()) == [1, 2, 3, 4]
@@ -103,6 +104,12 @@ def test_block_search_is_exact():
         assert np.allclose(cosines, best[best > 1e-12][:10]) and np.allclose(every[places], cosines)
 
 
+def test_shelves_hold_neighbouring_cells():
+    held = np.array([0, 3, 4, 25, 0, 2, 9, 1, 0])
+    index = vector_search.MultiIndex(np.zeros((3, 1)), np.zeros((3, 1)), held)
+    assert index.shelves(10) == [(0, 3), *[(3, 4)] * 3, (4, 6), (6, 9)]
+
+
 def test_only_vectors_of_visited_cells_are_scored():
     scored = []
 
