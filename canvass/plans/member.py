@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from canvass.config import DEFAULT_AS_OF, DEFAULT_CONFIG, STATE_COMMITTEES, OutreachConfig
 from canvass.operators import attribution, audience, contacts, funnel
 from canvass.sources import OutreachTables
+from canvass.sources.storage import stage
 
 MEMBER_FLAG_COLUMNS = ["person_id", "state", *funnel.FLAGS]
 
@@ -178,6 +179,8 @@ def member_target_churn(spark: SparkSession, data_dir: str, cfg: OutreachConfig
     prev = days.withColumn("previous_day", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).where(
         F.col("previous_day").isNotNull()
     )
+    # Written first, so that Spark knows how short it is and does not shuffle the listings by day.
+    prev = stage(prev, "export_days")
     listed = targets.where(F.col("subgroup") == F.lit(cfg.target_subgroup)).select("snapshot_date", "person_id").distinct()
     now = listed.join(prev, "snapshot_date").select("snapshot_date", "previous_day", "person_id", F.lit(True).alias("now"))
     before = listed.join(prev.withColumnRenamed("snapshot_date", "d").withColumnRenamed("previous_day", "snapshot_date"), "snapshot_date").select(

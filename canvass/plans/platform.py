@@ -11,6 +11,7 @@ from canvass.operators import components, messages
 from canvass.operators.joins import null_safe_join
 from canvass.plans import voter as voter_jobs
 from canvass.sources import OutreachTables
+from canvass.sources.storage import stage
 
 # Log of the buckets in each distinct-count sketch: a standard error of about 0.3%, so that
 # among many campaigns none strays 2% from its true count, for some 64 KB per campaign.
@@ -197,9 +198,6 @@ def identity_clusters(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
     smallest value, never as all pairs, which keeps a message with many
     values linear in its size.
     """
-    from canvass.sources.storage import storage_root
-
-    storage_root(spark)
     t = OutreachTables(spark, data_dir)
     tv = t.target_voters
     v_node = F.concat(F.lit("v:"), F.col("person_id").cast("string"), F.lit(":"), F.col("state"))
@@ -223,8 +221,9 @@ def identity_clusters(spark: SparkSession, data_dir: str, cfg: OutreachConfig =
         .unionByName(msg_nodes.select("node"))
         .distinct()
     )
-    labelled = components.connected_components(nodes, voter_edges.unionByName(msg_edges))
-    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    labelled = stage(components.connected_components(nodes, voter_edges.unionByName(msg_edges)), "clusters")
+    # Written first, so that the join has a shuffle of its own, in which a very large cluster is split.
+    sizes = stage(labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")), "clusters")
     return labelled.join(sizes, "cluster").select(
         "node", F.substring("node", 1, 1).alias("kind"), "cluster", F.col("size").cast("bigint")
     )
