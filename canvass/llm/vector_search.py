@@ -261,8 +261,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
                 x, ids, cells = stored
                 masks = np.unpackbits(np.stack([np.frombuffer(m, np.uint8) for m in asked["cells"]]), axis=1, count=end - first).astype(bool)
                 q_ids = asked["vec_id"].to_numpy()
-                for i, places, scores in _best(np.stack(asked["v"]), q_ids, x, ids, k, (cells, masks)):
-                    yield pd.DataFrame({"query_id": q_ids[i], "vec_id": ids[places], "score": scores})
+                found = [(np.full(len(at), q_ids[i]), ids[at], scores) for i, at, scores in _best(np.stack(asked["v"]), q_ids, x, ids, k, (cells, masks))]
+                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     stored = rows.select(shelf_of("vec_id", "v").alias("shelf"), "vec_id", "v", F.lit(None).cast("binary").alias("cells"))
     asked = rows.where(is_query).select(F.posexplode(visited("v")).alias("shelf", "cells"), "vec_id", "v").where(F.col("cells").isNotNull())
