@@ -59,5 +59,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         unstage(joined)
     # Written first, so that the join has a shuffle of its own, in which a very large component is split.
     smallest = stage(reached.groupBy("g").agg(F.min("u").alias("cluster")), "components")
-    labelled = reached.join(smallest, "g").select(F.col("u").alias("node"), "cluster")
+    labelled = stage(reached.join(smallest, "g").select(F.col("u").alias("node"), "cluster"), "components")
+    unstage(reached)
+    unstage(smallest)
     return everyone.join(labelled, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))
