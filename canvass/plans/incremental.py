@@ -24,7 +24,7 @@ from canvass.operators import attribution, audience, funnel, messages
 from canvass.operators.joins import null_safe_join
 from canvass.schemas import CONTACT_LOG, SCHEMAS
 from canvass.sources import OutreachTables
-from canvass.sources.storage import committed_versions, job_folder, next_version_path
+from canvass.sources.storage import committed_versions, job_folder, next_version_path, partition_folders
 from canvass.sources.tables import table_path
 from canvass.streaming.id_credits import EVENT_SCHEMA, answer_events, contact_events
 
@@ -61,6 +61,10 @@ class _Deliveries:
         paths = self._versions(part)
         return self.spark.read.schema(schema).parquet(paths[-1]) if paths else self.spark.createDataFrame([], schema)
 
+    def days(self, part: str) -> dict[str, str]:
+        """Where the current rows of each day are, for a part written by day: its folder in the newest version that has one."""
+        return {day: path for version in self._versions(part) for day, path in partition_folders(self.spark, version, "day").items()}
+
     def all(self, part: str, schema: str) -> DataFrame:
         paths = self._versions(part)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
@@ -74,12 +78,16 @@ class _Deliveries:
         """Files of the tables that are new or were written again."""
         return self.files(data_dir, *tables).join(self.all("files", FILES_SCHEMA), FILE, "left_anti")
 
-    def commit(self, files: DataFrame, **parts: DataFrame | Callable[[], DataFrame]) -> None:
-        """Write the parts in turn, the list of files last. A part may be a function that reads those before it."""
+    def commit(self, files: DataFrame, by_day: list[str] = (), **parts: DataFrame | Callable[[], DataFrame]) -> None:
+        """Write the parts in turn, the list of files last. A part may be a function that reads those before it.
+
+        Parts named in ``by_day`` get a folder for each value of their column ``day``.
+        """
         name = next_version_path(self.spark, f"{self.folder}/files").rsplit("/", 1)[1]
         self.writing = name
         for part, df in (parts | {"files": files}).items():
-            (df() if callable(df) else df).write.mode("errorifexists").parquet(f"{self.folder}/{part}/{name}")
+            writer = (df() if callable(df) else df).write.mode("errorifexists")
+            (writer.partitionBy("day") if part in by_day else writer).parquet(f"{self.folder}/{part}/{name}")
 
     def written(self, part: str, schema: str) -> DataFrame:
         """A part that the commit under way has already written."""
@@ -96,15 +104,25 @@ def contact_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each contact_id keeps one row; an incoming copy replaces the stored one.
     All copies of a contact are identical, so merging files together, twice or
-    in any order gives the same table.
+    in any order gives the same table. The table is stored by day of contact,
+    and a run reads and writes only the days that its new files have contacts
+    of; the other days stay where an earlier run wrote them.
     """
     store = _Deliveries(spark, job_folder(spark, "contact_log_merge", data_dir))
     files = spark.createDataFrame(store.new_files(data_dir, "contact_log").collect(), FILES_SCHEMA)
     paths = [r["path"] for r in files.collect()]
     if paths:
-        incoming = _rows_of(spark, data_dir, "contact_log", paths)
-        store.commit(files, table=upsert_by_key(store.latest("table", CONTACT_LOG), incoming, ["contact_id"]))
-    return store.latest("table", CONTACT_LOG)
+        day = F.coalesce(F.to_date("contacted_at").cast("string"), F.lit("unknown"))
+        incoming, stored = _rows_of(spark, data_dir, "contact_log", paths), store.days("table")
+        touched = [stored[r["day"]] for r in incoming.select(day.alias("day")).distinct().collect() if r["day"] in stored]
+        merged = upsert_by_key(_contacts_in(spark, touched), incoming, ["contact_id"]).withColumn("day", day)
+        # One file or a few for each day: small days share a task, and a very busy day is split.
+        store.commit(files, by_day=["table"], table=merged.hint("rebalance", "day"))
+    return _contacts_in(spark, list(store.days("table").values()))
+
+
+def _contacts_in(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(CONTACT_LOG).parquet(*folders) if folders else spark.createDataFrame([], CONTACT_LOG)
 
 
 def _pair_summary(events: DataFrame, platform: DataFrame, cfg: OutreachConfig) -> DataFrame:

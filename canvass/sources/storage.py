@@ -46,7 +46,7 @@ def storage_root(spark: SparkSession) -> str:
 # Version of the stored state layout. A streaming checkpoint cannot be resumed by a
 # query whose sources or stateful operators changed, so changing a stateful job's
 # plan comes with a new version, and its state starts afresh in a new folder.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -80,6 +80,13 @@ def committed_versions(spark: SparkSession, folder: str) -> dict[int, str]:
     return dict(sorted(found.items()))
 
 
+def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """Folders of a table written by ``column``: value -> path. Values must be plain text such as dates."""
+    hpath, fs = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return {name.split("=", 1)[1]: f"{folder}/{name}" for name in names if name.startswith(f"{column}=")}
+
+
 def latest_version_path(spark: SparkSession, folder: str) -> str | None:
     versions = committed_versions(spark, folder)
     return versions[max(versions)] if versions else None

@@ -15,7 +15,7 @@ from canvass.operators import attribution
 from canvass.operators.components import connected_components
 from canvass.plans import activity, incremental, member, platform, reports, voter
 from canvass.schemas import SCHEMAS
-from canvass.sources.storage import committed_versions, job_folder, read_latest, storage_root
+from canvass.sources.storage import committed_versions, job_folder, partition_folders, read_latest, storage_root
 from canvass.streaming import id_credits
 from tests.oracle import assert_same_rows
 
@@ -40,6 +40,28 @@ def test_second_delivery_of_the_same_days_is_merged(spark, small, tmp_path):
     assert_same_rows(incremental.contact_log_merge(spark, d), small, incremental.CONTACT_LOG_MERGE_SQL)
 
 
+def test_merge_writes_only_the_days_that_a_delivery_touches(spark, tmp_path):
+    """Made-up contacts: a late one joins an old day, one comes again, one has no date."""
+    d, noon = str(tmp_path), datetime(2024, 10, 1, 12)
+    entered = datetime(2024, 10, 9, tzinfo=timezone.utc)
+
+    def arrive(*contacts):
+        made = [(i, i, "CA", at, 1, 1, entered) for i, at in contacts]
+        spark.createDataFrame(made, SCHEMAS["contact_log"]).coalesce(1).write.mode("append").parquet(f"{d}/contact_log.parquet")
+        merged = incremental.contact_log_merge(spark, d)
+        return sorted(r["contact_id"] for r in merged.collect())
+
+    def days_written():
+        folder = f"{job_folder(spark, 'contact_log_merge', d)}/table"
+        return [sorted(partition_folders(spark, path, "day")) for path in committed_versions(spark, folder).values()]
+
+    second = noon.replace(day=2)
+    assert arrive((1, noon), (2, second), (2, second), (3, None)) == [1, 2, 3]
+    assert arrive((4, noon), (1, noon)) == [1, 2, 3, 4]
+    assert arrive((3, None), (5, None), (6, noon.replace(day=3))) == [1, 2, 3, 4, 5, 6]
+    assert days_written() == [["2024-10-01", "2024-10-02", "unknown"], ["2024-10-01"], ["2024-10-03", "unknown"]]
+
+
 def test_flags_follow_late_contacts_new_targets_and_late_platform_answers(spark, small, tmp_path):
     d = str(tmp_path)
     for name in OUTREACH:
