@@ -107,7 +107,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         & (F.bit_count(differing) <= max_bits)
         & (F.col("a.choice") == unchanged - beyond)
     )
-    return a.join(b, met).select(left.alias("u"), right.alias("v"))
+    # The file behind ``distinct`` is small, but each of its rows has a row in many cells: too much to broadcast.
+    return a.join(b.hint("merge"), met).select(left.alias("u"), right.alias("v"))
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from canvass.llm import exact_copies, mixing, near_copies
 from tests.oracle import assert_same_rows
@@ -91,6 +92,14 @@ def test_each_link_is_found_once(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_cells_are_not_broadcast(spark, tmp_path, capsys):
+    """A small file of fingerprints has many times its rows in cells, which no single process may hold."""
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(f"{tmp_path}/fp")
+    near_copies.linked_fingerprints(spark.read.parquet(f"{tmp_path}/fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * (i % 7), None, ["big", "mid", None, "tiny"][0 if i % 3 else i % 4], None) for i in range(6000)]
     docs = spark.createDataFrame(rows, SCHEMA)
