@@ -70,7 +70,8 @@ def streaming_contact_counts(
     totals = totals_of(outreach_keys(labelled, cfg).dropDuplicates(["state", "channel", "kind", "key"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), f"{folder}/totals")
+        # A shuffle, as merging the partitions would run the aggregation of all of them in one task.
+        write_version(batch.repartition(1), f"{folder}/totals")
 
     query = (
         totals.writeStream.outputMode("complete")

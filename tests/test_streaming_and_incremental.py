@@ -4,6 +4,7 @@ input arrives as several files in shuffled order and when a run is repeated."""
 import os
 import random
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -42,6 +43,18 @@ def test_contact_counts_stream_equals_batch(spark, split_dir):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, streamed.collect()), key=repr)
 
 
+def test_contact_totals_are_merged_by_many_tasks(spark, tmp_path, monkeypatch, capsys):
+    spark.createDataFrame([(i, i % 7, "OH", datetime(2020, 10, 1), 1, 1, datetime(2020, 10, 2)) for i in range(20)], SCHEMAS["contact_log"]).write.parquet(f"{tmp_path}/contact_log.parquet")
+    spark.createDataFrame([(1, "Canvassed")], SCHEMAS["contact_result_codes"]).write.parquet(f"{tmp_path}/contact_result_codes.parquet")
+    spark.createDataFrame([(1, "Text")], SCHEMAS["contact_type_codes"]).write.parquet(f"{tmp_path}/contact_type_codes.parquet")
+    write = contact_counts.write_version
+    monkeypatch.setattr(contact_counts, "write_version", lambda df, folder: (df.explain(), write(df, folder))[1])
+    totals = contact_counts.streaming_contact_counts(spark, str(tmp_path))
+    assert [tuple(r) for r in totals.collect()] == [("OH", "Text", 20, 7, 7)]
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "Coalesce" not in plan
+
+
 def test_platform_text_stream_equals_batch(spark, split_dir, sf):
     streamed = platform_texts.streaming_platform_texts(spark, split_dir, max_files_per_trigger=1)
     assert_same_rows(streamed, sf, voter.PLATFORM_TEXTS_SQL)
