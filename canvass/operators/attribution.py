@@ -50,6 +50,17 @@ def answer_events(answers: DataFrame, cfg: OutreachConfig) -> DataFrame:
     return _events(answers.where(on_or_after("responded_at", cfg.cutoff)), "responded_at", r=supportive, a=F.lit(True))
 
 
+def evidence_events(evidence: DataFrame, cfg: OutreachConfig) -> DataFrame:
+    """Stored evidence as events; its ``kind`` is text, call, response (a qualifying answer) or answer (any)."""
+    kind, result = F.col("kind"), F.col("result")
+    text, call = kind == "text", kind == "call"
+    pledge, reached = result == F.lit(cfg.pledge_label), result == F.lit(cfg.reached_result)
+    return _events(
+        evidence, "at", t=text, t_reached=text & (reached | pledge), t_pledge=text & pledge, c=call, c_reached=call & reached,
+        r=kind == "response", a=(kind == "answer") & on_or_after("at", cfg.cutoff),
+    )
+
+
 def voter_pair_summary(
     texts: DataFrame, calls: DataFrame, responses: DataFrame, answers: DataFrame, cfg: OutreachConfig
 ) -> DataFrame:
@@ -120,11 +131,8 @@ def summarised_events(stacked: DataFrame, cfg: OutreachConfig) -> DataFrame:
     )
 
 
-def voter_id_credits(
-    texts: DataFrame, calls: DataFrame, responses: DataFrame, answers: DataFrame, cfg: OutreachConfig
-) -> DataFrame:
-    """``(person_id, state, t_id, c_id)`` for every voter pair with at least one credit."""
-    summary = voter_pair_summary(texts, calls, responses, answers, cfg)
+def credited(summary: DataFrame) -> DataFrame:
+    """``(person_id, state, t_id, c_id)`` of the pairs in ``summarised_events`` with at least one credit."""
     return summary.where(F.col("t_id") | F.col("c_id")).select(*PAIR, "t_id", "c_id")
 
 

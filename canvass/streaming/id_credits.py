@@ -26,7 +26,7 @@ from canvass.operators.joins import null_safe_join
 from canvass.operators.lookup import channel_type_ids
 from canvass.sources import OutreachTables, stream_table
 from canvass.sources.storage import committed_versions, job_folder, path_exists, read_latest, stage, write_version
-from canvass.streaming.common import prefer_rocksdb_state
+from canvass.streaming.common import partitions_for, prefer_rocksdb_state
 
 PAIR = ["person_id", "state"]
 EVIDENCE_SCHEMA = "kind string, person_id bigint, state string, at timestamp_ntz, result string, batch bigint"
@@ -63,14 +63,8 @@ def answer_events(answers: DataFrame, cfg: OutreachConfig, keep: list[str] = ())
 
 def credits_from_evidence(evidence: DataFrame, platform_rows: DataFrame, cfg: OutreachConfig) -> DataFrame:
     """Credits of the pairs in ``evidence`` (kind, person_id, state, at, result) plus platform texts."""
-    ev = evidence.select("kind", *PAIR, "at", "result")
-    texts = ev.where(F.col("kind") == "text").select(*PAIR, F.col("at").alias("contacted_at"), "result").unionByName(
-        platform_rows.select(*PAIR, "contacted_at", "result")
-    )
-    calls = ev.where(F.col("kind") == "call").select(*PAIR, F.col("at").alias("contacted_at"), "result")
-    responses = ev.where(F.col("kind") == "response").select(*PAIR, F.col("at").alias("responded_at"))
-    answers = ev.where(F.col("kind") == "answer").select(*PAIR, F.col("at").alias("responded_at"))
-    return attribution.voter_id_credits(texts.distinct(), calls, responses, answers, cfg)
+    events = attribution.evidence_events(evidence, cfg).unionByName(attribution.text_and_call_events(platform_rows, F.lit(True), cfg))
+    return attribution.credited(attribution.summarised_events(events, cfg))
 
 
 def streaming_id_credits(
@@ -100,13 +94,16 @@ def streaming_id_credits(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(evidence_dir)
         stored = session.read.schema(EVIDENCE_SCHEMA).parquet(evidence_dir)
-        touched = stored.where(F.col("batch") == batch_id).select(*PAIR).distinct()
-        evidence = stored.join(touched, PAIR, "left_semi")
+        is_new = F.col("batch") == batch_id
+        touched = stored.where(is_new).select(*PAIR).distinct()
+        # All new evidence counts, so only what earlier batches stored has to be looked up.
+        evidence = stored.where(is_new).unionByName(stored.where(~is_new).join(touched, PAIR, "left_semi").select(*stored.columns))
         plat = platform_rows.join(touched, PAIR, "left_semi")
         credits = credits_from_evidence(evidence, plat, cfg)
-        credits.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(credit_dir)
+        with partitions_for(session, stored.count() + platform_rows.count()):
+            credits.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("batch").parquet(credit_dir)
 
     query = (
         events.writeStream.foreachBatch(process)
@@ -121,7 +118,8 @@ def streaming_id_credits(
         touched = arrived.select(*PAIR).distinct()
         stored = spark.read.schema(EVIDENCE_SCHEMA).parquet(evidence_dir) if path_exists(spark, evidence_dir) else spark.createDataFrame([], EVIDENCE_SCHEMA)
         earned = credits_from_evidence(null_safe_join(stored, touched, PAIR, "left_semi"), null_safe_join(platform_rows, touched, PAIR, "left_semi"), cfg)
-        write_version(earned, f"{folder}/platform_credits")
+        with partitions_for(spark, stored.count() + platform_rows.count()):
+            write_version(earned, f"{folder}/platform_credits")
         # Written last: a run that stops before looks at the same texts again.
         write_version(platform_rows, f"{folder}/platform")
 

@@ -8,9 +8,11 @@ from datetime import datetime
 
 import pytest
 
+from canvass.config import DEFAULT_CONFIG
 from canvass.plans import incremental, voter
 from canvass.schemas import SCHEMAS
 from canvass.streaming import contact_counts, id_credits, platform_texts
+from canvass.streaming.common import ROWS_PER_TASK, partitions_for
 from tests.oracle import assert_same_rows
 
 
@@ -67,6 +69,27 @@ def test_id_credit_stream_equals_batch(spark, split_dir, sf):
     assert_same_rows(streamed, sf, voter.VOTER_ID_ATTRIBUTION_SQL)
 
 
+def test_id_credits_read_evidence_once(spark, tmp_path, capsys):
+    at = datetime(2020, 10, 1)
+    rows = [("text", 1, "OH", at, "Canvassed"), ("response", 1, "OH", at, None), ("answer", 1, "OH", at, None), ("answer", 2, "OH", at, None)]
+    spark.createDataFrame(rows, id_credits.EVENT_SCHEMA).write.parquet(f"{tmp_path}/evidence")
+    platform = spark.createDataFrame([(2, "pledge", datetime(2020, 9, 1), "OH"), (3, "pledge", datetime(2020, 9, 1), "OH")], id_credits.PLATFORM_SCHEMA)
+    credits = id_credits.credits_from_evidence(spark.read.parquet(f"{tmp_path}/evidence"), platform, DEFAULT_CONFIG)
+    credits.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert sorted(map(tuple, credits.collect())) == [(1, "OH", True, False), (2, "OH", True, False)]
+
+
+def test_more_rows_get_more_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with partitions_for(spark, 40 * ROWS_PER_TASK + 1):
+        assert spark.conf.get(key) == "41"
+    with partitions_for(spark, 1):
+        assert spark.conf.get(key) == before
+    assert spark.conf.get(key) == before
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_contact_merge_keeps_one_row_per_contact(spark, data_root, folder):
     d = f"{data_root}/{folder}"
