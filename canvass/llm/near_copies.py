@@ -119,15 +119,16 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     or empty text has fingerprint zero and is linked like any other. A NULL
     doc_id is never a component_id, unless a whole component has no other.
     """
+    # Sort-merge joins by request: every table here grows with the documents, but its file looks small enough to broadcast.
     rows = stage(docs.select("doc_id", _fingerprints(shingle_words)("text").alias("fp")), "fingerprints")
     distinct = stage(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     clusters = connected_components(distinct.select(F.col("fp").alias("node")), linked_fingerprints(distinct, max_bits))
-    clusters = clusters.join(distinct.withColumnRenamed("fp", "node"), "node")
+    clusters = clusters.join(distinct.withColumnRenamed("fp", "node").hint("merge"), "node")
     clusters = stage(clusters, "fingerprints")
     # Written first, so that the join has a shuffle of its own, in which a very large component is split.
     smallest = stage(clusters.groupBy("cluster").agg(F.min("first_id").alias("component_id")), "fingerprints")
-    named = clusters.join(smallest, "cluster").select(F.col("node").alias("fp"), "component_id")
-    return rows.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    named = clusters.join(smallest.hint("merge"), "cluster").select(F.col("node").alias("fp"), "component_id")
+    return rows.join(named.hint("merge"), "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

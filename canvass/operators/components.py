@@ -11,6 +11,10 @@ A node with very many neighbours never sits in one task: its first neighbour
 is found by partial aggregation, and the joins back match many edges with one
 row per node, which adaptive execution splits. Each round is written to the
 shared folder, so lineage stays short, and removed once it is no longer read.
+
+All joins are sort-merge joins by request. Judged by their compressed files,
+tables of nodes look small enough to broadcast long after they have become too
+large for the driver's memory.
 """
 
 from __future__ import annotations
@@ -39,8 +43,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         first = links.groupBy("u").agg(F.min(_order("v", len(groups))).alias("first"))
         joined = stage(first.select("u", F.least("first", _order("u", len(groups))).getField("node").alias("g")), "components")
-        ends = links.join(joined, "u").select("v", F.col("g").alias("gu"))
-        ends = ends.join(joined.select(F.col("u").alias("v"), "g"), "v")
+        ends = links.join(joined.hint("merge"), "u").select("v", F.col("g").alias("gu"))
+        ends = ends.join(joined.select(F.col("u").alias("v"), "g").hint("merge"), "v")
         smaller = stage(ends.where(F.col("gu") != F.col("g")).select(F.col("gu").alias("u"), F.col("g").alias("v")).distinct(), "components")
         unstage(links)
         links = smaller
@@ -53,13 +57,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     reached = groups[-1]
     for earlier in reversed(groups[:-1]):
         later = reached.select(F.col("u").alias("g"), F.col("g").alias("last"))
-        reached = earlier.join(later, "g", "left").select("u", F.coalesce("last", "g").alias("g"))
+        reached = earlier.join(later.hint("merge"), "g", "left").select("u", F.coalesce("last", "g").alias("g"))
     reached = stage(reached, "components")
     for joined in groups:
         unstage(joined)
     # Written first, so that the join has a shuffle of its own, in which a very large component is split.
     smallest = stage(reached.groupBy("g").agg(F.min("u").alias("cluster")), "components")
-    labelled = stage(reached.join(smallest, "g").select(F.col("u").alias("node"), "cluster"), "components")
+    labelled = stage(reached.join(smallest.hint("merge"), "g").select(F.col("u").alias("node"), "cluster"), "components")
     unstage(reached)
     unstage(smallest)
-    return everyone.join(labelled, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))
+    return everyone.join(labelled.hint("merge"), "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))

@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from canvass.llm import exact_copies, mixing, near_copies
+from canvass.operators import components
+from canvass.sources.storage import stage
 from tests.oracle import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -100,6 +102,22 @@ def test_cells_are_not_broadcast(spark, tmp_path, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_grouping_sends_no_table_through_the_driver(spark, docs, monkeypatch, capsys):
+    """No join of the search, in whatever step, broadcasts a table that grows with the documents."""
+
+    def shown(df, name):
+        df.explain()
+        return stage(df, name)
+
+    monkeypatch.setattr(near_copies, "stage", shown)
+    monkeypatch.setattr(components, "stage", shown)
+    near_copies.near_copies(docs).explain()
+    chain = spark.createDataFrame([(i, i + 1) for i in range(50)], "u long, v long")
+    components.connected_components(spark.range(51).withColumnRenamed("id", "node"), chain).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * (i % 7), None, ["big", "mid", None, "tiny"][0 if i % 3 else i % 4], None) for i in range(6000)]
     docs = spark.createDataFrame(rows, SCHEMA)
